@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,25 +28,31 @@ MISSING_MARKERS = (
     "null",
 )
 
-# The characters with the Unicode property White_Space.
-ASCII_SPACE = " \t\n\v\f\r"
-WHITE_SPACE = (
-    ASCII_SPACE + "\x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
+# The code points with the Unicode property White_Space.
+_WHITE_SPACE_POINTS = (
+    *range(0x0009, 0x000E),
+    0x0020,
+    0x0085,
+    0x00A0,
+    0x1680,
+    *range(0x2000, 0x200B),
+    0x2028,
+    0x2029,
+    0x202F,
+    0x205F,
+    0x3000,
 )
-
-
-@cache
-def _marker_array() -> Column:
-    return F.lit(list(MISSING_MARKERS))
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 
 
 def strip(text: Column) -> Column:
     """Remove leading and trailing Unicode white space.
 
-    The cost of a trim grows with the set of characters, so ASCII cells get the short set.
+    Trimming by a set of characters is slow, so text that starts and ends with visible ASCII bypasses it.
     """
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.btrim(text, F.when(is_ascii, ASCII_SPACE).otherwise(WHITE_SPACE))
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    has_plain_edges = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(has_plain_edges, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def clean_cell(cell: Column) -> Column:
@@ -57,4 +61,4 @@ def clean_cell(cell: Column) -> Column:
     Markers are matched before stripping, so ``' NA '`` is the text ``NA`` and a blank cell is the empty string.
     A second cleaning would turn both into nulls: clean each cell once.
     """
-    return F.when(~F.array_contains(_marker_array(), cell), strip(cell))
+    return F.when(~cell.isin(*MISSING_MARKERS), strip(cell))

@@ -1,20 +1,17 @@
-"""Reading sale dates, and the calendar columns derived from them.
+"""Reading sale dates.
 
 No value passes through a timestamp, so nothing here depends on the session's time zone or locale.
 """
 
 from __future__ import annotations
 
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIRST_DAY = date(1678, 1, 1)
-LAST_DAY = date(2261, 12, 31)
-
-MONTH_NAMES = "January February March April May June July August September October November December".split()
+# Years outside this range are typing errors.
+FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 
 class DateFormat(NamedTuple):
@@ -41,7 +38,7 @@ def parse_date(text: Column) -> Column:
     """The date that a stripped cell spells, month first where both readings are possible; otherwise null."""
     readings = [F.when(text.rlike(f.shape), F.regexp_replace(text, f.shape, f.as_iso)) for f in DATE_FORMATS]
     day = F.coalesce(*readings).try_cast("date")
-    return F.when(F.year(day).between(FIRST_DAY.year, LAST_DAY.year), day)
+    return F.when(F.year(day).between(FIRST_YEAR, LAST_YEAR), day)
 
 
 def format_name(text: Column, parsed: Column) -> Column:
@@ -53,23 +50,3 @@ def is_ambiguous(text: Column, parsed: Column) -> Column:
     """Whether ``text``, read day first, would give a valid date other than ``parsed``."""
     day = F.dayofmonth(parsed)
     return F.coalesce(text.contains("/") & (day <= 12) & (day != F.month(parsed)), F.lit(False))
-
-
-def period_key(day: Column) -> Column:
-    """The month of a date as one number, such as 202401."""
-    return F.year(day) * 100 + F.month(day)
-
-
-def calendar_columns(day: Column) -> dict[str, Column]:
-    """Gold's eight calendar columns by name. ``weekday`` is 0 on Monday."""
-    year, month = F.year(day), F.month(day)
-    return {
-        "year": year,
-        "month": month,
-        "day": F.dayofmonth(day),
-        "quarter": F.quarter(day),
-        "weekday": F.weekday(day),
-        "month_name": F.element_at(F.lit(MONTH_NAMES), month),
-        "year_month": F.substring_index(day.cast("string"), "-", 2),
-        "period_key": period_key(day),
-    }

@@ -1,24 +1,21 @@
-"""Margins in money and in percent."""
+"""Margins in money and in percent, as SQL text that DataFrames and published views share."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from salesmill.functions.numbers import finite
-
-# Each margin with the revenue and the cost that it is the difference of.
-MARGIN_OPERANDS = {
-    "unit_margin": ("unit_price", "unit_cost"),
-    "sale_margin": ("sale_amount", "cost_amount"),
-}
-
-
-def margin_percent(revenue: Column, cost: Column) -> Column:
+def _percent(revenue: str, cost: str) -> str:
     """The margin as a percent of revenue, to two decimals with halves to even; null unless revenue is positive.
 
     The order of the floating-point operations is part of the definition: ``round`` and ``bround``
     work on the decimal spelling and land on the other side of a half for some amounts.
     """
-    revenue, cost = revenue.cast("double"), cost.cast("double")
-    return finite(F.when(revenue > 0, F.rint((revenue - cost) / revenue * 100 * 100) / 100))
+    share = f"(double({revenue}) - double({cost})) / double({revenue})"
+    return f"CASE WHEN {revenue} > 0 THEN rint({share} * 100 * 100) / 100 END"
+
+
+MARGIN_SQL = {
+    "unit_margin": "unit_price - unit_cost",
+    "unit_margin_pct": _percent("unit_price", "unit_cost"),
+    "sale_margin": "sale_amount - cost_amount",
+    "sale_margin_pct": _percent("sale_amount", "cost_amount"),
+}

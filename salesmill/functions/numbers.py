@@ -20,21 +20,21 @@ def finite(number: Column) -> Column:
 
 
 def drop_separators(text: Column) -> Column:
-    """Delete the commas and plain spaces that group digits."""
+    """Delete the commas and plain spaces that group digits.
+
+    A decimal comma counts as a separator too, so ``1.234,56`` becomes ``1.23456``.
+    """
     nothing = F.lit("")
     return F.replace(F.replace(text, F.lit(","), nothing), F.lit(" "), nothing)
 
 
 def read_digits(digits: Column) -> Column:
-    """The double that text without separators spells, or null."""
+    """The double that text without separators spells, or null; never NaN or infinity."""
     return finite(F.when(digits.rlike(_NUMBER), digits).cast("double"))
 
 
 def parse_number(text: Column) -> Column:
-    """The double that a stripped cell spells, or null; never NaN or infinity.
-
-    A decimal comma counts as a separator too, so ``1.234,56`` reads as 1.23456.
-    """
+    """The double that a stripped cell spells, or null."""
     return read_digits(drop_separators(text))
 
 

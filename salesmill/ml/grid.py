@@ -1,0 +1,72 @@
+"""A summary of bounded size for any number of standardised points: their count, mean and spread per grid cell.
+
+Cells are narrow around zero, where most sales lie, and widen in proportion along the tails. Unlike a sample, the
+summary accounts for every row, so the rare huge sales that decide a clustering are never missed.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The coordinates of a sale, or of a customer, in the space where segments are found.
+POINT = ("sale_amount_z", "margin_z", "quantity_z")
+
+MAX_CELLS = 8192
+
+# Within 1/16 deviation of zero the cells are even; beyond it each is wider than the last by about the step.
+_EVEN_ZONE = 1 / 16
+_FIRST_STEP = 0.25
+_FINEST_STEP = 1e-12
+_REFINEMENT = 4
+
+
+class Cells(NamedTuple):
+    """One entry per occupied cell. ``spreads`` is the mean squared distance of its points from their mean."""
+
+    groups: np.ndarray
+    counts: np.ndarray
+    spreads: np.ndarray
+    means: np.ndarray
+
+
+def summarise(points: DataFrame, group: str | None = None) -> Cells:
+    """At most ``MAX_CELLS`` cells, none of which mixes values of the integer column ``group``.
+
+    One pass usually does. The grid is coarsened if it has too many cells, and refined, as after an extreme outlier,
+    if different points crowd into so few cells that a finer grid cannot have too many.
+    """
+    step = _FIRST_STEP
+    while True:
+        cells = _occupied_cells(points, group, step)
+        size = len(cells.counts)
+        if size > MAX_CELLS:
+            step *= 2
+        elif size * _REFINEMENT ** len(POINT) <= MAX_CELLS and cells.spreads.any() and step > _FINEST_STEP:
+            step /= _REFINEMENT
+        else:
+            return cells
+
+
+def _occupied_cells(points: DataFrame, group: str | None, step: float) -> Cells:
+    cell = {f"{name}_cell": F.expr(f"floor(asinh({name} / {_EVEN_ZONE}D) / {step}D)") for name in POINT}
+    spread = " + ".join(f"if(min({name}) < max({name}), var_pop({name}), 0)" for name in POINT)
+    keys = ["group", *cell]
+    summary = (
+        points.withColumns({"group": F.col(group) if group else F.lit(0), **cell})
+        .groupBy(*keys)
+        .agg(F.count("*"), F.expr(spread), *map(F.avg, POINT))
+        .orderBy(*keys)
+        .limit(MAX_CELLS + 1)
+        .drop(*cell)
+    )
+    table = np.array(summary.collect(), dtype=float).reshape(-1, len(summary.columns))
+    return Cells(table[:, 0].astype(int), table[:, 1], table[:, 2], table[:, 3:])
+
+
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The squared Euclidean distance from each row of ``left`` to each row of ``right``."""
+    return sum(np.subtract.outer(a, b) ** 2 for a, b in zip(left.T, right.T))

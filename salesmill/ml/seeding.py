@@ -1,0 +1,54 @@
+"""Starting centres for K-Means, found on the grid summary so that few passes over the rows remain."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from salesmill.ml.grid import Cells, squared_distances
+
+_CANDIDATES_PER_CENTRE = 4
+_MAX_ROUNDS = 300
+
+
+def starting_centres(cells: Cells, k: int, starts: int, seed: int, smaller: np.ndarray | None = None) -> list[np.ndarray]:
+    """The different outcomes of ``starts`` K-Means runs on the cells, best first.
+
+    If the centres of a fit with fewer clusters are given as ``smaller``, one more run extends them, so that more
+    clusters never fit worse. With fewer than ``k`` cells, each cell is a centre.
+    """
+    random = np.random.default_rng([seed, k])
+    firsts = random.choice(cells.means, size=(starts, 1), p=cells.counts / cells.counts.sum())
+    beginnings = [*firsts, *([] if smaller is None else [smaller])]
+    outcomes = [_settle(cells, _extend(cells, centres, k, random)) for centres in beginnings]
+    distinct = {centres.tobytes(): centres for centres in outcomes}
+    return sorted(distinct.values(), key=lambda centres: _gaps(cells, centres) @ cells.counts)
+
+
+def _gaps(cells: Cells, centres: np.ndarray) -> np.ndarray:
+    return squared_distances(centres, cells.means).min(axis=0)
+
+
+def _extend(cells: Cells, centres: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: draw a few cells by their share of the cost, and add the one that lowers it most."""
+    while len(centres) < k:
+        gaps = _gaps(cells, centres)
+        cost = gaps * cells.counts
+        if not cost.any():
+            break
+        candidates = random.choice(cells.means, size=_CANDIDATES_PER_CENTRE, p=cost / cost.sum())
+        remaining = np.minimum(gaps, squared_distances(candidates, cells.means)) @ cells.counts
+        centres = np.vstack([centres, candidates[remaining.argmin()]])
+    return centres
+
+
+def _settle(cells: Cells, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's rounds on the cells. The result is ordered by coordinates, so cluster 0 holds the smallest sales."""
+    for _ in range(_MAX_ROUNDS):
+        nearest = squared_distances(centres, cells.means).argmin(axis=0)
+        sizes = np.bincount(nearest, cells.counts, len(centres))[:, None]
+        sums = np.column_stack([np.bincount(nearest, cells.counts * axis, len(centres)) for axis in cells.means.T])
+        moved = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return np.unique(centres, axis=0)

@@ -1,6 +1,6 @@
 """Row-by-row refinement of sales: clean the cells, parse them, add margins, convert to the stored types.
 
-Every step is a projection that keeps the columns it does not know. The expressions are built once
+Every step keeps the columns it does not know, and works on streams too. The expressions are built once
 per process, because building them takes several hundred calls into the JVM.
 """
 
@@ -11,73 +11,126 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmill.functions.calendar import CALENDAR_SQL
 from salesmill.functions.cells import clean_cell
-from salesmill.functions.dates import calendar_columns, parse_date
-from salesmill.functions.margins import MARGIN_OPERANDS, margin_percent
+from salesmill.functions.dates import format_name, is_ambiguous, parse_date
+from salesmill.functions.margins import MARGIN_SQL
 from salesmill.functions.numbers import drop_separators, finite, read_digits, to_stored_type
-from salesmill.schema import BUSINESS_COLUMNS, ID_COLUMNS, MARGIN_COLUMNS, NUMBER_COLUMNS
+from salesmill.schema import (
+    BUSINESS_COLUMNS,
+    BUSINESS_KEY,
+    CALENDAR_COLUMNS,
+    ID_COLUMNS,
+    MARGIN_COLUMNS,
+    MONEY_COLUMNS,
+    NUMBER_COLUMNS,
+)
+from salesmill.session import limit_generated_methods
 
 Projection = dict[str, Column]
 
+CONVERTED_COLUMNS = (*ID_COLUMNS, *NUMBER_COLUMNS, *MARGIN_COLUMNS)
 
-@cache
-def _cleaned() -> Projection:
-    return {name: clean_cell(F.col(name)) for name in BUSINESS_COLUMNS}
 
+def clean(raw: DataFrame) -> DataFrame:
+    """Bronze rows from delivered ones: markers of missing values become null, other cells are stripped."""
+    return _project(raw, _cleaned())
 
-@cache
-def _without_separators() -> Projection:
-    return {name: drop_separators(F.col(name)) for name in NUMBER_COLUMNS}
 
+def parse_key(bronze: DataFrame) -> DataFrame:
+    """Read the date and the quantity, and add ``key_hash`` and ``has_key``: whether no part of the key is null.
 
-@cache
-def _parsed() -> Projection:
-    return {"sale_date": parse_date(F.col("sale_date"))} | {name: read_digits(F.col(name)) for name in NUMBER_COLUMNS}
+    Ids stay text, because ``007`` and ``7`` are different customers until duplicates are resolved.
+    """
+    return _project(bronze, _date(), *_numbers(("quantity",)), _key())
 
 
-@cache
-def _margins(exact: bool) -> Projection:
-    columns = {}
-    for name, operands in MARGIN_OPERANDS.items():
-        revenue, cost = map(F.col, operands)
-        columns[name] = revenue - cost if exact else finite(revenue - cost)
-        columns[f"{name}_pct"] = margin_percent(revenue, cost)
-    return columns
+def parse_amounts(bronze: DataFrame) -> DataFrame:
+    """Read the four money cells and add the four margins, all as unrounded doubles."""
+    return _project(bronze, *_numbers(MONEY_COLUMNS), _finite_margins())
 
 
-@cache
-def _stored() -> Projection:
-    return {name: to_stored_type(name, F.col(name)) for name in (*ID_COLUMNS, *NUMBER_COLUMNS, *MARGIN_COLUMNS)}
+def parse(bronze: DataFrame) -> DataFrame:
+    """Both ``parse_key`` and ``parse_amounts``."""
+    return parse_amounts(parse_key(bronze))
 
 
-@cache
-def _calendar() -> Projection:
-    return calendar_columns(F.col("sale_date"))
+def parse_date_with_format(bronze: DataFrame) -> DataFrame:
+    """Read only the date, adding ``date_format`` and whether the date is ``ambiguous``."""
+    text, day = F.col("date_text"), F.col("sale_date")
+    verdicts = {"date_format": format_name(text, day), "ambiguous": is_ambiguous(text, day)}
+    return _project(bronze, {"date_text": day}, _date(), verdicts).drop("date_text")
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """Bronze rows from delivered ones: markers of missing values become null, other cells are stripped."""
-    return raw.withColumns(_cleaned())
+def with_sale_month(bronze: DataFrame) -> DataFrame:
+    """Add ``period_key`` to rows whose date is still text; it is null if the date cannot be read."""
+    dated = _project(bronze, {"date_text": F.col("sale_date")}, _date())
+    return with_calendar(dated, "period_key").withColumn("sale_date", F.col("date_text")).drop("date_text")
 
 
-def parse(bronze: DataFrame) -> DataFrame:
-    """Read the date and the five numbers of Bronze rows and add the four margins, all unrounded.
+def to_stored_types(parsed: DataFrame, names: tuple[str, ...] = CONVERTED_COLUMNS) -> DataFrame:
+    """Convert parsed columns to Silver's fixed types. A value that does not fit becomes null."""
+    return _project(parsed, _stored(names))
 
-    Ids stay text, because ``007`` and ``7`` are different customers until duplicates are resolved.
+
+def with_margins(typed: DataFrame) -> DataFrame:
+    """Add the four margins to sales whose money is already decimal; the differences are exact."""
+    return typed.withColumns({name: F.expr(sql) for name, sql in MARGIN_SQL.items()})
+
+
+def with_calendar(sales: DataFrame, *names: str) -> DataFrame:
+    """Add the named calendar columns of ``sale_date``, or all eight."""
+    return sales.withColumns({name: F.expr(CALENDAR_SQL[name]) for name in names or CALENDAR_COLUMNS})
+
+
+def as_gold(typed: DataFrame) -> DataFrame:
+    """Typed sales with the margins and calendar columns that the summaries and models read."""
+    return with_calendar(with_margins(typed))
+
+
+def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``where`` for a condition on freshly parsed columns.
+
+    Spark would push a plain filter below the parsing by copying the parsing into it, many times over.
+    A generator that yields one row or none stays where it is.
     """
-    return bronze.withColumns(_without_separators()).withColumns(_parsed()).withColumns(_margins(exact=False))
+    return rows.withColumn("kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("kept")
 
 
-def to_stored_types(parsed: DataFrame) -> DataFrame:
-    """Convert parsed rows to Silver's fixed types. A value that does not fit becomes null."""
-    return parsed.withColumns(_stored())
+def _project(rows: DataFrame, *steps: Projection) -> DataFrame:
+    limit_generated_methods(rows.sparkSession)
+    for step in steps:
+        rows = rows.withColumns(step)
+    return rows
 
 
-def with_margins(typed: DataFrame) -> DataFrame:
-    """Add the four margins to sales whose money is already decimal; the differences are exact."""
-    return typed.withColumns(_margins(exact=True))
+@cache
+def _cleaned() -> Projection:
+    return {name: clean_cell(F.col(name)) for name in BUSINESS_COLUMNS}
+
+
+@cache
+def _date() -> Projection:
+    return {"sale_date": parse_date(F.col("sale_date"))}
+
+
+@cache
+def _numbers(names: tuple[str, ...]) -> tuple[Projection, Projection]:
+    """Two steps, so that the separators are dropped once and not again for each use of the digits."""
+    return {name: drop_separators(F.col(name)) for name in names}, {name: read_digits(F.col(name)) for name in names}
+
 
+@cache
+def _key() -> Projection:
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in BUSINESS_KEY)
+    return {"key_hash": F.xxhash64(*BUSINESS_KEY), "has_key": F.expr(complete)}
 
-def with_calendar(sales: DataFrame) -> DataFrame:
-    """Add the eight calendar columns of ``sale_date``."""
-    return sales.withColumns(_calendar())
+
+@cache
+def _finite_margins() -> Projection:
+    return {name: finite(F.expr(sql)) for name, sql in MARGIN_SQL.items()}
+
+
+@cache
+def _stored(names: tuple[str, ...]) -> Projection:
+    return {name: to_stored_type(name, F.col(name)) for name in names}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 
@@ -54,11 +55,29 @@ GOLD_COLUMNS = ("sale_date", *CALENDAR_COLUMNS, *SALE_COLUMNS[1:])
 # Margin percents get the width of money: a sale far below cost loses more than 999.99 percent.
 MARGIN_TYPE = "decimal(15,2)"
 TOTAL_TYPE = "decimal(25,2)"
-STORED_TYPES = {field.name: field.stored_type for field in FIELDS} | dict.fromkeys(MARGIN_COLUMNS, MARGIN_TYPE)
+STORED_TYPES = {
+    **{field.name: field.stored_type for field in FIELDS},
+    **dict.fromkeys(MARGIN_COLUMNS, MARGIN_TYPE),
+    **dict.fromkeys(("year", "month", "day", "quarter", "weekday", "period_key"), "int"),
+    **dict.fromkeys(("month_name", "year_month"), "string"),
+    "has_contradiction": "boolean",
+}
+
+
+def _typed(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} {STORED_TYPES[name]}" for name in names)
+
 
 _TEXT_CELLS = ", ".join(f"{name} string" for name in BUSINESS_COLUMNS)
-_TYPED_CELLS = ", ".join(f"{field.name} {field.stored_type}" for field in FIELDS)
 
+# Input tables.
 RAW_SCHEMA = f"row_id bigint, {_TEXT_CELLS}, loaded_at timestamp_ntz"
-LEDGER_SCHEMA = f"sale_id bigint, {_TYPED_CELLS}, posted_at timestamp_ntz"
+LEDGER_SCHEMA = f"sale_id bigint, {_typed(BUSINESS_COLUMNS)}, posted_at timestamp_ntz"
 CSV_RECORD_SCHEMA = "file_name string, record_no bigint, csv_text string, received_at timestamp_ntz"
+
+# Stored layers. key_hash is a hash of the business key as it was before conversion to the stored types.
+BRONZE_SCHEMA = f"file_name string, row_id bigint, {_TEXT_CELLS}, loaded_at timestamp, delivery string, period_key int"
+SILVER_SCHEMA = f"{_typed(SILVER_COLUMNS)}, key_hash bigint, processed_at timestamp, period_key int"
+GOLD_SCHEMA = f"{_typed(GOLD_COLUMNS)}, key_hash bigint, processed_at timestamp"
+GOLD_HISTORY_SCHEMA = f"sale_id bigint, {_typed(GOLD_COLUMNS)}, processed_at timestamp"
+METRICS_SCHEMA = "model string, metric string, value decimal(18,2), description string, run_at timestamp"
