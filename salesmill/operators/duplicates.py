@@ -66,16 +66,21 @@ def settled_sales(parsed: DataFrame) -> DataFrame:
 def resolve(parsed: DataFrame, compare: Sequence[str] = DETAIL_COLUMNS) -> Resolution:
     """Merge the rows of each key that agree, and keep all rows, flagged, of each key whose rows do not.
 
-    Rows with an incomplete key are dropped. Only repeated keys are joined back to the rows.
+    Rows with an incomplete key are dropped. Most rows are alone with their key's hash, which counting the hashes
+    shows; they pass as they are, and only the others are grouped.
     """
     parsed = checkpoint(parsed)
     keyed = parsed.where("has_key")
-    repeated = checkpoint(key_groups(keyed, compare=compare).where("row_count > 1"))
-    verdicts = Lookup(repeated.select(*HASHED_KEY, "is_settled"), HASHED_KEY)
-    unmerged = verdicts.join(keyed, "left").where("is_settled IS NOT TRUE")
-    columns = (*SALE_COLUMNS, "is_settled IS FALSE AS has_contradiction", "key_hash")
-    silver = unmerged.selectExpr(*columns).union(repeated.where("is_settled").selectExpr(*columns))
-    return Resolution(to_stored_types(silver), parsed, repeated)
+    shared_hashes = keyed.groupBy("key_hash").count().where("count > 1").select("key_hash")
+    copies, singles = Lookup(shared_hashes, ["key_hash"]).split(keyed)
+    groups = checkpoint(key_groups(copies, compare=compare))
+    contradictory = Lookup(groups.where("NOT is_settled").select(*HASHED_KEY), HASHED_KEY).join(copies, "left_semi")
+
+    def flagged(rows: DataFrame, flag: bool) -> DataFrame:
+        return rows.selectExpr(*SALE_COLUMNS, f"{flag} AS has_contradiction", "key_hash")
+
+    silver = flagged(singles, False).union(flagged(groups.where("is_settled"), False)).union(flagged(contradictory, True))
+    return Resolution(to_stored_types(silver), parsed, groups)
 
 
 def duplicate_groups(parsed: DataFrame) -> DataFrame:

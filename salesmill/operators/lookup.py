@@ -30,16 +30,26 @@ class Lookup:
         self.is_small = allowed and _size_in_bytes(self.table) <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
-        """``rows`` joined to the table, ``how`` being ``inner``, ``left`` or ``left_anti``.
+        """``rows`` joined to the table, ``how`` being ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
         Slices are chosen by a hash of the whole row, so copies should carry an id that tells them apart.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
+        return self._sliced_join(rows, self.table, how)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key is in the table, checkpointed, and the others. ``rows`` is shuffled at most once."""
+        if self.is_small:
+            return checkpoint(self.join(rows, "left_semi")), self.join(rows, "left_anti")
+        marked = checkpoint(self._sliced_join(rows, self.table.select(*self.key, F.lit(True).alias("found")), "left"))
+        return marked.where("found").drop("found"), marked.where("found IS NULL").drop("found")
+
+    def _sliced_join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         frequent = self._frequent_keys(rows)
         slices = F.coalesce("slices", F.lit(1))
         left = self._with_slices(rows, frequent).withColumn("slice", F.pmod(F.xxhash64(*rows.columns), slices))
-        right = self._with_slices(self.table, frequent).withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        right = self._with_slices(table, frequent).withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         return left.drop("slices").join(right.drop("slices").hint("merge"), [*self.key, "slice"], how).drop("slice")
 
     def _frequent_keys(self, rows: DataFrame) -> DataFrame:

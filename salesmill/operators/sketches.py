@@ -48,8 +48,9 @@ def approx_frequent_customers(sales: DataFrame, share: float = 0.005) -> DataFra
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(customer_id, {tracked}) AS sketch"), F.count("*").alias("row_count"))
     )
-    merged = groups.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(row_count) AS identified_rows"
+    # Grouped by a constant, because Spark's combine fails where an ungrouped aggregate meets no sketch.
+    merged = groups.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("row_count").alias("identified_rows")
     )
     leaders = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {candidates})) AS (customer_id, approx_transactions)", "identified_rows"

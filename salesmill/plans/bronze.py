@@ -51,7 +51,8 @@ def store_delivery(lake: Lake, source: DataFrame, delivery: str) -> None:
         rows = files.bronze_rows()
     else:
         rows = clean(source).withColumn("file_name", F.lit(None).cast("string"))
-    lake.bronze.partition(delivery).replace(with_sale_month(rows).withColumn("loaded_at", F.current_timestamp()))
+    by_month = with_sale_month(rows).sortWithinPartitions("period_key")
+    lake.bronze.partition(delivery).replace(by_month.withColumn("loaded_at", F.current_timestamp()))
 
 
 def without_loaded_files(lake: Lake, records: DataFrame, delivery: str) -> DataFrame:

@@ -42,7 +42,7 @@ def build(lake: Lake, *, refresh: bool = False) -> StageResult:
 
 def refresh_months(lake: Lake, months: Collection[int]) -> None:
     """Replace the given months of Gold from the stored Silver. A month that has lost all its sales is emptied."""
-    lake.gold.replace_partitions(_stamped(from_silver(lake.silver.read_partitions(months))), months, clustered=True)
+    lake.gold.replace_partitions(_stamped(from_silver(lake.silver.read_months(months))), months, clustered=True)
 
 
 def replace_from_bronze(lake: Lake, bronze: DataFrame) -> None:

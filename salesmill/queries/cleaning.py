@@ -61,6 +61,12 @@ def silver_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.silver_report(parse(_bronze(spark, data_dir)))
 
 
+def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the Silver rows of the raw sales, and how many of them Gold excludes and keeps."""
+    report = silver_report(spark, data_dir)
+    return report.selectExpr("silver_rows", "contradictory_rows AS excluded_rows", "gold_rows AS kept_rows")
+
+
 def branch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per branch, the rows and revenue that reach Gold and those that are lost on the way."""
     return accounting.branch_reconciliation(parse(_bronze(spark, data_dir)))

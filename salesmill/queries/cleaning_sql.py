@@ -64,6 +64,11 @@ SELECT count(*) AS rows_in, count(sale_date) AS valid_dates, count(*) - count(sa
        (SELECT count(*) FROM silver) AS silver_rows, (SELECT count(*) FROM gold) AS gold_rows
 FROM parsed"""
 
+GOLD_REPORT = f"""{REFINED_RAW_SALES}
+SELECT count(*) AS silver_rows, count(*) FILTER (has_contradiction) AS excluded_rows,
+       (SELECT count(*) FROM gold) AS kept_rows
+FROM silver"""
+
 BRANCH_RECONCILIATION = f"""{REFINED_RAW_SALES},
 fates AS (
     SELECT branch, coalesce(outcome, 'dropped') AS fate, {stored("sale_amount")} AS amount

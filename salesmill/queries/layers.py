@@ -110,6 +110,6 @@ def csv_to_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a table in the session's database with the ledger's sales, and return what the database then holds."""
-    database = Database.from_settings(spark)
+    database = Database.from_settings(spark) or Database.embedded(spark)
     database.replace("sales_ledger_copy", ledger(spark, data_dir).select("sale_id", *BUSINESS_COLUMNS))
     return database.read("sales_ledger_copy", split_by="sale_id")

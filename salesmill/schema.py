@@ -76,7 +76,7 @@ LEDGER_SCHEMA = f"sale_id bigint, {_typed(BUSINESS_COLUMNS)}, posted_at timestam
 CSV_RECORD_SCHEMA = "file_name string, record_no bigint, csv_text string, received_at timestamp_ntz"
 
 # Stored layers. key_hash is a hash of the business key as it was before conversion to the stored types.
-BRONZE_SCHEMA = f"file_name string, row_id bigint, {_TEXT_CELLS}, loaded_at timestamp, delivery string, period_key int"
+BRONZE_SCHEMA = f"file_name string, row_id bigint, {_TEXT_CELLS}, loaded_at timestamp, period_key int, delivery string"
 SILVER_SCHEMA = f"{_typed(SILVER_COLUMNS)}, key_hash bigint, processed_at timestamp, period_key int"
 GOLD_SCHEMA = f"{_typed(GOLD_COLUMNS)}, key_hash bigint, processed_at timestamp"
 GOLD_HISTORY_SCHEMA = f"sale_id bigint, {_typed(GOLD_COLUMNS)}, processed_at timestamp"

@@ -23,11 +23,14 @@ class Database:
     options: Mapping[str, str] = field(repr=False)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database that the session's settings name, or else an embedded one."""
-        settings = spark.conf.getAll
-        options = {key.removeprefix(SETTINGS_PREFIX): settings[key] for key in settings if key.startswith(SETTINGS_PREFIX)}
-        return cls(spark, options) if "url" in options else cls.embedded(spark)
+    def from_settings(cls, spark: SparkSession) -> Database | None:
+        """The database that the session's settings name, if they name one."""
+        options = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
+        return cls(spark, options) if "url" in options else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:

@@ -45,9 +45,9 @@ class Table:
             return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def read_partitions(self, values: Collection[int]) -> DataFrame:
-        """The rows with one of ``values`` in the innermost partition column. Other files are not opened."""
-        return self.read().where(F.col(self.partition_by[-1]).isin(list(values)))
+    def read_months(self, months: Collection[int]) -> DataFrame:
+        """The rows whose ``period_key`` is one of ``months``. The scan skips other partitions and pages."""
+        return self.read().where(F.col("period_key").isin(list(months)))
 
     def partition(self, value: str | int) -> Table:
         """One value of the outermost partition column, as a table of its own."""
@@ -106,14 +106,14 @@ class Table:
 class Lake:
     """The layers of one sales history, and the tables derived from them.
 
-    The layers are partitioned by month of sale. The date is part of the business key, so all copies of a sale lie
-    in one month, and a late delivery reads and rewrites only the months that it mentions.
+    Silver and Gold are partitioned by month of sale, and Bronze's files are sorted by it. The date is part of the
+    business key, so all copies of a sale lie in one month, and a late delivery reads and rewrites only its months.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bronze = self.table("bronze", BRONZE_SCHEMA, "delivery", "period_key")
+        self.bronze = self.table("bronze", BRONZE_SCHEMA, "delivery")
         self.silver = self.table("silver", SILVER_SCHEMA, "period_key")
         self.gold = self.table("gold", GOLD_SCHEMA, "period_key")
         self.gold_history = self.table("gold_history", GOLD_HISTORY_SCHEMA, "period_key")

@@ -60,7 +60,7 @@ def update_monthly_sales(arrivals: DataFrame, lake: Lake) -> DataStreamWriter:
 
     def apply(batch: DataFrame, number: int) -> None:
         months = silver.merge_delivery(lake, *_delivery(lake, batch, f"monthly-{number}"))
-        totals = BY_MONTH.of(gold.from_silver(lake.silver.read_partitions(months)))
+        totals = BY_MONTH.of(gold.from_silver(lake.silver.read_months(months)))
         monthly_sales(lake).replace_partitions(totals.withColumn("period_key", F.expr("year * 100 + month")), months)
 
     return for_each_batch(arrivals, lake, "monthly_sales", apply)

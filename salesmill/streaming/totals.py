@@ -62,7 +62,8 @@ def _upsert(lake: Lake, name: str, changed: DataFrame, key: Sequence[str], numbe
         return
     staged = lake.table(f"{name}_staged", f"{changed.schema.toDDL()}, batch bigint", "batch", "bucket")
     if not (staged.partition(number).exists() and staged.has_rows()):
-        stored = table.read_partitions([row.bucket for row in changed.select("bucket").distinct().collect()])
+        buckets = [row.bucket for row in changed.select("bucket").distinct().collect()]
+        stored = table.read().where(F.col("bucket").isin(buckets))
         unchanged = stored.join(changed, [stored[column].eqNullSafe(changed[column]) for column in key], "left_anti")
         staged.replace(unchanged.unionByName(changed).withColumn("batch", F.lit(number)))
     table.replace_partitions(staged.read(), clustered=True)

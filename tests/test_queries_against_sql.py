@@ -42,6 +42,7 @@ STATEMENTS = {
     cleaning.duplicate_groups: cleaning_sql.DUPLICATE_GROUPS,
     cleaning.contradiction_details: cleaning_sql.CONTRADICTION_DETAILS,
     cleaning.silver_report: cleaning_sql.SILVER_REPORT,
+    cleaning.gold_report: cleaning_sql.GOLD_REPORT,
     cleaning.branch_reconciliation: cleaning_sql.BRANCH_RECONCILIATION,
     cleaning.null_key_quarantine: cleaning_sql.NULL_KEY_QUARANTINE,
     cleaning.storage_limit_violations: cleaning_sql.STORAGE_LIMIT_VIOLATIONS,
@@ -88,6 +89,8 @@ STATEMENTS = {
 }
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_statement(spark, request, query, tables):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
