@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 # The coordinates of a sale, or of a customer, in the space where segments are found.
 POINT = ("sale_amount_z", "margin_z", "quantity_z")
 
-MAX_CELLS = 8192
-
 # Within 1/16 deviation of zero the cells are even; beyond it each is wider than the last by about the step.
 _EVEN_ZONE = 1 / 16
-_FIRST_STEP = 0.25
 _FINEST_STEP = 1e-12
+
+# A grid with no more cells than this is refined, each cell into at most 4 x 4 x 4.
+_CROWDED_CELLS = 64
 _REFINEMENT = 4
 
 
@@ -33,25 +33,23 @@ class Cells(NamedTuple):
     means: np.ndarray
 
 
-def summarise(points: DataFrame, group: str | None = None) -> Cells:
-    """At most ``MAX_CELLS`` cells, none of which mixes values of the integer column ``group``.
+def summarise(points: DataFrame, step: float, max_cells: int, group: str | None = None) -> Cells:
+    """At most ``max_cells`` cells, none of which mixes values of the integer column ``group``.
 
-    One pass usually does. The grid is coarsened if it has too many cells, and refined, as after an extreme outlier,
-    if different points crowd into so few cells that a finer grid cannot have too many.
+    One pass at the given ``step`` usually does. The grid is refined while different points crowd into a few cells,
+    as they do after an extreme outlier, and then coarsened while it has too many.
     """
-    step = _FIRST_STEP
-    while True:
-        cells = _occupied_cells(points, group, step)
-        size = len(cells.counts)
-        if size > MAX_CELLS:
-            step *= 2
-        elif size * _REFINEMENT ** len(POINT) <= MAX_CELLS and cells.spreads.any() and step > _FINEST_STEP:
-            step /= _REFINEMENT
-        else:
-            return cells
-
-
-def _occupied_cells(points: DataFrame, group: str | None, step: float) -> Cells:
+    cells = _occupied_cells(points, step, max_cells + 1, group)
+    while len(cells.counts) <= _CROWDED_CELLS and cells.spreads.any() and step > _FINEST_STEP:
+        step /= _REFINEMENT
+        cells = _occupied_cells(points, step, max_cells + 1, group)
+    while len(cells.counts) > max_cells:
+        step *= 2
+        cells = _occupied_cells(points, step, max_cells + 1, group)
+    return cells
+
+
+def _occupied_cells(points: DataFrame, step: float, limit: int, group: str | None) -> Cells:
     cell = {f"{name}_cell": F.expr(f"floor(asinh({name} / {_EVEN_ZONE}D) / {step}D)") for name in POINT}
     spread = " + ".join(f"if(min({name}) < max({name}), var_pop({name}), 0)" for name in POINT)
     keys = ["group", *cell]
@@ -60,7 +58,7 @@ def _occupied_cells(points: DataFrame, group: str | None, step: float) -> Cells:
         .groupBy(*keys)
         .agg(F.count("*"), F.expr(spread), *map(F.avg, POINT))
         .orderBy(*keys)
-        .limit(MAX_CELLS + 1)
+        .limit(limit)
         .drop(*cell)
     )
     table = np.array(summary.collect(), dtype=float).reshape(-1, len(summary.columns))

@@ -1,12 +1,13 @@
 """K-Means as Spark aggregations.
 
 Spark ML's estimator can neither start from given centres nor try several starts. Here a round is one aggregation
-over the points, and all starts, for all numbers of clusters, share it.
+over the points, which any number of sets of centres can share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,8 @@ from salesmill.ml.split import SEED
 UNCLUSTERED = -1
 STARTS = 10
 
+_GRID_STEP = 0.25
+_MAX_CELLS = 32_768
 _MAX_ROUNDS = 100
 
 # A fit has settled when moving its centres would lower its cost by less than this share.
@@ -61,30 +64,30 @@ def assign(rows: DataFrame, centres: ArrayLike) -> DataFrame:
 
 
 def fit(points: DataFrame, ks: Iterable[int], *, starts: int = STARTS, seed: int = SEED) -> dict[int, Clustering]:
-    """For each number of clusters in ``ks``, the best of ``starts`` fits to all ``points``, which hold no nulls."""
-    cells = summarise(points)
+    """For each number of clusters in ``ks``, the best of ``starts`` fits to all ``points``, which hold no nulls.
+
+    Each start is run to its end on the grid summary. One pass then measures them all on the points themselves,
+    and the best goes on there until it settles.
+    """
+    ks = sorted(ks)
+    cells = summarise(points, _GRID_STEP, _MAX_CELLS)
     if not len(cells.counts):
         return dict.fromkeys(ks, _empty(cells.means))
-    candidates, smaller = [], None
-    for k in sorted(ks):
-        outcomes = starting_centres(cells, k, starts, seed, smaller)
-        candidates += [(k, centres) for centres in outcomes]
-        smaller = outcomes[0]
-    fits = _lloyd(points, [centres for _, centres in candidates], _MAX_ROUNDS, _SETTLED)
-    best: dict[int, Clustering] = {}
-    for (k, _), clustering in zip(candidates, fits):
-        if k not in best or clustering.cost < best[k].cost:
-            best[k] = clustering
-    return best
+    outcomes: list[list[np.ndarray]] = []
+    for k in ks:
+        outcomes.append(starting_centres(cells, k, starts, seed, smaller=outcomes[-1][0] if outcomes else None))
+    measured = iter(_measure(points, list(chain(*outcomes))))
+    best = [min(islice(measured, len(of_k)), key=lambda clustering: clustering.cost) for of_k in outcomes]
+    return dict(zip(ks, _lloyd(points, best, _MAX_ROUNDS, _SETTLED)))
 
 
 def refit(points: DataFrame, centres: ArrayLike, rounds: int = 20) -> Clustering:
     """Move earlier centres for ``rounds`` rounds. They keep their numbers, and one without points stays put."""
-    return _lloyd(points, [np.asarray(centres, dtype=float)], rounds, _UNMOVED)[0]
+    return _lloyd(points, _measure(points, [np.asarray(centres, dtype=float)]), rounds, _UNMOVED)[0]
 
 
-def _lloyd(points: DataFrame, starts: Sequence[np.ndarray], rounds: int, tolerance: float) -> list[Clustering]:
-    fits = _measure(points, starts)
+def _lloyd(points: DataFrame, starts: Sequence[Clustering], rounds: int, tolerance: float) -> list[Clustering]:
+    fits = list(starts)
     for _ in range(rounds):
         moving = {number: each.means for number, each in enumerate(fits) if each.gain > tolerance * each.cost}
         if not moving:

@@ -5,23 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.operators.duplicates import HASHED_KEY, settled_sales
+from salesmill.operators.duplicates import HASHED_KEY, rows_of_keys, settled_sales
 from salesmill.operators.lookup import Lookup
-from salesmill.operators.parsing import (
-    CONVERTED_COLUMNS,
-    parse_amounts,
-    parse_key,
-    to_stored_types,
-    where_parsed,
-    with_calendar,
-)
+from salesmill.operators.parsing import CONVERTED_COLUMNS, to_stored_types, with_calendar, with_complete_key
 from salesmill.schema import BUSINESS_KEY, DETAIL_COLUMNS, MARGIN_COLUMNS
 from salesmill.session import checkpoint
 
 
 def touched_months(delivery: DataFrame) -> list[int]:
     """The months of the complete keys in Bronze rows. The accepted years have about 7,000 months in all."""
-    months = with_calendar(_keyed(delivery), "period_key").select("period_key").distinct()
+    months = with_calendar(with_complete_key(delivery), "period_key").select("period_key").distinct()
     return sorted(row.period_key for row in months.collect())
 
 
@@ -30,12 +23,7 @@ def touched_keys(delivery: DataFrame) -> Lookup:
 
     A key that only shares its hash with a touched one is resolved again as well, which leaves it as it was.
     """
-    return Lookup(_keyed(delivery).select("key_hash").distinct(), ["key_hash"])
-
-
-def rows_of_keys(bronze: DataFrame, keys: Lookup) -> DataFrame:
-    """The Bronze rows of the given keys, parsed. The amounts of other rows are never read."""
-    return parse_amounts(keys.join(parse_key(bronze), "inner"))
+    return Lookup(with_complete_key(delivery).select("key_hash").distinct(), ["key_hash"])
 
 
 def gold_changes(history: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -59,10 +47,6 @@ def gold_changes(history: DataFrame, delivery: DataFrame) -> DataFrame:
     )
 
 
-def _keyed(bronze: DataFrame) -> DataFrame:
-    return where_parsed(parse_key(bronze), F.col("has_key"))
-
-
 def _gold_content(parsed: DataFrame, name: str) -> DataFrame:
     """The unconverted key of each Gold row, and its other stored values as the struct ``name``."""
     outside_key = tuple(column for column in CONVERTED_COLUMNS if column not in BUSINESS_KEY)

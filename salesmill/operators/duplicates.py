@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.operators.lookup import Lookup
-from salesmill.operators.parsing import parse, to_stored_types
+from salesmill.operators.parsing import parse_amounts, parse_key, to_stored_types, with_complete_key
 from salesmill.schema import BUSINESS_COLUMNS, BUSINESS_KEY, DETAIL_COLUMNS, MARGIN_COLUMNS, MONEY_COLUMNS, SALE_COLUMNS
 from salesmill.session import checkpoint
 
@@ -71,8 +71,7 @@ def resolve(parsed: DataFrame, compare: Sequence[str] = DETAIL_COLUMNS) -> Resol
     """
     parsed = checkpoint(parsed)
     keyed = parsed.where("has_key")
-    shared_hashes = keyed.groupBy("key_hash").count().where("count > 1").select("key_hash")
-    copies, singles = Lookup(shared_hashes, ["key_hash"]).split(keyed)
+    copies, singles = _shared_hashes(keyed).split(keyed)
     groups = checkpoint(key_groups(copies, compare=compare))
     contradictory = Lookup(groups.where("NOT is_settled").select(*HASHED_KEY), HASHED_KEY).join(copies, "left_semi")
 
@@ -83,11 +82,10 @@ def resolve(parsed: DataFrame, compare: Sequence[str] = DETAIL_COLUMNS) -> Resol
     return Resolution(to_stored_types(silver), parsed, groups)
 
 
-def duplicate_groups(parsed: DataFrame) -> DataFrame:
+def duplicate_groups(bronze: DataFrame) -> DataFrame:
     """Every complete key with several rows, with its lowest ``row_id`` and its outcome."""
-    groups = key_groups(parsed, F.min("row_id").alias("first_row_id"))
-    repeated = groups.where("outcome NOT IN ('incomplete', 'single')")
-    return repeated.select("first_row_id", *BUSINESS_KEY, "row_count", "outcome")
+    groups = key_groups(_copies(bronze), F.min("row_id").alias("first_row_id"))
+    return groups.where("row_count > 1").select("first_row_id", *BUSINESS_KEY, "row_count", "outcome")
 
 
 def contradiction_details(bronze: DataFrame) -> DataFrame:
@@ -96,7 +94,7 @@ def contradiction_details(bronze: DataFrame) -> DataFrame:
     Money is compared as numbers, and shown as the first row that holds the number spells it.
     """
     spelling = {name: f"{name}_text" for name in MONEY_COLUMNS}
-    rows = checkpoint(parse(bronze.withColumns({copy: F.col(name) for name, copy in spelling.items()}))).where("has_key")
+    rows = checkpoint(_copies(bronze.withColumns({copy: F.col(name) for name, copy in spelling.items()})))
     conflicts = F.expr(f"array({', '.join(map(_conflict, DETAIL_COLUMNS))})").alias("conflicts")
     keys = key_groups(rows, F.min("row_id").alias("key_row_id"), conflicts).where("NOT is_settled")
     cells = ", ".join(
@@ -118,6 +116,19 @@ def contradiction_details(bronze: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_keys(bronze: DataFrame, key_hashes: Lookup) -> DataFrame:
+    """The Bronze rows with the given key hashes, parsed. The amounts of other rows are never read."""
+    return parse_amounts(key_hashes.join(parse_key(bronze), "inner"))
+
+
+def _shared_hashes(keyed: DataFrame) -> Lookup:
+    return Lookup(keyed.groupBy("key_hash").count().where("count > 1").select("key_hash"), ["key_hash"])
+
+
+def _copies(bronze: DataFrame) -> DataFrame:
+    return rows_of_keys(bronze, _shared_hashes(with_complete_key(bronze)))
+
+
 def _conflict(name: str) -> str:
     return f"min({name}) IS DISTINCT FROM max({name})"
 

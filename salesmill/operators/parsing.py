@@ -37,22 +37,28 @@ def clean(raw: DataFrame) -> DataFrame:
     return _project(raw, _cleaned())
 
 
-def parse_key(bronze: DataFrame) -> DataFrame:
-    """Read the date and the quantity, and add ``key_hash`` and ``has_key``: whether no part of the key is null.
+def parse(bronze: DataFrame) -> DataFrame:
+    """Read the date and the five numbers, and add the four margins, all unrounded.
 
-    Ids stay text, because ``007`` and ``7`` are different customers until duplicates are resolved.
+    Also adds ``key_hash`` and ``has_key``: whether no part of the business key is null. Ids stay text, because
+    ``007`` and ``7`` are different customers until duplicates are resolved.
     """
-    return _project(bronze, _date(), *_numbers(("quantity",)), _key())
+    return _project(bronze, _digits(NUMBER_COLUMNS), _numbers(NUMBER_COLUMNS) | _date(), _finite_margins() | _key())
+
+
+def parse_key(bronze: DataFrame) -> DataFrame:
+    """The part of ``parse`` that the business key needs, for rows of which most will be discarded by key."""
+    return _project(bronze, _digits(("quantity",)), _numbers(("quantity",)) | _date(), _key())
 
 
 def parse_amounts(bronze: DataFrame) -> DataFrame:
-    """Read the four money cells and add the four margins, all as unrounded doubles."""
-    return _project(bronze, *_numbers(MONEY_COLUMNS), _finite_margins())
+    """The part of ``parse`` that ``parse_key`` leaves out."""
+    return _project(bronze, _digits(MONEY_COLUMNS), _numbers(MONEY_COLUMNS), _finite_margins())
 
 
-def parse(bronze: DataFrame) -> DataFrame:
-    """Both ``parse_key`` and ``parse_amounts``."""
-    return parse_amounts(parse_key(bronze))
+def with_complete_key(bronze: DataFrame) -> DataFrame:
+    """``parse_key``, keeping only the rows that have the whole key."""
+    return where_parsed(parse_key(bronze), F.col("has_key"))
 
 
 def parse_date_with_format(bronze: DataFrame) -> DataFrame:
@@ -115,9 +121,14 @@ def _date() -> Projection:
 
 
 @cache
-def _numbers(names: tuple[str, ...]) -> tuple[Projection, Projection]:
-    """Two steps, so that the separators are dropped once and not again for each use of the digits."""
-    return {name: drop_separators(F.col(name)) for name in names}, {name: read_digits(F.col(name)) for name in names}
+def _digits(names: tuple[str, ...]) -> Projection:
+    """A step of its own, so that the separators are dropped once and not again for each use of the digits."""
+    return {name: drop_separators(F.col(name)) for name in names}
+
+
+@cache
+def _numbers(names: tuple[str, ...]) -> Projection:
+    return {name: read_digits(F.col(name)) for name in names}
 
 
 @cache

@@ -12,18 +12,34 @@ from salesmill.operators.summaries import BY_CUSTOMER, measures, total
 def calendar_rollup(gold: DataFrame) -> DataFrame:
     """Totals and distinct customers per month, quarter and year, and overall.
 
-    The rollup copies its input once per level, so it is given one row per customer and month, not the sales.
+    A customer counts for a period in its first month within that period. Those counts add up like the totals,
+    so the rollup, which copies its input once per level, is given only the months.
     """
-    periods = ("year", "quarter", "month")
-    customer_months = gold.groupBy(*periods, "customer_id").agg(
-        *measures("transactions", "total_sales", "total_cost", "total_margin"), F.count("sale_amount").alias("priced")
+    periods, totals = ("year", "quarter", "month"), ("total_sales", "total_cost", "total_margin")
+    own_months = Window.partitionBy("customer_id").orderBy(*periods)
+    first_visit, new_year, new_quarter = (
+        ~F.lag(period).over(own_months).eqNullSafe(period)
+        for period in (F.col("customer_id"), F.col("year"), F.col("year") * 4 + F.col("quarter"))
     )
-    levels = customer_months.rollup(*periods).agg(
-        (F.bit_count(F.grouping_id()) + 1).alias("height"),
+    months = (
+        gold.groupBy(*periods, "customer_id")
+        .agg(*measures("transactions", "priced_rows", *totals))
+        .withColumn("is_first", F.array(F.lit(True), new_quarter, new_year, first_visit))
+        .groupBy(*periods, "is_first")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("transactions", "priced_rows")),
+            F.count("customer_id").alias("customers"),
+            *(total(name).alias(name) for name in totals),
+        )
+    )
+    height = F.bit_count(F.grouping_id()) + 1
+    customers = [F.sum(F.when(F.col("is_first")[level], F.col("customers")).otherwise(0)) for level in range(4)]
+    levels = months.rollup(*periods).agg(
+        height.alias("height"),
         F.sum("transactions").alias("transactions"),
-        *measures("customers"),
-        *(total(name).alias(name) for name in ("total_sales", "total_cost", "total_margin")),
-        F.try_divide(F.sum("total_sales").cast("double"), F.sum("priced")).alias("avg_sale"),
+        F.element_at(F.array(*customers), height).alias("customers"),
+        *(total(name).alias(name) for name in totals),
+        F.try_divide(F.sum("total_sales").cast("double"), F.sum("priced_rows")).alias("avg_sale"),
     )
     return levels.selectExpr(
         "elt(height, 'month', 'quarter', 'year', 'all') AS level",

@@ -15,6 +15,7 @@ from salesmill.schema import TOTAL_TYPE
 MEASURE_SQL = {
     "transactions": "count(*)",
     "customers": "count(DISTINCT customer_id)",
+    "priced_rows": "count(sale_amount)",
     "total_quantity": "sum(quantity)",
     "total_sales": "sum(sale_amount)",
     "total_cost": "sum(cost_amount)",

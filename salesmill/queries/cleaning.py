@@ -48,7 +48,7 @@ def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated business key, classed as exact, consolidated or contradictory."""
-    return duplicates.duplicate_groups(parse(_bronze(spark, data_dir)))
+    return duplicates.duplicate_groups(_bronze(spark, data_dir))
 
 
 def contradiction_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from salesmill.ml.split import LABEL, with_split
 from salesmill.operators.parsing import as_gold, clean
 from salesmill.plans import models
 from salesmill.plans.gold import from_bronze
+from salesmill.session import checkpoint
 from salesmill.sources.inputs import ledger, raw_sales
 from salesmill.sources.lake import Lake
 
@@ -106,9 +107,9 @@ def forest_score_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the ledger, store the model, and let the stored model predict the types of the refined raw sales."""
     lake = Lake.scratch(spark)
     models.store_classifier(lake, forest.train(with_split(_gold(spark, data_dir))))
-    scored = forest.predict(models.load_classifier(lake), from_bronze(clean(raw_sales(spark, data_dir))))
-    sale = ("sale_date", "customer_id", "branch", "seller_code", "product_code", "quantity", "sale_amount")
-    return scored.select(*sale, LABEL, "predicted_type")
+    sale = ("sale_date", "customer_id", "branch", "seller_code", "product_code", "quantity", "sale_amount", LABEL)
+    new_gold = from_bronze(clean(raw_sales(spark, data_dir))).select(*sale, "sale_margin", "month", "weekday")
+    return forest.predict(models.load_classifier(lake), checkpoint(new_gold)).select(*sale, "predicted_type")
 
 
 def sales_by_completed_type(spark: SparkSession, data_dir: str) -> DataFrame:

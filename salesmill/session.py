@@ -16,11 +16,20 @@ _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 # HotSpot never compiles a method with more bytecode than this.
 _JIT_METHOD_BYTES = 8000
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Without this, every batch of a long-running stream would leave its checkpoints behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One merge generates more classes than the default cache holds, so each batch would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column operation costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
     """A session for running the library on its own. The master and resources come from ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    return SparkSession.builder.appName("salesmill").config(map={**defaults, **(config or {})}).getOrCreate()
+    return SparkSession.builder.appName("salesmill").config(map={**_DEFAULTS, **(config or {})}).getOrCreate()
 
 
 def limit_generated_methods(spark: SparkSession) -> None:

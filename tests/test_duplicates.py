@@ -53,7 +53,7 @@ def test_agreeing_rows_merge_and_contradicting_rows_all_stay(bronze, hashes_coll
 
 
 def test_repeated_keys_are_classified(bronze):
-    assert dict(duplicate_groups(parse(bronze)).select("product_code", "outcome").collect()) == {
+    assert dict(duplicate_groups(bronze).select("product_code", "outcome").collect()) == {
         **dict.fromkeys(["respelled", "same gap", "signed zero"], "exact"),
         "gaps": "consolidated",
         **dict.fromkeys(["case", "blank"], "contradictory"),

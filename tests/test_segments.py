@@ -97,10 +97,9 @@ def test_one_huge_sale_does_not_hide_the_structure_of_the_others(spark):
     assert silhouette.estimate(clustered).silhouette == pytest.approx(exact, abs=0.01)
 
 
-def test_the_grid_summary_is_bounded_and_accounts_for_every_point(spark, monkeypatch):
-    monkeypatch.setattr(grid, "MAX_CELLS", 500)
+def test_the_grid_summary_is_bounded_and_accounts_for_every_point(spark):
     points = np.random.default_rng(4).normal(size=(3000, 3))
-    cells = grid.summarise(as_frame(spark, points))
+    cells = grid.summarise(as_frame(spark, points), step=0.25, max_cells=500)
     assert len(cells.counts) <= 500 and cells.counts.sum() == len(points)
     assert cells.counts @ (cells.spreads + (cells.means**2).sum(axis=1)) == pytest.approx((points**2).sum())
 
