@@ -70,7 +70,8 @@ def export(lake: Lake, args: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command that ``argv`` names, logging what each stage does."""
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(message)s")
+    to_file = [logging.FileHandler(args.log_file, encoding="utf-8")] if args.log_file else []
+    logging.basicConfig(format="%(asctime)s %(message)s", handlers=[logging.StreamHandler(), *to_file])
     logging.getLogger("salesmill").setLevel(logging.INFO)
     args.command(Lake(spark or build_session(), args.lake), args)
 
@@ -78,6 +79,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="salesmill", description="Refine and analyse retail-sales extracts.")
     parser.add_argument("--lake", required=True, help="folder of the stored tables")
+    parser.add_argument("--log-file", help="local file to which the log is appended as well")
     commands = parser.add_subparsers(required=True)
 
     def add(command: Command) -> argparse.ArgumentParser:

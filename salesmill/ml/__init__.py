@@ -1 +1,7 @@
 """Feature preparation, sales segmentation and the customer-type classifier."""
+
+# The seed of every random choice, so that a run can be repeated.
+SEED = 42
+
+# The column that the classifier learns, and by which its split is stratified.
+LABEL = "customer_type"

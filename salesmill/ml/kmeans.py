@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.functions.literals import literal
+from salesmill.ml import SEED
 from salesmill.ml.grid import POINT, summarise
 from salesmill.ml.seeding import starting_centres
-from salesmill.ml.split import SEED
 
 UNCLUSTERED = -1
 STARTS = 10

@@ -10,7 +10,7 @@ _CANDIDATES_PER_CENTRE = 4
 _MAX_ROUNDS = 300
 
 
-def starting_centres(cells: Cells, k: int, starts: int, seed: int, smaller: np.ndarray | None = None) -> list[np.ndarray]:
+def starting_centres(cells: Cells, k: int, starts: int, seed: int, smaller: np.ndarray | None) -> list[np.ndarray]:
     """The different outcomes of ``starts`` K-Means runs on the cells, best first.
 
     If the centres of a fit with fewer clusters are given as ``smaller``, one more run extends them, so that more

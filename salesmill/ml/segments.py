@@ -95,12 +95,13 @@ def profile(clustered: DataFrame) -> DataFrame:
     by_type = clustered.groupBy("cluster", "customer_type").agg(
         F.count("*").alias("type_rows"),
         *(F.sum(name).alias(f"{name}_sum") for name in features.values()),
-        *(F.count(name).alias(f"{name}_count") for name in features.values()),
+        *(F.count(name).alias(f"{name}_rows") for name in features.values()),
     )
+    means = (f"try_divide(double(sum({name}_sum)), sum({name}_rows)) AS {mean}" for mean, name in features.items())
     rarity = F.when(F.isnotnull("customer_type"), F.struct(-F.col("type_rows"), "customer_type"))
     return by_type.groupBy("cluster").agg(
         F.sum("type_rows").alias("row_count"),
         total("sale_amount_sum").alias("total_sales"),
-        *(F.expr(f"try_divide(double(sum({name}_sum)), sum({name}_count)) AS {mean}") for mean, name in features.items()),
+        *map(F.expr, means),
         F.min_by("customer_type", rarity).alias("top_customer_type"),
     )

@@ -74,11 +74,9 @@ def resolve(parsed: DataFrame, compare: Sequence[str] = DETAIL_COLUMNS) -> Resol
     copies, singles = _shared_hashes(keyed).split(keyed)
     groups = checkpoint(key_groups(copies, compare=compare))
     contradictory = Lookup(groups.where("NOT is_settled").select(*HASHED_KEY), HASHED_KEY).join(copies, "left_semi")
-
-    def flagged(rows: DataFrame, flag: bool) -> DataFrame:
-        return rows.selectExpr(*SALE_COLUMNS, f"{flag} AS has_contradiction", "key_hash")
-
-    silver = flagged(singles, False).union(flagged(groups.where("is_settled"), False)).union(flagged(contradictory, True))
+    columns = (*SALE_COLUMNS, "key_hash")
+    settled = singles.select(*columns).union(groups.where("is_settled").select(*columns))
+    silver = settled.withColumn("has_contradiction", F.lit(False)).union(contradictory.select(*columns, F.lit(True)))
     return Resolution(to_stored_types(silver), parsed, groups)
 
 
@@ -101,10 +99,11 @@ def contradiction_details(bronze: DataFrame) -> DataFrame:
         f"'{name}', conflicts[{position}], string({name}), {spelling.get(name, name)}"
         for position, name in enumerate(DETAIL_COLUMNS)
     )
+    one_row_per_cell = f"stack({len(DETAIL_COLUMNS)}, {cells}) AS (column_name, differs, value, text)"
     return (
         Lookup(keys.select(*HASHED_KEY, "key_row_id", "conflicts"), HASHED_KEY)
         .join(rows, "inner")
-        .selectExpr("key_row_id", "row_id", f"stack({len(DETAIL_COLUMNS)}, {cells}) AS (column_name, differs, value, text)")
+        .selectExpr("key_row_id", "row_id", one_row_per_cell)
         .where("differs AND value IS NOT NULL")
         .groupBy("key_row_id", "column_name", "value")
         .agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,42 +11,48 @@ from salesmill.operators.ranking import top_per_group
 from salesmill.operators.summaries import BY_CUSTOMER, measures, total
 
 
+class _Period(NamedTuple):
+    """SQL for a number that tells the periods of one level apart, and for their label."""
+
+    number: str
+    label: str
+
+
+_PERIODS = {
+    "month": _Period("year * 12 + month", "format_string('%04d-%02d', year, month)"),
+    "quarter": _Period("year * 4 + quarter", "format_string('%04d-Q%d', year, quarter)"),
+    "year": _Period("year", "format_string('%04d', year)"),
+    "all": _Period("0", "'all'"),
+}
+
+
 def calendar_rollup(gold: DataFrame) -> DataFrame:
     """Totals and distinct customers per month, quarter and year, and overall.
 
     A customer counts for a period in its first month within that period. Those counts add up like the totals,
-    so the rollup, which copies its input once per level, is given only the months.
+    so only the months, not the sales or the customers, are copied once per level.
     """
-    periods, totals = ("year", "quarter", "month"), ("total_sales", "total_cost", "total_margin")
-    own_months = Window.partitionBy("customer_id").orderBy(*periods)
-    first_visit, new_year, new_quarter = (
-        ~F.lag(period).over(own_months).eqNullSafe(period)
-        for period in (F.col("customer_id"), F.col("year"), F.col("year") * 4 + F.col("quarter"))
-    )
+    counts, totals = ("transactions", "priced_rows"), ("total_sales", "total_cost", "total_margin")
+    sums = [*(F.zeroifnull(F.sum(name)).alias(name) for name in counts), *(total(name).alias(name) for name in totals)]
+    month = ("year", "quarter", "month")
+    own_months = Window.partitionBy("customer_id").orderBy(*month)
+    numbers = {level: F.expr(period.number) for level, period in _PERIODS.items()}
     months = (
-        gold.groupBy(*periods, "customer_id")
-        .agg(*measures("transactions", "priced_rows", *totals))
-        .withColumn("is_first", F.array(F.lit(True), new_quarter, new_year, first_visit))
-        .groupBy(*periods, "is_first")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("transactions", "priced_rows")),
-            F.count("customer_id").alias("customers"),
-            *(total(name).alias(name) for name in totals),
-        )
+        gold.groupBy(*month, "customer_id")
+        .agg(*measures(*counts, *totals))
+        .withColumns({f"opens_{level}": ~F.lag(n).over(own_months).eqNullSafe(n) for level, n in numbers.items()})
+        .groupBy(*month)
+        .agg(*sums, *(F.expr(f"count(customer_id) FILTER (WHERE opens_{level}) AS new_{level}") for level in _PERIODS))
     )
-    height = F.bit_count(F.grouping_id()) + 1
-    customers = [F.sum(F.when(F.col("is_first")[level], F.col("customers")).otherwise(0)) for level in range(4)]
-    levels = months.rollup(*periods).agg(
-        height.alias("height"),
-        F.sum("transactions").alias("transactions"),
-        F.element_at(F.array(*customers), height).alias("customers"),
-        *(total(name).alias(name) for name in totals),
-        F.try_divide(F.sum("total_sales").cast("double"), F.sum("priced_rows")).alias("avg_sale"),
-    )
-    return levels.selectExpr(
-        "elt(height, 'month', 'quarter', 'year', 'all') AS level",
-        "format_string(elt(height, '%1$04d-%3$02d', '%1$04d-Q%2$d', '%1$04d', 'all'), year, quarter, month) AS period",
-        "* EXCEPT (height, year, quarter, month)",
+    copies = ", ".join(f"'{level}', {period.label}, new_{level}" for level, period in _PERIODS.items())
+    even_without_sales = gold.sparkSession.sql("SELECT 'all' AS level, 'all' AS period, 0L AS customers")
+    return (
+        months.selectExpr(f"stack({len(_PERIODS)}, {copies}) AS (level, period, customers)", *counts, *totals)
+        .unionByName(even_without_sales, allowMissingColumns=True)
+        .groupBy("level", "period")
+        .agg(*sums, F.sum("customers").alias("customers"))
+        .withColumn("avg_sale", _ratio(F.col("total_sales"), F.col("priced_rows")))
+        .select("level", "period", "transactions", "customers", *totals, "avg_sale")
     )
 
 
@@ -80,7 +88,8 @@ def branch_monthly_growth(gold: DataFrame) -> DataFrame:
         .withColumns({"previous_month_sales": last_month, "previous_year_sales": last_year})
     )
     earlier = {span: F.col(f"previous_{span}_sales") for span in ("month", "year")}
-    return compared.withColumns({f"{span}_growth_pct": _ratio(100 * (sales - was), was) for span, was in earlier.items()})
+    growth = {f"{span}_growth_pct": _ratio(100 * (sales - was), was) for span, was in earlier.items()}
+    return compared.withColumns(growth)
 
 
 def loss_making_products(gold: DataFrame) -> DataFrame:

@@ -3,35 +3,48 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.functions.calendar import WEEKDAY_NAME_SQL
 from salesmill.operators import ranking
-from salesmill.schema import TOTAL_TYPE
+from salesmill.schema import STORED_TYPES, TOTAL_TYPE
+
+
+class Measure(NamedTuple):
+    """An aggregate of Gold rows, and its type."""
+
+    sql: str
+    data_type: str
+
 
 # Money is summed exactly. Means are doubles, because the mean of a decimal would be cut to six places.
-MEASURE_SQL = {
-    "transactions": "count(*)",
-    "customers": "count(DISTINCT customer_id)",
-    "priced_rows": "count(sale_amount)",
-    "total_quantity": "sum(quantity)",
-    "total_sales": "sum(sale_amount)",
-    "total_cost": "sum(cost_amount)",
-    "total_margin": f"CAST(sum(sale_margin) AS {TOTAL_TYPE})",
-    "avg_sale": "try_divide(double(sum(sale_amount)), count(sale_amount))",
-    "avg_margin": "try_divide(double(sum(sale_margin)), count(sale_margin))",
-    "avg_quantity": "avg(quantity)",
-    "avg_margin_pct": "avg(double(sale_margin_pct))",
-    "last_purchase": "max(sale_date)",
-    "weekday_name": WEEKDAY_NAME_SQL,
+MEASURES = {
+    "transactions": Measure("count(*)", "bigint"),
+    "customers": Measure("count(DISTINCT customer_id)", "bigint"),
+    "priced_rows": Measure("count(sale_amount)", "bigint"),
+    "total_quantity": Measure("sum(quantity)", "bigint"),
+    "total_sales": Measure("sum(sale_amount)", TOTAL_TYPE),
+    "total_cost": Measure("sum(cost_amount)", TOTAL_TYPE),
+    "total_margin": Measure("sum(sale_margin)", TOTAL_TYPE),
+    "avg_sale": Measure("try_divide(double(sum(sale_amount)), count(sale_amount))", "double"),
+    "avg_margin": Measure("try_divide(double(sum(sale_margin)), count(sale_margin))", "double"),
+    "avg_quantity": Measure("avg(quantity)", "double"),
+    "avg_margin_pct": Measure("avg(double(sale_margin_pct))", "double"),
+    "last_purchase": Measure("max(sale_date)", "date"),
+    "weekday_name": Measure(WEEKDAY_NAME_SQL, "string"),
 }
 
 
+def _select_item(name: str) -> str:
+    return f"CAST({MEASURES[name].sql} AS {MEASURES[name].data_type}) AS {name}"
+
+
 def measures(*names: str) -> list[Column]:
     """The named measures of Gold rows, for ``agg``."""
-    return [F.expr(f"{MEASURE_SQL[name]} AS {name}") for name in names]
+    return [F.expr(_select_item(name)) for name in names]
 
 
 def total(amount: Column | str) -> Column:
@@ -47,6 +60,12 @@ class Summary:
     keys: tuple[str, ...]
     measures: tuple[str, ...]
 
+    @property
+    def schema(self) -> str:
+        """The summary's columns and their types, for a table that stores it."""
+        keys = (f"{name} {STORED_TYPES[name]}" for name in self.keys)
+        return ", ".join([*keys, *(f"{name} {MEASURES[name].data_type}" for name in self.measures)])
+
     def of(self, gold: DataFrame) -> DataFrame:
         """The summary of ``gold``, in no order."""
         return gold.groupBy(*self.keys).agg(*measures(*self.measures))
@@ -62,7 +81,7 @@ class Summary:
     def sql(self, source: str) -> str:
         """The summary as a query on the table or view ``source``."""
         keys = ", ".join(self.keys)
-        values = ", ".join(f"{MEASURE_SQL[name]} AS {name}" for name in self.measures)
+        values = ", ".join(map(_select_item, self.measures))
         return f"SELECT {keys}, {values} FROM {source} GROUP BY {keys}"
 
 

@@ -11,6 +11,7 @@ from salesmill.schema import (
     ID_COLUMNS,
     MARGIN_COLUMNS,
     NUMBER_COLUMNS,
+    PERCENT_COLUMNS,
 )
 
 _UNION = " UNION ALL "
@@ -87,13 +88,12 @@ SELECT row_id, concat_ws(',', {each("CASE WHEN p.@ IS NULL THEN '@' END", BUSINE
        {each("r.@", BUSINESS_COLUMNS)}
 FROM raw_sales r JOIN parsed p USING (row_id) WHERE missing_columns != ''"""
 
+_LOST = {name: f"p.{name} NOTNULL AND {stored(name, f'p.{name}')} ISNULL" for name in (*ID_COLUMNS, *NUMBER_COLUMNS)}
 _LIMITS = (
     *((field.name, "too_long", f"length(b.{field.name}) > {field.text_width}") for field in FIELDS),
-    *(
-        (name, "bad_id" if name in ID_COLUMNS else "overflow", f"p.{name} NOTNULL AND {stored(name, f'p.{name}')} ISNULL")
-        for name in (*ID_COLUMNS, *NUMBER_COLUMNS)
-    ),
-    *((name, "overflow", f"abs({name}) > 999.99") for name in ("unit_margin_pct", "sale_margin_pct")),
+    *((name, "bad_id", _LOST[name]) for name in ID_COLUMNS),
+    *((name, "overflow", _LOST[name]) for name in NUMBER_COLUMNS),
+    *((name, "overflow", f"abs({name}) > 999.99") for name in PERCENT_COLUMNS),
 )
 
 STORAGE_LIMIT_VIOLATIONS = REFINED_RAW_SALES + _UNION.join(

@@ -48,7 +48,8 @@ SELECT file_name, header_fields, missing_columns, missing_columns = '' AS accept
        (SELECT count(*) FROM checked WHERE checked.file_name = headers.file_name) AS data_records
 FROM headers"""
 
-CSV_REJECTED_RECORDS = f"{_REFINED_FILES} SELECT file_name, record_no, reason, csv_text FROM checked WHERE reason NOTNULL"
+CSV_REJECTED_RECORDS = f"""{_REFINED_FILES}
+SELECT file_name, record_no, reason, csv_text FROM checked WHERE reason NOTNULL"""
 
 BRONZE_OF_FILES = f"{_REFINED_FILES} SELECT * EXCLUDE (row_id) FROM bronze"
 

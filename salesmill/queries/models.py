@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmill.functions.literals import literal_rows
-from salesmill.ml import encoding, forest, kmeans, segments, silhouette
+from salesmill.ml import LABEL, encoding, forest, kmeans, segments, silhouette
 from salesmill.ml.scaling import SCALED_COLUMNS, Scaler
-from salesmill.ml.split import LABEL, with_split
+from salesmill.ml.split import with_split
 from salesmill.operators.parsing import as_gold, clean
 from salesmill.plans import models
 from salesmill.plans.gold import from_bronze

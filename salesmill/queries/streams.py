@@ -56,7 +56,7 @@ def stream_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     with state_on_disk(spark):
         drain(totals.upsert_customer_summary(stream_tables(spark, data_dir, "sales_ledger"), lake))
-    return lake.read(totals.CUSTOMER_SUMMARY).drop("bucket")
+    return totals.customer_summary(lake).read().drop("bucket")
 
 
 def stream_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

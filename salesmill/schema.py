@@ -42,6 +42,7 @@ ID_COLUMNS = ("customer_id", "dept_code", "municipality_code")
 MONEY_COLUMNS = ("unit_price", "unit_cost", "sale_amount", "cost_amount")
 NUMBER_COLUMNS = ("quantity", *MONEY_COLUMNS)
 MARGIN_COLUMNS = ("unit_margin", "unit_margin_pct", "sale_margin", "sale_margin_pct")
+PERCENT_COLUMNS = ("unit_margin_pct", "sale_margin_pct")
 CALENDAR_COLUMNS = ("year", "month", "day", "quarter", "weekday", "month_name", "year_month", "period_key")
 
 # Rows that are equal in these columns report the same sale.

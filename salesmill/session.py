@@ -49,19 +49,18 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A session on one machine that names none gets a temporary folder.
+    A session on one machine that names none gets a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(_SHARED_FOLDER, None)
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that all executors share.")
-        context.setCheckpointDir(configured or local_folder())
+        context.setCheckpointDir(configured or _temporary_folder())
     return configured or context.getCheckpointDir()
 
 
-def local_folder() -> str:
-    """A new folder on this machine, which goes when the process ends. Not for use on a cluster."""
+def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="salesmill-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmill.session import local_folder, runs_in_one_process
+from salesmill.session import new_folder, runs_in_one_process
 
 # Session settings under this prefix are JDBC options: url, driver, user, password, numPartitions and so on.
 SETTINGS_PREFIX = "spark.salesmill.jdbc."
@@ -37,9 +38,11 @@ class Database:
         """A new Derby database inside the session's JVM, for trials. It opens no port, so no other process sees it."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Executors cannot reach an embedded database; set {SETTINGS_PREFIX}url.")
-        folder = local_folder()
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(spark, {"url": f"jdbc:derby:{folder}/sales;create=true"})
+        location = urlparse(new_folder(spark, "database"), scheme="file")
+        if location.scheme != "file":
+            raise RuntimeError(f"An embedded database needs a shared folder on a disk; set {SETTINGS_PREFIX}url.")
+        spark._jvm.System.setProperty("derby.stream.error.file", f"{location.path}.log")
+        return cls(spark, {"url": f"jdbc:derby:{location.path};create=true"})
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Create ``table`` with the types of ``rows``, in place of any table of that name, and fill it in batches."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,11 +69,11 @@ class Table:
 
         All other partitions keep their files. ``rows`` may be computed from this table.
         """
-        before = {value: self.partition(value)._files() for value in values}
+        partitions = [self.partition(value) for value in values]
+        old_files = [partition._any_file() for partition in partitions]
         self._write(rows, "dynamic", clustered)
-        for value, files in before.items():
-            partition = self.partition(value)
-            if files and files == partition._files():
+        for partition, old_file in zip(partitions, old_files):
+            if old_file and self._matches(old_file):
                 partition.clear()
 
     def clear(self) -> None:
@@ -92,13 +92,14 @@ class Table:
         nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
         return self.spark.range(0).selectExpr(*nulls)
 
-    def _files(self) -> set[str]:
-        return {status.getPath().getName() for status in self._glob(f"{self.path}/*.parquet")}
+    def _any_file(self) -> str | None:
+        files = self._glob(f"{self.path}/*.parquet")
+        return files[0].getPath().toString() if len(files) else None
 
     def _matches(self, pattern: str) -> bool:
         return len(self._glob(pattern)) > 0
 
-    def _glob(self, pattern: str) -> Collection:
+    def _glob(self, pattern: str) -> Sequence:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or ()
 

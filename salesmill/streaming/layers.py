@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesmill.operators.summaries import BY_MONTH
 from salesmill.plans import bronze, gold, medallion, silver
-from salesmill.schema import TOTAL_TYPE
 from salesmill.sources.csv_files import to_records
+from salesmill.sources.inputs import spread
 from salesmill.sources.lake import Lake, Table
 from salesmill.streaming.runner import for_each_batch
 
@@ -50,25 +50,26 @@ def refresh_gold(arrivals: DataFrame, lake: Lake) -> DataStreamWriter:
 
 def monthly_sales(lake: Lake) -> Table:
     """The table that ``update_monthly_sales`` keeps."""
-    totals = ", ".join(f"total_{name} {TOTAL_TYPE}" for name in ("sales", "cost", "margin"))
-    schema = f"year int, month int, {totals}, transactions bigint, avg_sale double, avg_margin_pct double, period_key int"
-    return lake.table("monthly_sales", schema, "period_key")
+    return lake.table("monthly_sales", f"{BY_MONTH.schema}, period_key int", "period_key")
 
 
 def update_monthly_sales(arrivals: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Keep Silver current and sum up the touched months again, which withdraws sales that were contradicted."""
+    """Keep Silver current and sum up the touched months again, which withdraws sales that were contradicted.
+
+    The first batch sums up all months, in case the lake held sales before the stream began.
+    """
 
     def apply(batch: DataFrame, number: int) -> None:
         months = silver.merge_delivery(lake, *_delivery(lake, batch, f"monthly-{number}"))
-        totals = BY_MONTH.of(gold.from_silver(lake.silver.read_months(months)))
-        monthly_sales(lake).replace_partitions(totals.withColumn("period_key", F.expr("year * 100 + month")), months)
+        sales = lake.silver.read() if number == 0 else lake.silver.read_months(months)
+        totals = BY_MONTH.of(gold.from_silver(sales)).withColumn("period_key", F.expr("year * 100 + month"))
+        monthly_sales(lake).replace_partitions(totals, months, clustered=True)
 
     return for_each_batch(arrivals, lake, "monthly_sales", apply)
 
 
 def _delivery(lake: Lake, batch: DataFrame, name: str) -> tuple[DataFrame, str]:
-    if "line" in batch.columns:
-        batch = to_records(batch)
-    if "csv_text" in batch.columns:
-        batch = bronze.without_loaded_files(lake, batch, name)
-    return batch, name
+    if "row_id" in batch.columns:
+        return spread(batch, "row_id"), name
+    records = to_records(batch) if "line" in batch.columns else spread(batch, "file_name", "record_no")
+    return bronze.without_loaded_files(lake, records, name), name

@@ -12,12 +12,11 @@ from salesmill.operators.parsing import with_margins
 from salesmill.operators.quality import load_quality
 from salesmill.operators.summaries import BY_CUSTOMER, measures
 from salesmill.session import checkpoint
-from salesmill.sources.lake import Lake
+from salesmill.sources.lake import Lake, Table
 from salesmill.streaming.runner import for_each_batch, keep_whole_table
 
 LOAD_QUALITY = "load_quality"
 DAILY_BRANCH_SALES = "daily_branch_sales"
-CUSTOMER_SUMMARY = "customer_summary"
 
 
 def monitor_load_quality(raw: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -36,31 +35,37 @@ def update_daily_branch_sales(sales: DataFrame, lake: Lake) -> DataStreamWriter:
     return keep_whole_table(totals, lake, DAILY_BRANCH_SALES)
 
 
+def customer_summary(lake: Lake) -> Table:
+    """The table that ``upsert_customer_summary`` keeps."""
+    return lake.table("customer_summary", f"{BY_CUSTOMER.schema}, bucket int", "bucket")
+
+
 def upsert_customer_summary(sales: DataFrame, lake: Lake, buckets: int = 16) -> DataStreamWriter:
-    """Keep the customer summary of typed sales in the table ``CUSTOMER_SUMMARY``.
+    """Keep the stored customer summary of typed sales current.
 
     The table is partitioned into ``buckets`` by customer, and a batch rewrites those in which a customer changed.
     The number must stay the same for the life of the table. Start the stream within ``state_on_disk``.
     """
-    totals = BY_CUSTOMER.of(with_margins(sales)).withColumn("bucket", F.pmod(F.hash(*BY_CUSTOMER.keys), F.lit(buckets)))
+    bucket = F.pmod(F.xxhash64(*BY_CUSTOMER.keys), F.lit(buckets)).cast("int")
+    totals = BY_CUSTOMER.of(with_margins(sales)).withColumn("bucket", bucket)
+    table = customer_summary(lake)
 
     def apply(changed: DataFrame, number: int) -> None:
-        _upsert(lake, CUSTOMER_SUMMARY, checkpoint(changed), BY_CUSTOMER.keys, number)
+        _upsert(lake, table, checkpoint(changed), BY_CUSTOMER.keys, number)
 
-    return for_each_batch(totals, lake, CUSTOMER_SUMMARY, apply, mode="update")
+    return for_each_batch(totals, lake, table.name, apply, mode="update")
 
 
-def _upsert(lake: Lake, name: str, changed: DataFrame, key: Sequence[str], number: int) -> None:
+def _upsert(lake: Lake, table: Table, changed: DataFrame, key: Sequence[str], number: int) -> None:
     """Put ``changed`` in place of the rows with the same ``key``, null being equal to null.
 
     The new buckets are written aside first. If the job dies while they replace the old ones, the replayed batch
     finds them there and does not depend on the half-replaced table.
     """
-    table = lake.table(name, changed.schema, "bucket")
     if not table.exists():
         table.replace(changed)
         return
-    staged = lake.table(f"{name}_staged", f"{changed.schema.toDDL()}, batch bigint", "batch", "bucket")
+    staged = lake.table(f"{table.name}_staged", f"{table.schema.toDDL()}, batch bigint", "batch", "bucket")
     if not (staged.partition(number).exists() and staged.has_rows()):
         buckets = [row.bucket for row in changed.select("bucket").distinct().collect()]
         stored = table.read().where(F.col("bucket").isin(buckets))

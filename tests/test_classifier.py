@@ -81,9 +81,18 @@ def test_held_out_sales_teach_the_forest_nothing(spark):
     assert {row.predicted_type for row in forest.predict(forest.train(gold), gold).collect()} == {"train"}
 
 
-def test_training_without_labels_says_so(spark):
+def test_without_labels_nothing_is_predicted_and_the_log_says_so(spark, caplog):
+    gold = with_split(as_gold(samples.ledger(spark, {"customer_type": None})))
+    model = forest.train(gold)
+    assert "No training sale has a customer type" in caplog.text
+    assert forest.predict(model, gold).select("predicted_type").collect() == [(None,)]
+    assert forest.evaluation(model, gold).isEmpty() and forest.sales_by_completed_type(model, gold).isEmpty()
+
+
+def test_a_label_with_too_many_values_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_CLASSES", 1)
     with pytest.raises(ValueError, match="customer types"):
-        forest.train(with_split(as_gold(samples.ledger(spark, {"customer_type": None}))))
+        forest.train(with_split(as_gold(samples.ledger(spark, {}, {"customer_type": "OTHER"}))))
 
 
 def test_metrics_describe_the_rows_of_the_scored_table(spark, data_dir):

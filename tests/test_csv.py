@@ -45,13 +45,18 @@ def test_header_check_names_what_is_missing(spark):
     }
     assert_same_rows(
         header_check(samples.records(spark, files)),
-        [("good", 19, "", True, 2), ("half_renamed", 18, "Nit,Nombre Categoría", False, 0), ("headless", 0, HEADER, False, 1)],
+        [
+            ("good", 19, "", True, 2),
+            ("half_renamed", 18, "Nit,Nombre Categoría", False, 0),
+            ("headless", 0, HEADER, False, 1),
+        ],
     )
 
 
 def test_short_records_load_and_long_ones_are_set_aside(spark):
     sale = samples.csv_sale(customer_id="007")
-    files = CheckedFiles(samples.records(spark, {"a": [HEADER, sale, sale + ",", "", '1/2/2024," NA "'], "b": ["x", "y"]}))
+    texts = {"a": [HEADER, sale, sale + ",", "", '1/2/2024," NA "'], "b": ["x", "y"]}
+    files = CheckedFiles(samples.records(spark, texts))
     loaded = files.bronze_rows().select("row_id", "customer_id", "sale_amount")
     assert_same_rows(loaded, [(1, "007", "1,200.00"), (4, "NA", None)])
     assert_same_rows(files.rejected_records(), [("a", 2, "too_many_fields", sale + ","), ("b", 1, "bad_header", "y")])

@@ -90,7 +90,8 @@ def test_a_key_with_a_third_of_the_rows_resolves_the_same_in_any_order(spark, od
 
 def test_details_compare_money_as_numbers_and_show_the_first_spelling(spark):
     rows = samples.raw(spark, {"sale_amount": None}, {}, {"sale_amount": "1200"}, {"sale_amount": "1e3"})
-    assert_same_rows(contradiction_details(rows), [(1, "sale_amount", 2, "1,200.00", 2), (1, "sale_amount", 4, "1e3", 1)])
+    expected = [(1, "sale_amount", 2, "1,200.00", 2), (1, "sale_amount", 4, "1e3", 1)]
+    assert_same_rows(contradiction_details(rows), expected)
 
 
 def test_quarantine_keeps_cells_as_delivered_and_does_not_clean_bronze_twice(spark):

@@ -88,9 +88,15 @@ STATEMENTS = {
     streams.stream_segment_scoring: streams_sql.SEGMENTS_OF_LATE_SALES,
 }
 
+# These only chain steps that other queries take on the sample tables, and each takes long.
+LONG_CHAINS = (layers.medallion_run, layers.medallion_resume, streams.stream_monthly_sales)
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_statement_on_odd_rows(spark, odd_dir, query):
+    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+
+
+@pytest.mark.parametrize("query", [query for query in STATEMENTS if query not in LONG_CHAINS])
+def test_query_matches_its_statement_on_the_sample_tables(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)

@@ -43,13 +43,14 @@ def test_one_scan_few_shuffles_and_no_python(plan_of, query, shuffles):
 
 def test_keys_are_combined_before_the_shuffle_and_parsing_is_not_copied_into_a_filter(plan_of):
     plan = plan_of(layers.raw_to_monthly_sales)
-    assert "partial_min(customer_name" in plan or "partial_max(customer_name" in plan
+    assert "partial_max(customer_name" in plan
     assert "Window" not in plan
     assert not re.search("Filter .*RLIKE", plan)
 
 
 def test_a_summary_reads_only_its_columns(plan_of):
-    assert re.search(r"FileScan parquet \[sale_date#\d+,sale_amount#\d+,cost_amount#\d+\]", plan_of(summaries.sales_by_weekday))
+    plan = plan_of(summaries.sales_by_weekday)
+    assert re.search(r"FileScan parquet \[sale_date#\d+,sale_amount#\d+,cost_amount#\d+\]", plan)
 
 
 @pytest.mark.parametrize("query", [summaries.top_customers_per_branch, cleaning.unreadable_values])

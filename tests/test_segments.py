@@ -43,7 +43,8 @@ def assert_near_best_division(points: np.ndarray, labels: np.ndarray) -> None:
     assert set(labels) == {0, 1, 2}
     nearest = brute_force.distances(points, brute_force.cluster_means(points, labels)).argmin(axis=1)
     assert (nearest == labels).mean() >= 0.995
-    assert brute_force.within_ss(points, labels) <= 1.02 * brute_force.within_ss(points, brute_force.best_labels(points, 3))
+    best = brute_force.best_labels(points, 3)
+    assert brute_force.within_ss(points, labels) <= 1.02 * brute_force.within_ss(points, best)
 
 
 @pytest.fixture(params=["data_dir", "odd_dir"])

@@ -86,13 +86,10 @@ def test_daily_sales_count_however_late_they_are_posted(spark, lake, odd_dir):
 
 @pytest.mark.parametrize("bucket_is_lost", [False, True])
 def test_customer_totals_are_upserted(spark, lake, odd_dir, bucket_is_lost):
-    def lose_bucket() -> None:
-        if bucket_is_lost:
-            schema = lake.read(totals.CUSTOMER_SUMMARY).schema
-            lake.table(totals.CUSTOMER_SUMMARY, schema, "bucket").partition(3).clear()
-
-    feed(totals.upsert_customer_summary, lake, halves(inputs.ledger(spark, odd_dir), "sale_id"), lose_bucket)
-    assert_matches_sql(lake.read(totals.CUSTOMER_SUMMARY).drop("bucket"), summaries_sql.SALES_BY_CUSTOMER, odd_dir)
+    table = totals.customer_summary(lake)
+    arrivals = halves(inputs.ledger(spark, odd_dir), "sale_id")
+    feed(totals.upsert_customer_summary, lake, arrivals, table.partition(3).clear if bucket_is_lost else lambda: None)
+    assert_matches_sql(table.read().drop("bucket"), summaries_sql.SALES_BY_CUSTOMER, odd_dir)
 
 
 def test_arriving_rows_are_scored_once_with_the_scaling_of_past_sales(spark, lake, odd_dir):
