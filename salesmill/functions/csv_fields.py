@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTE = '"'
-_FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
+_FIELD_AND_COMMA = r'\G((?:"[^"]*")++|[^,]*),'
 
 
 def split_record(record: Column) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from salesmill.schema import ID_COLUMNS, STORED_TYPES
 
 # Narrower than Spark's cast, which would also read 5f, 1d, 0x1p3, inf and nan.
-_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_ID = r"^[+-]?\d++(?:\.\d*+)?\z"
+_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+_ID = r"^[+-]?\d+(?:\.\d*)?\z"
 
 
 def finite(number: Column) -> Column:

@@ -6,6 +6,7 @@ summary accounts for every row, so the rare huge sales that decide a clustering
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ _REFINEMENT = 4
 
 
 class Cells(NamedTuple):
-    """One entry per occupied cell. ``spreads`` is the mean squared distance of its points from their mean."""
+    """One row per occupied cell. ``spreads`` is the mean squared distance of its points from their mean."""
 
     groups: np.ndarray
     counts: np.ndarray
@@ -33,28 +34,28 @@ class Cells(NamedTuple):
     means: np.ndarray
 
 
-def summarise(points: DataFrame, step: float, max_cells: int, group: str | None = None) -> Cells:
-    """At most ``max_cells`` cells, none of which mixes values of the integer column ``group``.
+def summarise(points: DataFrame, step: float, max_cells: int, groups: Sequence[str] = ()) -> Cells:
+    """At most ``max_cells`` cells, none of which mixes values of the integer columns ``groups``.
 
     One pass at the given ``step`` usually does. The grid is refined while different points crowd into a few cells,
     as they do after an extreme outlier, and then coarsened while it has too many.
     """
-    cells = _occupied_cells(points, step, max_cells + 1, group)
+    cells = _occupied_cells(points, step, max_cells + 1, groups)
     while len(cells.counts) <= _CROWDED_CELLS and cells.spreads.any() and step > _FINEST_STEP:
         step /= _REFINEMENT
-        cells = _occupied_cells(points, step, max_cells + 1, group)
+        cells = _occupied_cells(points, step, max_cells + 1, groups)
     while len(cells.counts) > max_cells:
         step *= 2
-        cells = _occupied_cells(points, step, max_cells + 1, group)
+        cells = _occupied_cells(points, step, max_cells + 1, groups)
     return cells
 
 
-def _occupied_cells(points: DataFrame, step: float, limit: int, group: str | None) -> Cells:
+def _occupied_cells(points: DataFrame, step: float, limit: int, groups: Sequence[str]) -> Cells:
     cell = {f"{name}_cell": F.expr(f"floor(asinh({name} / {_EVEN_ZONE}D) / {step}D)") for name in POINT}
     spread = " + ".join(f"if(min({name}) < max({name}), var_pop({name}), 0)" for name in POINT)
-    keys = ["group", *cell]
+    keys = [*groups, *cell]
     summary = (
-        points.withColumns({"group": F.col(group) if group else F.lit(0), **cell})
+        points.withColumns(cell)
         .groupBy(*keys)
         .agg(F.count("*"), F.expr(spread), *map(F.avg, POINT))
         .orderBy(*keys)
@@ -62,7 +63,8 @@ def _occupied_cells(points: DataFrame, step: float, limit: int, group: str | Non
         .drop(*cell)
     )
     table = np.array(summary.collect(), dtype=float).reshape(-1, len(summary.columns))
-    return Cells(table[:, 0].astype(int), table[:, 1], table[:, 2], table[:, 3:])
+    numbers, moments = np.hsplit(table, [len(groups)])
+    return Cells(numbers.astype(int), moments[:, 0], moments[:, 1], np.asfortranarray(moments[:, 2:]))
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

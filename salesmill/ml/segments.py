@@ -76,15 +76,20 @@ def warm_start(scaled: DataFrame, centres: ArrayLike) -> DataFrame:
 def sweep(scaled: DataFrame, ks: Iterable[int] = range(2, 7)) -> DataFrame:
     """One row per number of clusters, with the cost, the smallest cluster and the silhouette of its best fit."""
     with cached_points(scaled) as points:
-        rows = [
-            {
-                "k": k,
-                "within_ss": fit.cost,
-                "smallest_cluster_rows": int(fit.sizes.min()) if len(fit.sizes) == k else 0,
-                **silhouette.estimate(kmeans.assign(points, fit.centres))._asdict(),
-            }
-            for k, fit in kmeans.fit(points, ks).items()
-        ]
+        fits = kmeans.fit(points, ks)
+        clustered = points
+        for k, fit in fits.items():
+            clustered = kmeans.assign(clustered, fit.centres).drop("distance").withColumnRenamed("cluster", f"of_{k}")
+        estimates = silhouette.estimate_each(clustered, [f"of_{k}" for k in fits])
+    rows = [
+        {
+            "k": k,
+            "within_ss": fit.cost,
+            "smallest_cluster_rows": int(fit.sizes.min()) if len(fit.sizes) == k else 0,
+            **estimate._asdict(),
+        }
+        for (k, fit), estimate in zip(fits.items(), estimates)
+    ]
     schema = "k int, clustered_rows bigint, within_ss double, smallest_cluster_rows bigint, silhouette double"
     return literal_rows(scaled.sparkSession, rows, schema)
 

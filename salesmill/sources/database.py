@@ -14,6 +14,7 @@ from salesmill.session import new_folder, runs_in_one_process
 SETTINGS_PREFIX = "spark.salesmill.jdbc."
 
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
+_DERBY_PROPERTIES = {"derby.storage.pageSize": "32768", "derby.storage.logBufferSize": "1048576"}
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,8 @@ class Database:
         location = urlparse(new_folder(spark, "database"), scheme="file")
         if location.scheme != "file":
             raise RuntimeError(f"An embedded database needs a shared folder on a disk; set {SETTINGS_PREFIX}url.")
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{location.path}.log")
+        for name, value in {**_DERBY_PROPERTIES, "derby.stream.error.file": f"{location.path}.log"}.items():
+            spark._jvm.System.setProperty(name, value)
         return cls(spark, {"url": f"jdbc:derby:{location.path};create=true"})
 
     def replace(self, table: str, rows: DataFrame) -> None:

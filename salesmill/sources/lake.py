@@ -15,6 +15,9 @@ from salesmill.session import new_folder
 
 _PLAIN_NAME = re.compile(r"[\w.-]+", re.ASCII)
 
+# A partition's rows are dealt to this many writers. The rebalance merges small shares and splits large ones further.
+_WRITERS_PER_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class Table:
@@ -83,8 +86,8 @@ class Table:
     def _write(self, rows: DataFrame, overwrite_mode: str, clustered: bool) -> None:
         rows = rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
         if self.partition_by and not clustered:
-            # Unlike repartition, a rebalance splits a large partition over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            salted = rows.withColumn("salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+            rows = salted.hint("rebalance", *self.partition_by, "salt").drop("salt")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
