@@ -43,8 +43,9 @@ class CheckedFiles:
             .when(F.size("fields") > F.col("header_fields"), "too_many_fields")
             .alias("reason")
         )
-        data = self._layouts.join(records.where(_IS_DATA).select("file_name", "record_no", "csv_text"), "left")
-        self._records = data.withColumn("fields", split_record(F.col("csv_text"))).select("*", reason)
+        data = records.where(_IS_DATA).select("file_name", "record_no", "csv_text")
+        with_layouts = self._layouts.join(data, "left", reused=True)
+        self._records = with_layouts.withColumn("fields", split_record(F.col("csv_text"))).select("*", reason)
 
     def headers(self) -> DataFrame:
         """The verdict on each file that has a header."""

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.session import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
-ROWS_PER_SLICE = 250_000
+ROWS_PER_SLICE = 50_000
 MAX_SALTED_KEYS = 100_000
 
 _SAMPLED_ROWS_PER_SLICE = 100
@@ -29,42 +29,48 @@ class Lookup:
         allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         self.is_small = allowed and _size_in_bytes(self.table) <= BROADCAST_BYTES
 
-    def join(self, rows: DataFrame, how: str) -> DataFrame:
+    def join(self, rows: DataFrame, how: str, *, reused: bool = False) -> DataFrame:
         """``rows`` joined to the table, ``how`` being ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
         Slices are chosen by a hash of the whole row, so copies should carry an id that tells them apart.
+        A result that will be ``reused`` is checkpointed if it takes a shuffle.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
-        return self._sliced_join(rows, self.table, how)
+        joined = _sliced_join(rows, self.table, self.key, how)
+        return checkpoint(joined) if reused else joined
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose key is in the table, checkpointed, and the others. ``rows`` is shuffled at most once."""
         if self.is_small:
             return checkpoint(self.join(rows, "left_semi")), self.join(rows, "left_anti")
-        marked = checkpoint(self._sliced_join(rows, self.table.select(*self.key, F.lit(True).alias("found")), "left"))
-        return marked.where("found").drop("found"), marked.where("found IS NULL").drop("found")
-
-    def _sliced_join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        frequent = self._frequent_keys(rows)
-        slices = F.coalesce("slices", F.lit(1))
-        left = self._with_slices(rows, frequent).withColumn("slice", F.pmod(F.xxhash64(*rows.columns), slices))
-        right = self._with_slices(table, frequent).withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        return left.drop("slices").join(right.drop("slices").hint("merge"), [*self.key, "slice"], how).drop("slice")
-
-    def _frequent_keys(self, rows: DataFrame) -> DataFrame:
-        """Hashes of the keys that need several slices. A key that the sample misses is joined in one slice."""
-        fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / ROWS_PER_SLICE)
-        counted = (
-            rows.sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*self.key).alias("frequent_key"))
-            .agg(F.ceil(F.count("*") / fraction / ROWS_PER_SLICE).alias("slices"))
-        )
-        return checkpoint(counted.where("slices > 1").orderBy(F.desc("slices")).limit(MAX_SALTED_KEYS))
-
-    def _with_slices(self, side: DataFrame, frequent: DataFrame) -> DataFrame:
-        is_frequent = F.xxhash64(*self.key) == F.col("frequent_key")
-        return side.join(F.broadcast(frequent), is_frequent, "left").drop("frequent_key")
+        marked = checkpoint(_sliced_join(rows, self.table.selectExpr(*self.key, "true AS _found"), self.key, "left"))
+        return checkpoint(marked.where("_found").drop("_found")), marked.where("_found IS NULL").drop("_found")
+
+
+def _sliced_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+    """Give each row one slice of its key, and copy the table's row of that key to all its slices."""
+    frequent = F.broadcast(_frequent_keys(rows, key))
+
+    def sliced(side: DataFrame, choice: Column) -> DataFrame:
+        counted = side.join(frequent, F.xxhash64(*key) == F.col("_frequent_key"), "left")
+        return counted.withColumn("_slice", choice).drop(*frequent.columns)
+
+    slices = F.coalesce("_slices", F.lit(1))
+    one_slice = F.pmod(F.xxhash64(*rows.columns), slices)
+    all_slices = F.explode(F.sequence(F.lit(0), slices - 1))
+    return sliced(rows, one_slice).join(sliced(table, all_slices).hint("merge"), [*key, "_slice"], how).drop("_slice")
+
+
+def _frequent_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Hashes of the keys that need several slices, few enough to broadcast. Any other key is joined in one slice."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / ROWS_PER_SLICE)
+    counted = (
+        rows.sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*key).alias("_frequent_key"))
+        .agg(F.ceil(F.count("*") / fraction / ROWS_PER_SLICE).alias("_slices"))
+    )
+    return checkpoint(counted.where("_slices > 1").orderBy(F.desc("_slices")).limit(MAX_SALTED_KEYS))
 
 
 def _size_in_bytes(table: DataFrame) -> int:

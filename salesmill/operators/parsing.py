@@ -100,7 +100,7 @@ def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     Spark would push a plain filter below the parsing by copying the parsing into it, many times over.
     A generator that yields one row or none stays where it is.
     """
-    return rows.withColumn("kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("kept")
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
 
 
 def _project(rows: DataFrame, *steps: Projection) -> DataFrame:

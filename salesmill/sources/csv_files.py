@@ -39,8 +39,8 @@ def to_records(lines: DataFrame) -> DataFrame:
     """Number the records of ``read_lines``' rows, which must still be in the order in which they were read."""
     lines = checkpoint(_with_both_readings(lines))
     numbered = (
-        Lookup(_block_beginnings(lines), ["file_name", "block"])
-        .join(lines, "inner")
+        Lookup(_block_beginnings(lines), ["block_id"])
+        .join(lines, "inner", reused=True)
         .withColumn("reading", F.get("readings", "beginning"))
         .withColumn("record_no", F.col("records_before") + F.col("reading.records_before"))
     )
@@ -79,7 +79,9 @@ def _with_both_readings(lines: DataFrame) -> DataFrame:
         lines.withColumns({"line_id": F.monotonically_increasing_id(), "rest": rest})
         .withColumns({"closes": F.col("rest") != line, "quotes": F.regexp_count("rest", F.lit('"'))})
         .withColumn("states", F.array(_state_after(in_block, _OUTSIDE), _state_after(in_block, _INSIDE)))
-        .select("file_name", "block", "line_id", "line", F.array(reading(_OUTSIDE), reading(_INSIDE)).alias("readings"))
+        .withColumn("readings", F.array(reading(_OUTSIDE), reading(_INSIDE)))
+        .withColumn("block_id", F.first("line_id").over(in_block))
+        .select("file_name", "block", "block_id", "line_id", "line", "readings")
     )
 
 
@@ -87,7 +89,7 @@ def _block_beginnings(lines: DataFrame) -> DataFrame:
     """Per block, its true ``beginning`` and the number of the file's records that end before it."""
     states = [F.col("readings")[beginning]["state"] for beginning in (_OUTSIDE, _INSIDE)]
     from_outside, from_inside = (F.max_by(state, "line_id") for state in states)
-    blocks = lines.groupBy("file_name", "block").agg(
+    blocks = lines.groupBy("file_name", "block", "block_id").agg(
         (from_outside == from_inside).alias("closes"),
         from_outside.alias("quotes"),
         F.array(*(F.count_if(state == _OUTSIDE) for state in states)).alias("record_ends"),
@@ -101,7 +103,7 @@ def _block_beginnings(lines: DataFrame) -> DataFrame:
         blocks.withColumn("state", _state_after(in_file, _OUTSIDE))
         .withColumn("beginning", F.lag("state", 1, _OUTSIDE).over(in_file))
         .withColumn("records_before", F.coalesce(F.sum(checked).over(_before(in_file)), F.lit(0)))
-        .select("file_name", "block", "beginning", "records_before")
+        .select("block_id", "beginning", "records_before")
     )
 
 

@@ -49,8 +49,13 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def read_months(self, months: Collection[int]) -> DataFrame:
-        """The rows whose ``period_key`` is one of ``months``. The scan skips other partitions and pages."""
-        return self.read().where(F.col("period_key").isin(list(months)))
+        """The rows whose ``period_key`` is one of ``months``. Partitions of other months are not even listed."""
+        if self.partition_by != ("period_key",):
+            return self.read().where(F.col("period_key").isin(list(months)))
+        folders = [month.path for month in map(self.partition, months) if month.exists()]
+        if not folders:
+            return self._no_rows()
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
     def partition(self, value: str | int) -> Table:
         """One value of the outermost partition column, as a table of its own."""
@@ -86,8 +91,8 @@ class Table:
     def _write(self, rows: DataFrame, overwrite_mode: str, clustered: bool) -> None:
         rows = rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
         if self.partition_by and not clustered:
-            salted = rows.withColumn("salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
-            rows = salted.hint("rebalance", *self.partition_by, "salt").drop("salt")
+            salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+            rows = salted.hint("rebalance", *self.partition_by, "_salt").drop("_salt")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 

@@ -75,6 +75,12 @@ def test_odd_sales_get_the_same_predictions_from_a_stored_model(spark, odd_dir,
     assert forest.predict(model, gold).where("predicted_type IS NULL").isEmpty()
 
 
+def test_voting_per_combination_of_bins_equals_voting_per_sale(spark, odd_dir, either_join):
+    gold = as_gold(ledger(spark, odd_dir)).selectExpr("*", "nvl2(customer_type, 'train', NULL) AS split")
+    model = forest.train(gold, trees=5)
+    assert_same_rows(forest.predict(model, gold), model.transform(gold).select(*gold.columns, "predicted_type"))
+
+
 def test_held_out_sales_teach_the_forest_nothing(spark):
     sales = samples.ledger(spark, {"customer_type": "train"}, *[{"customer_type": "test", "quantity": 99}] * 20)
     gold = as_gold(sales).selectExpr("*", "customer_type AS split")

@@ -32,7 +32,7 @@ def test_the_first_category_null_and_unseen_categories_are_all_zeros(spark, eith
 def test_categories_that_differ_only_in_case_get_their_own_columns(spark):
     sales = samples.ledger(spark, *({"branch": name} for name in ("", "El Sur", "el sur", "ñ"))).select("branch")
     wide = Encoder(sales, ["branch"]).with_indicator_columns(sales)
-    assert wide.columns == ["branch", "branch_1_el_sur", "branch_2_el_sur", "branch_3_blank"]
+    assert wide.columns == ["branch", "branch_1_el_sur", "branch_2_el_sur", "branch_3_n"]
     assert_same_rows(wide, [("", 0, 0, 0), ("El Sur", 1, 0, 0), ("el sur", 0, 1, 0), ("ñ", 0, 0, 1)])
 
 
