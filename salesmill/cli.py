@@ -13,10 +13,13 @@ from salesmill.plans import medallion, models, views
 from salesmill.session import build_session
 from salesmill.sources.csv_files import read_lines
 from salesmill.sources.database import SETTINGS_PREFIX, Database
+from salesmill.sources.inputs import arriving_files
 from salesmill.sources.lake import Lake
 from salesmill.streaming.layers import refresh_gold
 from salesmill.streaming.runner import drain
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[Lake, argparse.Namespace], None]
 
 
@@ -33,7 +36,7 @@ def ingest(lake: Lake, args: argparse.Namespace) -> None:
 
 def watch(lake: Lake, args: argparse.Namespace) -> None:
     """Ingest the CSV files that have arrived in a folder since the last time."""
-    writer = refresh_gold(read_lines(lake.spark.readStream, args.source), lake)
+    writer = refresh_gold(read_lines(arriving_files(lake.spark), args.source), lake)
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -54,7 +57,7 @@ def quarantine(lake: Lake, args: argparse.Namespace) -> None:
 
 def sql(lake: Lake, args: argparse.Namespace) -> None:
     """Query the views, under their English or Spanish names."""
-    views.publish(lake.spark, views.gold_query(lake.gold))
+    views.publish(lake.spark, views.gold_query(lake.gold, ignore_case=args.ignore_case))
     views.publish_in_spanish(lake.spark)
     lake.spark.sql(args.statement).show(args.rows, truncate=False)
 
@@ -73,7 +76,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     to_file = [logging.FileHandler(args.log_file, encoding="utf-8")] if args.log_file else []
     logging.basicConfig(format="%(asctime)s %(message)s", handlers=[logging.StreamHandler(), *to_file])
     logging.getLogger("salesmill").setLevel(logging.INFO)
-    args.command(Lake(spark or build_session(), args.lake), args)
+    try:
+        args.command(Lake(spark or build_session(), args.lake), args)
+    except Exception as error:
+        log.error("%s failed: %s", args.command.__name__, error)
+        raise
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -100,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("--every", help="keep running, and look this often, such as '10 minutes'")
     querying = add(sql)
     querying.add_argument("statement")
+    querying.add_argument("--ignore-case", action="store_true", help="group names that differ only in case together")
     querying.add_argument("--rows", type=int, default=50, help="how many rows to show")
     for command in (retrain, quarantine, export):
         add(command)

@@ -1,7 +1,7 @@
 """K-Means as Spark aggregations.
 
-Spark ML's estimator can neither start from given centres nor try several starts. Here a round is one aggregation
-over the points, which any number of sets of centres can share.
+Spark ML's estimator can neither start from given centres nor try several starts. Here an iteration is one
+aggregation over the points, which any number of sets of centres can share.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ STARTS = 10
 
 _GRID_STEP = 0.25
 _MAX_CELLS = 32_768
-_MAX_ROUNDS = 100
+_MAX_ITERATIONS = 100
 
 # A fit has settled when moving its centres would lower its cost by less than this share.
 _SETTLED = 1e-4
@@ -79,17 +79,17 @@ def fit(points: DataFrame, ks: Iterable[int], *, starts: int = STARTS, seed: int
         outcomes.append(starting_centres(cells, k, starts, seed, smaller=outcomes[-1][0] if outcomes else None))
     measured = iter(_measure(points, list(chain(*outcomes))))
     best = [min(islice(measured, len(of_k)), key=lambda clustering: clustering.cost) for of_k in outcomes]
-    return dict(zip(ks, _lloyd(points, best, _MAX_ROUNDS, _SETTLED)))
+    return dict(zip(ks, _lloyd(points, best, _MAX_ITERATIONS, _SETTLED)))
 
 
-def refit(points: DataFrame, centres: ArrayLike, rounds: int = 20) -> Clustering:
-    """Move earlier centres for ``rounds`` rounds. They keep their numbers, and one without points stays put."""
-    return _lloyd(points, _measure(points, [np.asarray(centres, dtype=float)]), rounds, _UNMOVED)[0]
+def refit(points: DataFrame, centres: ArrayLike, iterations: int = 20) -> Clustering:
+    """Move earlier centres ``iterations`` times. They keep their numbers, and one without points stays put."""
+    return _lloyd(points, _measure(points, [np.asarray(centres, dtype=float)]), iterations, _UNMOVED)[0]
 
 
-def _lloyd(points: DataFrame, starts: Sequence[Clustering], rounds: int, tolerance: float) -> list[Clustering]:
+def _lloyd(points: DataFrame, starts: Sequence[Clustering], iterations: int, tolerance: float) -> list[Clustering]:
     fits = list(starts)
-    for _ in range(rounds):
+    for _ in range(iterations):
         moving = {number: each.means for number, each in enumerate(fits) if each.gain > tolerance * each.cost}
         if not moving:
             break
@@ -120,7 +120,7 @@ def _empty(centres: np.ndarray) -> Clustering:
 def _with_nearest(rows: DataFrame, k: int) -> DataFrame:
     """Add ``cluster`` and ``squared_distance``, given the coordinates of up to ``k`` centres in ``centres``.
 
-    The centres are data, not part of the expressions, so every round runs the same compiled code.
+    The centres are data, not part of the expressions, so every iteration runs the same compiled code.
     """
     limit_generated_methods(rows.sparkSession)
     clusters = range(max(k, 2))

@@ -7,7 +7,7 @@ import numpy as np
 from salesmill.ml.grid import Cells, squared_distances
 
 _CANDIDATES_PER_CENTRE = 4
-_MAX_ROUNDS = 300
+_MAX_ITERATIONS = 300
 
 
 def starting_centres(cells: Cells, k: int, starts: int, seed: int, smaller: np.ndarray | None) -> list[np.ndarray]:
@@ -42,8 +42,8 @@ def _extend(cells: Cells, centres: np.ndarray, k: int, random: np.random.Generat
 
 
 def _settle(cells: Cells, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's rounds on the cells. The result is ordered by coordinates, so cluster 0 holds the smallest sales."""
-    for _ in range(_MAX_ROUNDS):
+    """Lloyd's method on the cells. The result is ordered by coordinates, so cluster 0 holds the smallest sales."""
+    for _ in range(_MAX_ITERATIONS):
         nearest = squared_distances(centres, cells.means).argmin(axis=0)
         sizes = np.bincount(nearest, cells.counts, len(centres))[:, None]
         sums = np.column_stack([np.bincount(nearest, cells.counts * axis, len(centres)) for axis in cells.means.T])

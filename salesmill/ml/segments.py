@@ -39,7 +39,7 @@ def complete_points(scaled: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached_points(scaled: DataFrame) -> Iterator[DataFrame]:
-    """``complete_points``, cached for the rounds of a fit. Blocks lost with an executor are computed again."""
+    """``complete_points``, cached for the passes of a fit. Blocks lost with an executor are computed again."""
     points = complete_points(scaled).persist()
     try:
         yield points

@@ -40,19 +40,11 @@ def build(lake: Lake, read_source: Source) -> StageResult:
 
 
 def store_delivery(lake: Lake, source: DataFrame, delivery: str) -> None:
-    """Store CSV records, or raw rows with a ``row_id``, under the name ``delivery``.
-
-    Files and records that cannot be loaded are set aside first, so a delivery in Bronze has its quarantine.
-    """
+    """Store CSV records, or raw rows with a ``row_id``, under the name ``delivery``."""
     if "csv_text" in source.columns:
-        files = CheckedFiles(source)
-        delivered_files(lake).partition(delivery).replace(files.headers())
-        rejected_records(lake).partition(delivery).replace(files.rejected_records())
-        rows = files.bronze_rows()
+        _store_files(lake, CheckedFiles(source), delivery)
     else:
-        rows = clean(source).withColumn("file_name", F.lit(None).cast("string"))
-    by_month = with_sale_month(rows).sortWithinPartitions("period_key")
-    lake.bronze.partition(delivery).replace(by_month.withColumn("loaded_at", F.current_timestamp()))
+        _store_rows(lake, clean(source).withColumn("file_name", F.lit(None).cast("string")), delivery)
 
 
 def without_loaded_files(lake: Lake, records: DataFrame, delivery: str) -> DataFrame:
@@ -62,3 +54,15 @@ def without_loaded_files(lake: Lake, records: DataFrame, delivery: str) -> DataF
         return records
     loaded = files.read().where(F.col("accepted") & (F.col("delivery") != delivery)).select("file_name").distinct()
     return Lookup(loaded, ["file_name"]).join(records, "left_anti")
+
+
+def _store_files(lake: Lake, files: CheckedFiles, delivery: str) -> None:
+    """In this order, a delivery in Bronze always has its quarantine, and no file counts as loaded before it is."""
+    rejected_records(lake).partition(delivery).replace(files.rejected_records())
+    _store_rows(lake, files.bronze_rows(), delivery)
+    delivered_files(lake).partition(delivery).replace(files.headers())
+
+
+def _store_rows(lake: Lake, cleaned: DataFrame, delivery: str) -> None:
+    by_month = with_sale_month(cleaned).sortWithinPartitions("period_key")
+    lake.bronze.partition(delivery).replace(by_month.withColumn("loaded_at", F.current_timestamp()))

@@ -69,7 +69,7 @@ SELECT cluster, count(*) AS row_count,
 FROM gaps GROUP BY cluster"""
 
 
-def _kmeans_round(number: int) -> str:
+def _kmeans_iteration(number: int) -> str:
     """The points under centres_<number> as nearest_<number>, and the centres that they lead to."""
     return f"""
     nearest_{number} AS MATERIALIZED (
@@ -84,7 +84,7 @@ def _kmeans_round(number: int) -> str:
 
 KMEANS_WARM_START = f"""{_SEGMENTED},
 centres_0 (cluster, centre) AS (VALUES (0, [0, 0, 0]::DOUBLE[]), (1, [2, 2, 2]), (2, [8, 8, 4])),
-{", ".join(map(_kmeans_round, range(21)))}
+{", ".join(map(_kmeans_iteration, range(21)))}
 SELECT cluster, centre[1] AS sale_amount_z, centre[2] AS margin_z, centre[3] AS quantity_z,
        count(x) AS row_count, coalesce(sum(gap), 0) AS within_ss
 FROM centres_20 LEFT JOIN nearest_20 USING (cluster) GROUP BY ALL"""

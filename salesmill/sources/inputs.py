@@ -55,9 +55,14 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(table_path(data_dir, "sales_ledger"))
 
 
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes a file however old it is. By default Spark skips those a week behind the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_tables(spark: SparkSession, data_dir: str, *names: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of one or more input tables of the same schema, as one stream."""
-    reader = spark.readStream.schema(SCHEMAS[names[0]])
+    reader = arriving_files(spark).schema(SCHEMAS[names[0]])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream wants a folder or a pattern, and a pattern fits a table whether it is a file or a folder.

@@ -128,6 +128,19 @@ def test_only_missing_views_are_published_and_they_can_be_permanent(spark, three
     assert rows_per_month(spark, "marts.sales_by_month") == {1: 1, 2: 1, 3: 2}
 
 
+def test_views_can_ignore_case(spark, lake):
+    gold.replace_from_bronze(lake, samples.raw(spark, *({"branch": name} for name in ("Ñu", "ñU", "NU"))))
+    views.publish(spark, views.gold_query(lake.gold, ignore_case=True))
+    assert_same_rows(spark.sql("SELECT branch, transactions FROM sales_by_branch"), [("ÑU", 2), ("NU", 1)])
+
+
+def test_a_run_in_which_no_sale_survives_still_ends_with_its_summary(spark, lake, tmp_path):
+    source = write_csv(tmp_path / "undated.csv", {"sale_date": None})
+    counts = dict(medallion.run(spark, medallion.Settings(source, lake.root)).drop("total_sales").collect())
+    assert len(counts) == 12
+    assert {name: count for name, count in counts.items() if count} == {"bronze": 1, "ml_metrics": 8}
+
+
 def test_backfilling_again_replaces_the_rows(spark, lake):
     for sales in ([{}, {"sale_date": "2021-01-01"}], [{}, {}, {}]):
         gold.backfill(lake, samples.ledger(spark, *sales))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections.abc import Callable
 from pathlib import Path
 
@@ -16,9 +18,10 @@ from salesmill.plans.bronze import rejected_records
 from salesmill.queries import layers_sql, streams_sql, summaries_sql
 from salesmill.schema import BUSINESS_COLUMNS, SILVER_COLUMNS
 from salesmill.sources import inputs
+from salesmill.sources.csv_files import read_lines
 from salesmill.sources.lake import Lake
 from salesmill.streaming import layers, rows, totals
-from salesmill.streaming.runner import drain, state_on_disk
+from salesmill.streaming.runner import append_to_table, drain, state_on_disk
 from tests import samples
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -54,6 +57,25 @@ def test_bronze_loads_each_file_once_even_if_it_is_sent_again(spark, lake, odd_d
     assert_matches_sql(rejected_records(lake).read().drop("delivery"), layers_sql.CSV_REJECTED_RECORDS, odd_dir)
 
 
+def test_a_file_is_loaded_even_if_it_is_much_older_than_those_before_it(spark, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, modified in (("new", time.time()), ("old", 86_400)):
+        file = inbox / f"{name}.csv"
+        file.write_text(f"{samples.csv_text(samples.HEADER)}\n{samples.csv_sale(branch=name)}\n", encoding="utf-8")
+        os.utime(file, (modified, modified))
+        drain(layers.load_bronze(read_lines(inputs.arriving_files(spark), str(inbox)), lake))
+    assert_same_rows(lake.bronze.read().select("branch"), [("new",), ("old",)])
+
+
+def test_tables_that_are_folders_stream_together(spark, lake, tmp_path):
+    names = ("raw_sales", "raw_sales_late")
+    for name in names:
+        samples.raw(spark, {"branch": name}).write.parquet(inputs.table_path(str(tmp_path), name))
+    drain(append_to_table(inputs.stream_tables(spark, str(tmp_path), *names, files_per_batch=1), lake, "copy"))
+    assert_same_rows(lake.read("copy").select("branch"), [(name,) for name in names])
+
+
 def test_silver_resolves_keys_whose_rows_arrive_apart(spark, lake, odd_dir):
     feed(layers.upsert_silver, lake, halves(inputs.raw_sales(spark, odd_dir), "row_id"))
     assert_matches_sql(lake.silver.read().select(*SILVER_COLUMNS), layers_sql.SILVER_OF_RAW_SALES, odd_dir)
@@ -71,6 +93,7 @@ def test_each_distinct_row_passes_once(spark, lake, odd_dir):
     raw = inputs.raw_sales(spark, odd_dir)
     feed(rows.drop_duplicates, lake, [raw.where("row_id < 50"), *halves(raw, "row_id")])
     assert_matches_sql(rows.distinct_rows(lake).read().drop("batch"), streams_sql.DISTINCT_ROWS, odd_dir)
+    assert "RocksDB" in Path(lake.path("checkpoints/distinct_rows/offsets/0")).read_text()
 
 
 def test_load_quality_counts_rows_that_arrive_out_of_order(spark, lake, odd_dir, set_conf):
