@@ -9,11 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from salesmill.operators.quality import null_key_rows
-from salesmill.plans import medallion, models, views
+from salesmill.plans import gold, medallion, models, views
 from salesmill.session import build_session
 from salesmill.sources.csv_files import read_lines
 from salesmill.sources.database import SETTINGS_PREFIX, Database
-from salesmill.sources.inputs import arriving_files
+from salesmill.sources.inputs import arriving_files, read_typed_sales
 from salesmill.sources.lake import Lake
 from salesmill.streaming.layers import refresh_gold
 from salesmill.streaming.runner import drain
@@ -43,6 +43,11 @@ def watch(lake: Lake, args: argparse.Namespace) -> None:
         drain(writer)
 
 
+def backfill(lake: Lake, args: argparse.Namespace) -> None:
+    """Store typed sales of earlier years as Gold's history, which the views then include."""
+    gold.backfill(lake, read_typed_sales(lake.spark, args.source))
+
+
 def retrain(lake: Lake, args: argparse.Namespace) -> None:
     """Train the models on the current Gold, and show their metrics."""
     models.build(lake, refresh=True)
@@ -57,7 +62,7 @@ def quarantine(lake: Lake, args: argparse.Namespace) -> None:
 
 def sql(lake: Lake, args: argparse.Namespace) -> None:
     """Query the views, under their English or Spanish names."""
-    views.publish(lake.spark, views.gold_query(lake.gold, ignore_case=args.ignore_case))
+    views.publish(lake.spark, views.gold_query(lake, ignore_case=args.ignore_case))
     views.publish_in_spanish(lake.spark)
     lake.spark.sql(args.statement).show(args.rows, truncate=False)
 
@@ -105,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     watching = add(watch)
     watching.add_argument("source", help="folder into which whole files are moved")
     watching.add_argument("--every", help="keep running, and look this often, such as '10 minutes'")
+    add(backfill).add_argument("source", help="Parquet table of typed sales")
     querying = add(sql)
     querying.add_argument("statement")
     querying.add_argument("--ignore-case", action="store_true", help="group names that differ only in case together")

@@ -35,6 +35,11 @@ def read_record_table(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(CSV_RECORD_SCHEMA).parquet(path), "file_name", "record_no")
 
 
+def read_typed_sales(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of sales that were typed and accepted already."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+
+
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the extract as they were delivered."""
     return read_raw_rows(spark, table_path(data_dir, "raw_sales"))
@@ -52,7 +57,7 @@ def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed sales of earlier years."""
-    return spark.read.schema(LEDGER_SCHEMA).parquet(table_path(data_dir, "sales_ledger"))
+    return read_typed_sales(spark, table_path(data_dir, "sales_ledger"))
 
 
 def arriving_files(spark: SparkSession) -> DataStreamReader:

@@ -63,6 +63,9 @@ def test_the_command_line_runs_resumes_ingests_queries_and_exports(spark, lake,
     command("watch", str(tmp_path / "inbox"))
     months = command("sql", "SELECT Mes, Total_Ventas FROM Vista_Ventas_Mes ORDER BY Mes")
     assert "|1|1200.00|\n|2|1200.00|\n|3|21000.00|" in months
+    samples.ledger(spark, {}).write.parquet(str(tmp_path / "ledger"))
+    command("backfill", str(tmp_path / "ledger"))
+    assert "|2023|1|\n|2024|22|" in command("sql", "SELECT year, transactions FROM sales_by_quarter ORDER BY year")
     assert "|quantity|1|" in command("quarantine")
     command("retrain")
     assert sum(models.stored_metrics(lake, *(f"Cluster_{i}_Count" for i in range(3)))) == 22
@@ -120,7 +123,7 @@ def test_deliveries_in_reverse_order_give_the_same_silver(spark, lake, odd_dir,
 
 def test_only_missing_views_are_published_and_they_can_be_permanent(spark, three_months):
     spark.sql("CREATE DATABASE IF NOT EXISTS marts")
-    sales = views.gold_query(three_months.gold)
+    sales = views.gold_query(three_months)
     assert len(views.publish(spark, sales, "marts")) == 8
     spark.sql("DROP VIEW marts.sales_by_line")
     assert views.publish(spark, sales, "marts") == ["sales_by_line"]
@@ -130,7 +133,7 @@ def test_only_missing_views_are_published_and_they_can_be_permanent(spark, three
 
 def test_views_can_ignore_case(spark, lake):
     gold.replace_from_bronze(lake, samples.raw(spark, *({"branch": name} for name in ("Ñu", "ñU", "NU"))))
-    views.publish(spark, views.gold_query(lake.gold, ignore_case=True))
+    views.publish(spark, views.gold_query(lake, ignore_case=True))
     assert_same_rows(spark.sql("SELECT branch, transactions FROM sales_by_branch"), [("ÑU", 2), ("NU", 1)])
 
 
