@@ -80,10 +80,11 @@ def resolve(parsed: DataFrame, compare: Sequence[str] = DETAIL_COLUMNS) -> Resol
     return Resolution(to_stored_types(silver), parsed, groups)
 
 
-def duplicate_groups(bronze: DataFrame) -> DataFrame:
+def duplicate_groups(parsed: DataFrame) -> DataFrame:
     """Every complete key with several rows, with its lowest ``row_id`` and its outcome."""
-    groups = key_groups(_copies(bronze), F.min("row_id").alias("first_row_id"))
-    return groups.where("row_count > 1").select("first_row_id", *BUSINESS_KEY, "row_count", "outcome")
+    groups = key_groups(parsed, F.min("row_id").alias("first_row_id"))
+    repeated = groups.where("outcome NOT IN ('incomplete', 'single')")
+    return repeated.select("first_row_id", *BUSINESS_KEY, "row_count", "outcome")
 
 
 def contradiction_details(bronze: DataFrame) -> DataFrame:
@@ -92,7 +93,8 @@ def contradiction_details(bronze: DataFrame) -> DataFrame:
     Money is compared as numbers, and shown as the first row that holds the number spells it.
     """
     spelling = {name: f"{name}_text" for name in MONEY_COLUMNS}
-    rows = checkpoint(_copies(bronze.withColumns({copy: F.col(name) for name, copy in spelling.items()})))
+    with_spellings = bronze.withColumns({copy: F.col(name) for name, copy in spelling.items()})
+    rows = checkpoint(rows_of_keys(with_spellings, _shared_hashes(with_complete_key(bronze))))
     conflicts = F.expr(f"array({', '.join(map(_conflict, DETAIL_COLUMNS))})").alias("conflicts")
     keys = key_groups(rows, F.min("row_id").alias("key_row_id"), conflicts).where("NOT is_settled")
     cells = ", ".join(
@@ -124,10 +126,6 @@ def _shared_hashes(keyed: DataFrame) -> Lookup:
     return Lookup(keyed.groupBy("key_hash").count().where("count > 1").select("key_hash"), ["key_hash"])
 
 
-def _copies(bronze: DataFrame) -> DataFrame:
-    return rows_of_keys(bronze, _shared_hashes(with_complete_key(bronze)))
-
-
 def _conflict(name: str) -> str:
     return f"min({name}) IS DISTINCT FROM max({name})"
 

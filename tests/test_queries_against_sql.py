@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
 from salesmill.queries import (
@@ -88,15 +92,24 @@ STATEMENTS = {
     streams.stream_segment_scoring: streams_sql.SEGMENTS_OF_LATE_SALES,
 }
 
-# These only chain steps that other queries take on the sample tables, and each takes long.
-LONG_CHAINS = (layers.medallion_run, layers.medallion_resume, streams.stream_monthly_sales)
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple, Future]]:
+    """The selected comparisons, run four at a time in a session each: on small tables they mostly wait for plans."""
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_statement_on_odd_rows(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+    def compare(query, folder: str) -> None:
+        assert_matches_sql(query(spark.newSession(), folder), STATEMENTS[query], folder)
 
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (query, tables): pool.submit(compare, query, request.getfixturevalue(tables))
+            for query, tables in map(itemgetter("query", "tables"), selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("query", [query for query in STATEMENTS if query not in LONG_CHAINS])
-def test_query_matches_its_statement_on_the_sample_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_statement(comparisons, query, tables):
+    comparisons[query, tables].result()
