@@ -40,6 +40,7 @@ def key_groups(parsed: DataFrame, *measures: Column, compare: Sequence[str] = DE
 
     The outcome is the first that applies of ``incomplete`` (a null in the key), ``single``, ``contradictory`` (a
     column of ``compare`` has two different values), ``consolidated`` (the rows fill each other's gaps) and ``exact``.
+    ``is_settled`` marks the keys that give a Gold row: those that are neither incomplete nor contradictory.
     """
     has_gaps = " OR ".join(f"count({name}) NOT IN (0, count(*))" for name in compare)
     outcome = f"""

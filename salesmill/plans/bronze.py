@@ -36,7 +36,8 @@ def rejected_records(lake: Lake) -> Table:
 
 def build(lake: Lake, read_source: Source) -> StageResult:
     """Store the source as the first delivery. If Bronze has rows, the source is not even opened."""
-    return build_once(lake.bronze, lambda: store_delivery(lake, read_source(), FIRST_DELIVERY))
+    was_killed = lake.bronze.partition(FIRST_DELIVERY).is_unfinished()
+    return build_once(lake.bronze, lambda: store_delivery(lake, read_source(), FIRST_DELIVERY), refresh=was_killed)
 
 
 def store_delivery(lake: Lake, source: DataFrame, delivery: str) -> None:

@@ -38,7 +38,7 @@ def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
 def limit_generated_methods(spark: SparkSession) -> None:
     """Make Spark split a stage whose generated code is too long for the JIT compiler.
 
-    Cleaning and parsing 18 columns is such a stage, and runs over ten times slower when it is left in one method.
+    Cleaning and parsing 18 columns is such a stage, and runs several times slower when it is left in one method.
     """
     if int(spark.conf.get(_METHOD_LIMIT)) > _JIT_METHOD_BYTES:
         spark.conf.set(_METHOD_LIMIT, _JIT_METHOD_BYTES)

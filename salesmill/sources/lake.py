@@ -37,10 +37,13 @@ class Table:
         """Whether a write to the table was ever begun."""
         return self._matches(self.path)
 
+    def is_unfinished(self) -> bool:
+        """Whether a job was killed while it wrote the table, and so left its ``_temporary`` folder."""
+        return self._matches(f"{self.path}/_temporary")
+
     def has_rows(self) -> bool:
-        """Whether the table holds rows and was written whole. A killed job leaves its ``_temporary`` folder."""
-        unfinished = self._matches(f"{self.path}/{{_temporary,*/_temporary}}")
-        return self.exists() and not unfinished and not self.read().isEmpty()
+        """Whether the table holds rows and was written whole."""
+        return self.exists() and not self.is_unfinished() and not self.read().isEmpty()
 
     def read(self) -> DataFrame:
         """The current rows; none if the table does not exist."""
@@ -80,6 +83,7 @@ class Table:
         partitions = [self.partition(value) for value in values]
         old_files = [partition._any_file() for partition in partitions]
         self._write(rows, "dynamic", clustered)
+        # A partition that still has its old file got no new rows.
         for partition, old_file in zip(partitions, old_files):
             if old_file and self._matches(old_file):
                 partition.clear()

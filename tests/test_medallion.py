@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from salesmill import cli
-from salesmill.plans import gold, medallion, models, views
+from salesmill.plans import bronze, gold, medallion, models, views
 from salesmill.queries.layers_sql import SILVER_OF_BOTH_DELIVERIES
 from salesmill.schema import GOLD_COLUMNS, SILVER_COLUMNS
 from salesmill.sources.database import SETTINGS_PREFIX, Database
@@ -87,6 +87,14 @@ def test_a_failed_stage_raises_and_the_next_run_builds_only_what_is_missing(spar
     assert results == [("bronze", "reused", 1), ("silver", "reused", 1), ("gold", "built", 1)]
 
 
+def test_bronze_is_loaded_again_only_if_its_first_delivery_was_killed(spark, lake):
+    source = samples.raw(spark, JANUARY)
+    bronze.build(lake, lambda: source)
+    for delivery, action in (("late", "reused"), (bronze.FIRST_DELIVERY, "built")):
+        Path(lake.bronze.partition(delivery).path, "_temporary").mkdir(parents=True)
+        assert bronze.build(lake, lambda: source) == ("bronze", action, 1)
+
+
 def test_a_contradiction_brings_merged_rows_back_and_empties_its_month(spark, three_months):
     lake = three_months
     january = files_of(lake.silver.partition(202401).path) | files_of(lake.gold.partition(202401).path)
