@@ -6,8 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -44,6 +45,22 @@ def limit_generated_methods(spark: SparkSession) -> None:
         spark.conf.set(_METHOD_LIMIT, _JIT_METHOD_BYTES)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for the length of a block, and then its own again."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session's tasks run inside its own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
