@@ -23,25 +23,28 @@ from salesmill.llm.token_store import TokenStore
 from salesmill.llm.unit_dedup import remove_repeated_units
 from salesmill.session import new_folder
 
+STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 0
+PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 SHARDS = 64
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """Where the tokenizer file ``name`` lies."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus to a token store, and read back each document's position, length and checksum."""
-    tokenizer = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    store = TokenStore.write(read_documents(spark, data_dir), new_folder(spark, "tokens"), tokenizer, end_id=0)
+    tokenizer = tokenizer_file(STORE_TOKENIZER, tokenizer_dir)
+    store = TokenStore.write(read_documents(spark, data_dir), new_folder(spark, "tokens"), tokenizer, STORE_END_ID)
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the corpus into sequences of 4,096 tokens, and list every piece with its checksum and its place."""
-    return packing_manifest(read_documents(spark, data_dir), tokenizer_dir)
-
-
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``packed_pieces`` for any documents. Checksums stand in for the ids before the join, so no ids are shuffled."""
-    packer = Packer()
-    pieces = packer.cut(docs, _tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1)
+    packer, tokenizer = Packer(), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = packer.cut(read_documents(spark, data_dir), tokenizer, PACKING_END_ID)
+    # Checksums stand in for the ids before the join, so no ids are shuffled.
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").join(packer.place(pieces), ["doc_id", "piece"])
 
 
@@ -100,7 +103,3 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus to 64 shards, and read back where each document lies, with a checksum of its text."""
     stored = ShardTable.numbered(SHARDS).write(read_documents(spark, data_dir), new_folder(spark, "shards"))
     return stored.select("doc_id", "slot", "shard", F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
-
-
-def _tokenizer_file(name: str, folder: str | None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

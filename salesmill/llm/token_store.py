@@ -138,7 +138,8 @@ class TokenStore:
         shards = self._files().join(F.broadcast(parts), "part").selectExpr("*", "part_start + start_in_part AS start")
         if stop is not None:
             # A condition on the part reaches the files' statistics, so the planes of other parts are not read.
-            last_begun = (F.max(F.when(F.col("part_start") <= position, F.col("part"))) for position in (start, stop))
+            bounds = max(start, 0), stop
+            last_begun = (F.max(F.when(F.col("part_start") <= position, F.col("part"))) for position in bounds)
             shards = shards.where(F.col("part").between(*parts.agg(*last_begun).first()) & (F.col("start") < stop))
 
         def apply(batches: Batches) -> Batches:
