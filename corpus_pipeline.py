@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from salesmill.llm.corpus import read_documents, read_table
 from salesmill.llm.decontamination import drop_contaminated
 from salesmill.llm.line_dedup import drop_similar_lines
-from salesmill.llm.queries import packing_manifest, quality_model
+from salesmill.llm.packing import Packer
+from salesmill.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, quality_model, tokenizer_file
 from salesmill.llm.simhash import drop_near_duplicates
 from salesmill.session import new_folder
 
@@ -44,8 +45,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences, and list each piece's place. A null or empty text is its end token alone."""
-    return packing_manifest(docs)
+    """Each piece's token ids, checksum and place in a training sequence. A null or empty text is its end id alone."""
+    pieces = Packer().pack(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
