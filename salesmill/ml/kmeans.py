@@ -6,8 +6,10 @@ aggregation over the points, which any number of sets of centres can share.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
-from itertools import chain, islice
+from functools import reduce
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,17 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.functions.literals import literal
-from salesmill.ml import SEED
-from salesmill.ml.grid import POINT, summarise
-from salesmill.ml.seeding import starting_centres
-from salesmill.session import limit_generated_methods
+from salesmill.ml import POINT, SEED
+
+log = logging.getLogger(__name__)
 
 UNCLUSTERED = -1
 STARTS = 10
+MAX_ITERATIONS = 300
 
-_GRID_STEP = 0.25
-_MAX_CELLS = 32_768
-_MAX_ITERATIONS = 100
+_CANDIDATES_PER_CENTRE = 3
 
 # A fit has settled when moving its centres would lower its cost by less than this share.
 _SETTLED = 1e-4
@@ -53,6 +53,10 @@ class Clustering(NamedTuple):
         """By how much the cost would fall if each centre moved to the mean of its points."""
         return float(self.sizes @ ((self.means - self.centres) ** 2).sum(axis=1))
 
+    def is_moving(self, tolerance: float) -> bool:
+        """Whether the gain exceeds the share ``tolerance`` of the cost."""
+        return self.gain > max(tolerance * self.cost, _UNMOVED)
+
 
 def assign(rows: DataFrame, centres: ArrayLike) -> DataFrame:
     """Add the nearest centre's number as ``cluster``, ties to the lowest, and the ``distance`` to it.
@@ -64,22 +68,46 @@ def assign(rows: DataFrame, centres: ArrayLike) -> DataFrame:
     return placed.select(*rows.columns, "cluster", F.sqrt("squared_distance").alias("distance"))
 
 
-def fit(points: DataFrame, ks: Iterable[int], *, starts: int = STARTS, seed: int = SEED) -> dict[int, Clustering]:
+def fit(
+    points: DataFrame,
+    ks: Iterable[int],
+    *,
+    starts: int = STARTS,
+    seed: int = SEED,
+    max_iterations: int = MAX_ITERATIONS,
+) -> dict[int, Clustering]:
     """For each number of clusters in ``ks``, the best of ``starts`` fits to all ``points``, which hold no nulls.
 
-    Each start is run to its end on the grid summary. One pass then measures them all on the points themselves,
-    and the best goes on there until it settles.
+    Every start is seeded by greedy k-means++ and iterated on the points until it settles; one that has not after
+    ``max_iterations`` is logged. Clusters are numbered by their coordinates, so cluster 0 holds the smallest sales.
+    With fewer than ``k`` different points, each is a centre.
     """
     ks = sorted(ks)
-    cells = summarise(points, _GRID_STEP, _MAX_CELLS)
-    if not len(cells.counts):
-        return dict.fromkeys(ks, _empty(cells.means))
-    outcomes: list[list[np.ndarray]] = []
-    for k in ks:
-        outcomes.append(starting_centres(cells, k, starts, seed, smaller=outcomes[-1][0] if outcomes else None))
-    measured = iter(_measure(points, list(chain(*outcomes))))
-    best = [min(islice(measured, len(of_k)), key=lambda clustering: clustering.cost) for of_k in outcomes]
-    return dict(zip(ks, _lloyd(points, best, _MAX_ITERATIONS, _SETTLED)))
+
+    def grow(seeds: list[np.ndarray], more: int) -> list[np.ndarray]:
+        return reduce(lambda grown, _: _add_centre(points, grown, seed), range(more), seeds)
+
+    def settle(seeds: Sequence[np.ndarray]) -> list[Clustering]:
+        fits = _lloyd(points, _measure(points, seeds), max_iterations, _SETTLED)
+        if unsettled := sum(each.is_moving(_SETTLED) for each in fits):
+            log.warning("%d K-Means starts had not settled after %d iterations.", unsettled, max_iterations)
+        return fits
+
+    seeds = grow([np.empty((0, len(POINT)))] * starts, ks[-1])
+    if not len(seeds[0]):
+        return dict.fromkeys(ks, _empty(seeds[0]))
+    outcomes = iter(settle([centres[:k] for k in ks for centres in seeds]))
+    best = {k: _cheapest(islice(outcomes, starts)) for k in ks}
+
+    # Each fit, with centres added, is one more start for the next. So more clusters never fit worse.
+    steps = list(pairwise(ks))
+    for _ in range(len(steps)):
+        seeds = grow([best[fewer].centres for fewer, _ in steps], max(k - fewer for fewer, k in steps))
+        for (_, k), extended in zip(steps, settle([centres[:k] for (_, k), centres in zip(steps, seeds)])):
+            best[k] = _cheapest([best[k], extended])
+        if not (steps := [(fewer, k) for fewer, k in pairwise(ks) if best[k].cost > best[fewer].cost]):
+            break
+    return {k: _in_order(each) for k, each in best.items()}
 
 
 def refit(points: DataFrame, centres: ArrayLike, iterations: int = 20) -> Clustering:
@@ -87,10 +115,43 @@ def refit(points: DataFrame, centres: ArrayLike, iterations: int = 20) -> Cluste
     return _lloyd(points, _measure(points, [np.asarray(centres, dtype=float)]), iterations, _UNMOVED)[0]
 
 
+def _add_centre(points: DataFrame, seeds: Sequence[np.ndarray], seed: int) -> list[np.ndarray]:
+    """For each set of centres, draw a few points by their squared distance from it and add the one that helps most.
+
+    The point whose exponential draw, divided by its weight, is least has been chosen in proportion to that weight.
+    Draws are hashes of the coordinates, so they depend neither on the order of the rows nor on their partitioning.
+    """
+    candidates = range(_CANDIDATES_PER_CENTRE)
+
+    def draw(candidate: int) -> str:
+        bits = f"xxhash64({seed}, size(centres), {candidate}, number, {', '.join(POINT)})"
+        uniform = f"(shiftrightunsigned({bits}, 12) + 0.5D) / {2**52}D"
+        return f"try_divide(-ln({uniform}), nvl(squared_distance, 1)) AS draw_{candidate}"
+
+    winners = (F.min_by(name, f"draw_{candidate}") for candidate in candidates for name in POINT)
+    drawn = _under_each(points, seeds).selectExpr("*", *map(draw, candidates)).groupBy("number").agg(*winners)
+    options = [[centres] for centres in seeds]
+    for number, *coordinates in drawn.dropna().collect():
+        options[number] = [np.vstack([seeds[number], point]) for point in np.reshape(coordinates, (-1, len(POINT)))]
+    if not len(seeds[0]):
+        return [first for first, *_ in options]
+    measured = iter(_measure(points, list(chain(*options))))
+    return [_cheapest(islice(measured, len(of_start))).centres for of_start in options]
+
+
+def _cheapest(fits: Iterable[Clustering]) -> Clustering:
+    return min(fits, key=lambda clustering: (not clustering.sizes.all(), clustering.cost))
+
+
+def _in_order(clustering: Clustering) -> Clustering:
+    order = np.lexsort(clustering.centres.T[::-1])
+    return Clustering(*(values[order] for values in clustering))
+
+
 def _lloyd(points: DataFrame, starts: Sequence[Clustering], iterations: int, tolerance: float) -> list[Clustering]:
     fits = list(starts)
     for _ in range(iterations):
-        moving = {number: each.means for number, each in enumerate(fits) if each.gain > tolerance * each.cost}
+        moving = {number: each.means for number, each in enumerate(fits) if each.is_moving(tolerance)}
         if not moving:
             break
         for number, moved in zip(moving, _measure(points, list(moving.values()))):
@@ -100,9 +161,8 @@ def _lloyd(points: DataFrame, starts: Sequence[Clustering], iterations: int, tol
 
 def _measure(points: DataFrame, candidates: Sequence[np.ndarray]) -> list[Clustering]:
     """Cluster the points under each set of centres, in one pass that yields a row per set and cluster."""
-    sets = literal([centres.ravel().tolist() for centres in candidates], "array<array<double>>")
     tallies = (
-        _with_nearest(points.select(*POINT, F.posexplode(sets).alias("number", "centres")), max(map(len, candidates)))
+        _under_each(points, candidates)
         .groupBy("number", "cluster")
         .agg(F.count("*"), F.sum("squared_distance"), *map(F.avg, POINT))
     )
@@ -113,6 +173,13 @@ def _measure(points: DataFrame, candidates: Sequence[np.ndarray]) -> list[Cluste
     return fits
 
 
+def _under_each(points: DataFrame, candidates: Sequence[np.ndarray]) -> DataFrame:
+    """Every point once per set of centres, with that set's ``number`` and the point's nearest centre in it."""
+    sets = literal([centres.ravel().tolist() for centres in candidates], "array<array<double>>")
+    paired = points.select(*POINT, F.posexplode(sets).alias("number", "centres"))
+    return _with_nearest(paired, max(map(len, candidates)))
+
+
 def _empty(centres: np.ndarray) -> Clustering:
     return Clustering(centres, np.zeros(len(centres), dtype=np.int64), centres.copy(), np.zeros(len(centres)))
 
@@ -122,7 +189,6 @@ def _with_nearest(rows: DataFrame, k: int) -> DataFrame:
 
     The centres are data, not part of the expressions, so every iteration runs the same compiled code.
     """
-    limit_generated_methods(rows.sparkSession)
     clusters = range(max(k, 2))
 
     def squared_distance(cluster: int) -> str:

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.functions.literals import literal_rows
-from salesmill.ml import kmeans, silhouette
-from salesmill.ml.grid import POINT
+from salesmill.ml import POINT, kmeans, silhouette
 from salesmill.ml.scaling import SCALED_COLUMNS, Scaler
 from salesmill.operators.summaries import measures, total
-from salesmill.session import checkpoint
+from salesmill.session import checkpoint, side_by_side
 
 SEGMENTS = 3
 
@@ -77,10 +77,8 @@ def sweep(scaled: DataFrame, ks: Iterable[int] = range(2, 7)) -> DataFrame:
     """One row per number of clusters, with the cost, the smallest cluster and the silhouette of its best fit."""
     with cached_points(scaled) as points:
         fits = kmeans.fit(points, ks)
-        clustered = points
-        for k, fit in fits.items():
-            clustered = kmeans.assign(clustered, fit.centres).drop("distance").withColumnRenamed("cluster", f"of_{k}")
-        estimates = silhouette.estimate_each(clustered, [f"of_{k}" for k in fits])
+        scorings = (partial(silhouette.estimate, kmeans.assign(points, fit.centres)) for fit in fits.values())
+        estimates = side_by_side(scaled.sparkSession, *scorings)
     rows = [
         {
             "k": k,

@@ -12,7 +12,7 @@ from salesmill.operators.parsing import as_gold, clean
 from salesmill.plans import models
 from salesmill.plans.gold import from_bronze
 from salesmill.session import checkpoint
-from salesmill.sources.inputs import ledger, raw_sales
+from salesmill.sources.inputs import ledger, raw_sales, spread
 from salesmill.sources.lake import Lake
 
 
@@ -20,8 +20,12 @@ def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_gold(ledger(spark, data_dir))
 
 
+def _spread_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return as_gold(spread(ledger(spark, data_dir), "sale_id"))
+
+
 def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.standardised(_gold(spark, data_dir))
+    return segments.fit_scaler(_gold(spark, data_dir)).transform(_spread_gold(spark, data_dir))
 
 
 def _standard_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +97,13 @@ def silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's split, and the customer type that a forest trained on the training rows predicts for it."""
-    gold = with_split(_gold(spark, data_dir))
+    gold = with_split(_spread_gold(spark, data_dir))
     return forest.predict(forest.train(gold), gold).select("sale_id", LABEL, "split", "predicted_type")
 
 
 def forest_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's recall, precision and accuracy on the held-out sales."""
-    gold = with_split(_gold(spark, data_dir))
+    gold = with_split(_spread_gold(spark, data_dir))
     return forest.evaluation(forest.train(gold), gold)
 
 
@@ -127,4 +131,4 @@ def ml_metrics_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ml_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its scaled numbers, cluster, predicted type and one indicator column per category."""
-    return models.scored_table(_gold(spark, data_dir))
+    return models.scored_table(_spread_gold(spark, data_dir))

@@ -7,8 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from salesmill.ml import forest
-from salesmill.ml.grid import POINT
+from salesmill.ml import POINT, forest
 from salesmill.ml.split import with_split
 from salesmill.operators.parsing import as_gold
 from salesmill.plans import models as stage
@@ -75,10 +74,18 @@ def test_odd_sales_get_the_same_predictions_from_a_stored_model(spark, odd_dir,
     assert forest.predict(model, gold).where("predicted_type IS NULL").isEmpty()
 
 
-def test_voting_per_combination_of_bins_equals_voting_per_sale(spark, odd_dir, either_join):
-    gold = as_gold(ledger(spark, odd_dir)).selectExpr("*", "nvl2(customer_type, 'train', NULL) AS split")
-    model = forest.train(gold, trees=5)
-    assert_same_rows(forest.predict(model, gold), model.transform(gold).select(*gold.columns, "predicted_type"))
+def test_a_hundred_trees_tell_close_quantities_apart(spark):
+    sales = samples.ledger(spark, *({"customer_type": "AB"[n % 2], "quantity": 100 + 20 * (n % 2)} for n in range(200)))
+    gold = with_split(as_gold(sales))
+    model = forest.train(gold)
+    assert model.stages[2].getNumTrees == 100
+    assert forest.evaluation(model, gold).first().accuracy > 0.95
+
+
+def test_predictions_depend_neither_on_the_cores_nor_on_the_partitions(spark, data_dir, predictions, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 5)
+    gold = with_split(as_gold(ledger(spark, data_dir).repartition(3, "branch")))
+    assert_same_rows(forest.predict(forest.train(gold), gold).select(*predictions[0].asDict()), predictions)
 
 
 def test_held_out_sales_teach_the_forest_nothing(spark):
@@ -95,10 +102,11 @@ def test_without_labels_nothing_is_predicted_and_the_log_says_so(spark, caplog):
     assert forest.evaluation(model, gold).isEmpty() and forest.sales_by_completed_type(model, gold).isEmpty()
 
 
-def test_a_label_with_too_many_values_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(forest, "MAX_CLASSES", 1)
-    with pytest.raises(ValueError, match="customer types"):
-        forest.train(with_split(as_gold(samples.ledger(spark, {}, {"customer_type": "OTHER"}))))
+def test_any_number_of_misspelled_types_is_learned(spark):
+    features = (f"int(id < 1100) AS {name}" for name in forest.FEATURES)
+    sales = spark.range(1500).selectExpr("id", *features, "if(id < 1100, string(id), 'RETAIL') AS customer_type")
+    model = forest.train(sales.selectExpr("*", "'train' AS split"), "id", trees=2, depth=1)
+    assert {row.predicted_type for row in forest.predict(model, sales.where("id >= 1100")).collect()} == {"RETAIL"}
 
 
 def test_metrics_describe_the_rows_of_the_scored_table(spark, data_dir):

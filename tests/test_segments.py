@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from salesmill.ml import grid, kmeans, segments, silhouette
-from salesmill.ml.grid import POINT
+from salesmill.ml import POINT, kmeans, segments, silhouette
 from salesmill.operators.parsing import as_gold
 from salesmill.queries import models
 from salesmill.sources.inputs import ledger
@@ -78,6 +77,16 @@ def test_sweep_is_near_the_best_division_for_every_k(spark, odd_dir):
         assert fit.silhouette == pytest.approx(brute_force.silhouette(points, best).mean(), abs=0.03)
 
 
+def test_the_sweep_over_the_sample_sales_is_near_the_best_divisions(spark, data_dir, monkeypatch):
+    fitted, fit_all = {}, kmeans.fit
+    monkeypatch.setattr(kmeans, "fit", lambda *arguments: fitted.update(fit_all(*arguments)) or fitted)
+    points = complete(sale_points(spark, data_dir))
+    for fit in models.kmeans_k_sweep(spark, data_dir).collect():
+        assert fit.within_ss <= 1.1 * brute_force.within_ss(points, brute_force.best_labels(points, fit.k, starts=10))
+        labels = brute_force.distances(points, fitted[fit.k].centres).argmin(axis=1)
+        assert fit.silhouette == pytest.approx(brute_force.silhouette(points, labels).mean(), abs=0.01)
+
+
 def test_silhouettes_of_the_standard_segments_match_all_pairs(spark, folder):
     points = complete(sale_points(spark, folder))
     labels = brute_force.distances(points, np.array(segments.STANDARD_CENTRES)).argmin(axis=1)
@@ -98,11 +107,21 @@ def test_one_huge_sale_does_not_hide_the_structure_of_the_others(spark):
     assert silhouette.estimate(clustered).silhouette == pytest.approx(exact, abs=0.01)
 
 
-def test_the_grid_summary_is_bounded_and_accounts_for_every_point(spark):
-    points = np.random.default_rng(4).normal(size=(3000, 3))
-    cells = grid.summarise(as_frame(spark, points), step=0.25, max_cells=500)
-    assert len(cells.counts) <= 500 and cells.counts.sum() == len(points)
-    assert cells.counts @ (cells.spreads + (cells.means**2).sum(axis=1)) == pytest.approx((points**2).sum())
+@pytest.mark.parametrize("tolerance", [0.02, 0.002])
+def test_the_silhouette_of_overlapping_clusters_keeps_to_its_tolerance(spark, tolerance):
+    points, centres = np.random.default_rng(4).normal(size=(3000, 3)), np.eye(3)
+    exact = brute_force.silhouette(points, brute_force.distances(points, centres).argmin(axis=1)).mean()
+    estimate = silhouette.estimate(kmeans.assign(as_frame(spark, points), centres), tolerance)
+    assert estimate == (len(points), pytest.approx(exact, abs=tolerance))
+
+
+def test_ten_different_starts_are_iterated_on_the_rows_and_unsettled_ones_are_logged(spark, monkeypatch, caplog):
+    iterated, lloyd = [], kmeans._lloyd
+    monkeypatch.setattr(kmeans, "_lloyd", lambda *arguments: iterated.extend(lloyd(*arguments)) or iterated)
+    best = kmeans.fit(as_frame(spark, np.random.default_rng(5).normal(size=(500, 3))), [3], max_iterations=1)[3]
+    assert len({fit.centres.tobytes() for fit in iterated if fit.sizes.sum() == 500}) == 10
+    assert best.cost == pytest.approx(min(fit.cost for fit in iterated))
+    assert "had not settled after 1 iterations" in caplog.text
 
 
 @pytest.mark.parametrize(
