@@ -25,7 +25,6 @@ from salesmill.schema import (
     MONEY_COLUMNS,
     NUMBER_COLUMNS,
 )
-from salesmill.session import limit_generated_methods
 
 Projection = dict[str, Column]
 
@@ -104,7 +103,6 @@ def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
 
 
 def _project(rows: DataFrame, *steps: Projection) -> DataFrame:
-    limit_generated_methods(rows.sparkSession)
     for step in steps:
         rows = rows.withColumns(step)
     return rows

@@ -15,10 +15,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
-
-# HotSpot never compiles a method with more bytecode than this.
-_JIT_METHOD_BYTES = 8000
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -26,6 +22,10 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One merge generates more classes than the default cache holds, so each batch would compile them all anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # HotSpot never compiles a longer method, and cleaning and parsing 18 columns in one would be several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Files are then cut into the same blocks however many executors there are at the moment.
+    "spark.sql.files.minPartitionNum": "200",
     # Recording the Python line of every column operation costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -36,15 +36,6 @@ def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("salesmill").config(map={**_DEFAULTS, **(config or {})}).getOrCreate()
 
 
-def limit_generated_methods(spark: SparkSession) -> None:
-    """Make Spark split a stage whose generated code is too long for the JIT compiler.
-
-    Cleaning and parsing 18 columns is such a stage, and runs several times slower when it is left in one method.
-    """
-    if int(spark.conf.get(_METHOD_LIMIT)) > _JIT_METHOD_BYTES:
-        spark.conf.set(_METHOD_LIMIT, _JIT_METHOD_BYTES)
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Give the session these settings for the length of a block, and then its own again."""
