@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesmill.functions.numbers import to_stored_type
-from salesmill.operators.duplicates import Resolution, key_groups
+from salesmill.operators.duplicates import key_groups
 from salesmill.operators.summaries import total
 
-# Tallies of parsed rows that can be added up again, however the rows were grouped.
-_ROW_TALLIES = (
-    "count(*) AS delivered",
-    "count(sale_date) AS dated",
-    "count_if(NOT has_key) AS keyless",
-    "sum(unit_margin) AS unit_margin_sum",
-    "count(unit_margin) AS unit_margins",
-    "sum(sale_margin_pct) AS percent_sum",
-    "count(sale_margin_pct) AS percents",
-)
+# What each parsed row adds to the tallies, which can be added up again however the rows were grouped.
+_ROW_TALLIES = {
+    "delivered": "1",
+    "dated": "int(sale_date IS NOT NULL)",
+    "unit_margin_sum": "unit_margin",
+    "unit_margins": "int(unit_margin IS NOT NULL)",
+    "percent_sum": "sale_margin_pct",
+    "percents": "int(sale_margin_pct IS NOT NULL)",
+}
 
 
 def silver_report(parsed: DataFrame) -> DataFrame:
     """One row on what parsing and duplicate resolution do to the rows, from a single pass and without Silver."""
-    return _report(key_groups(parsed, *map(F.expr, _ROW_TALLIES)))
+    groups = key_groups(parsed, *(F.expr(f"sum({sql}) AS {name}") for name, sql in _ROW_TALLIES.items()))
+    return groups.withColumn("keys", F.lit(1)).agg(*_report_figures())
 
 
-def resolution_report(resolution: Resolution) -> DataFrame:
-    """The row of ``silver_report`` for rows that were resolved already, without grouping them again."""
-    tallies = resolution.parsed.selectExpr(*_ROW_TALLIES)
-    outcomes = resolution.repeated_keys.select("outcome", "row_count")
-    return _report(tallies.unionByName(outcomes, allowMissingColumns=True))
+def with_report(classified: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows of ``classify``, and the figures of ``silver_report``, which the first job over those rows gathers."""
+    tallied = classified.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _ROW_TALLIES.items()))
+    report = Observation()
+    return tallied.selectExpr("*", "int(is_first) AS keys").observe(report, *_report_figures()), report
 
 
 def gold_report(silver: DataFrame) -> DataFrame:
@@ -59,22 +59,25 @@ def branch_reconciliation(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _report(tallies: DataFrame) -> DataFrame:
-    rows = F.col("row_count")
-    counts = tallies.agg(
-        F.zeroifnull(F.sum("delivered")).alias("rows_in"),
+def _report_figures() -> list[Column]:
+    """Aggregates of tallies, each of which also has an ``outcome`` and the number of ``keys`` that it stands for."""
+    rows, keys = F.col("delivered"), F.col("keys")
+    contradictory = _sum_if(_outcome_is("contradictory"), rows)
+    settled = _sum_if(~F.col("outcome").isin("incomplete", "contradictory"), keys)
+    return [
+        F.zeroifnull(F.sum(rows)).alias("rows_in"),
         F.zeroifnull(F.sum("dated")).alias("valid_dates"),
-        F.zeroifnull(F.sum("delivered") - F.sum("dated")).alias("invalid_dates"),
+        F.zeroifnull(F.sum(rows) - F.sum("dated")).alias("invalid_dates"),
         F.try_divide(F.sum("unit_margin_sum"), F.sum("unit_margins")).alias("mean_unit_margin"),
         F.try_divide(F.sum("percent_sum"), F.sum("percents")).alias("mean_sale_margin_pct"),
-        F.zeroifnull(F.sum("keyless")).alias("dropped_null_key"),
-        _sum_if(_outcome_is("exact"), rows - 1).alias("exact_removed"),
-        F.count_if(_outcome_is("consolidated")).alias("consolidated_keys"),
-        _sum_if(_outcome_is("consolidated"), rows - 1).alias("consolidated_removed"),
-        _sum_if(_outcome_is("contradictory"), rows).alias("contradictory_rows"),
-    )
-    silver_rows = F.expr("rows_in - dropped_null_key - exact_removed - consolidated_removed")
-    return counts.withColumns({"silver_rows": silver_rows, "gold_rows": silver_rows - F.col("contradictory_rows")})
+        _sum_if(_outcome_is("incomplete"), rows).alias("dropped_null_key"),
+        _sum_if(_outcome_is("exact"), rows - keys).alias("exact_removed"),
+        _sum_if(_outcome_is("consolidated"), keys).alias("consolidated_keys"),
+        _sum_if(_outcome_is("consolidated"), rows - keys).alias("consolidated_removed"),
+        contradictory.alias("contradictory_rows"),
+        (settled + contradictory).alias("silver_rows"),
+        settled.alias("gold_rows"),
+    ]
 
 
 def _outcome_is(outcome: str) -> Column:

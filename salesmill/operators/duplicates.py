@@ -1,32 +1,31 @@
 """Finding and resolving rows that report the same sale.
 
 The rows of a business key are compared through the least and greatest value of each column: they agree where the
-two are equal. That state has a fixed size and is combined before the shuffle, so a key may have any number of rows.
+two are equal. That state has a fixed size and can be combined before a shuffle, so a key may have any number of rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmill.functions.literals import literal
 from salesmill.operators.lookup import Lookup
-from salesmill.operators.parsing import parse_amounts, parse_key, to_stored_types, with_complete_key
+from salesmill.operators.parsing import parse_amounts, parse_key, to_stored_types, with_calendar, with_complete_key
 from salesmill.schema import BUSINESS_COLUMNS, BUSINESS_KEY, DETAIL_COLUMNS, MARGIN_COLUMNS, MONEY_COLUMNS, SALE_COLUMNS
 from salesmill.session import checkpoint
 
 # The hash comes first, so that a sort by key is nearly always decided by comparing one number.
 HASHED_KEY = ("key_hash", *BUSINESS_KEY)
 
+# A month is cut into buckets of about this many rows. A key with as many rows is hot.
+ROWS_PER_BUCKET = 1_000_000
 
-class Resolution(NamedTuple):
-    """Silver rows, and the two intermediate results from which a report is cheap."""
-
-    silver: DataFrame
-    parsed: DataFrame
-    repeated_keys: DataFrame
+_SAMPLED_ROWS_PER_BUCKET = 100
+_MERGED_COLUMNS = (*DETAIL_COLUMNS, *MARGIN_COLUMNS)
 
 
 def drop_exact_duplicates(bronze: DataFrame) -> DataFrame:
@@ -42,18 +41,10 @@ def key_groups(parsed: DataFrame, *measures: Column, compare: Sequence[str] = DE
     column of ``compare`` has two different values), ``consolidated`` (the rows fill each other's gaps) and ``exact``.
     ``is_settled`` marks the keys that give a Gold row: those that are neither incomplete nor contradictory.
     """
-    has_gaps = " OR ".join(f"count({name}) NOT IN (0, count(*))" for name in compare)
-    outcome = f"""
-        CASE WHEN NOT every(has_key) THEN 'incomplete'
-             WHEN count(*) = 1 THEN 'single'
-             WHEN {_any_conflict(compare)} THEN 'contradictory'
-             WHEN {has_gaps} THEN 'consolidated'
-             ELSE 'exact' END"""
-    merged = [f"max({name}) AS {name}" for name in (*DETAIL_COLUMNS, *MARGIN_COLUMNS)]
     return parsed.groupBy(*HASHED_KEY).agg(
-        *map(F.expr, merged),
+        *(F.expr(f"max({name}) AS {name}") for name in _MERGED_COLUMNS),
         F.count("*").alias("row_count"),
-        F.expr(outcome).alias("outcome"),
+        F.expr(_outcome(compare)).alias("outcome"),
         F.expr(f"every(has_key) AND NOT {_any_conflict(compare)}").alias("is_settled"),
         *measures,
     )
@@ -64,21 +55,59 @@ def settled_sales(parsed: DataFrame) -> DataFrame:
     return key_groups(parsed).where("is_settled").select("key_hash", *SALE_COLUMNS)
 
 
-def resolve(parsed: DataFrame, compare: Sequence[str] = DETAIL_COLUMNS) -> Resolution:
+def resolve(parsed: DataFrame, compare: Sequence[str] = DETAIL_COLUMNS) -> DataFrame:
     """Merge the rows of each key that agree, and keep all rows, flagged, of each key whose rows do not.
 
-    Rows with an incomplete key are dropped. Most rows are alone with their key's hash, which counting the hashes
-    shows; they pass as they are, and only the others are grouped.
+    Rows with an incomplete key are dropped.
+    """
+    return silver_rows(classify(parsed, compare))
+
+
+def classify(parsed: DataFrame, compare: Sequence[str] = DETAIL_COLUMNS) -> DataFrame:
+    """Add to each row the ``outcome`` of its key, the key's values as ``merged_<column>``, and ``is_first`` of its key.
+
+    The rows are shuffled once, into buckets of their month, and can be written by month from there. Those of a hot key
+    are dealt to all buckets; they get their verdict from an aggregate, which has at most one row per full bucket.
     """
-    parsed = checkpoint(parsed)
-    keyed = parsed.where("has_key")
-    copies, singles = _shared_hashes(keyed).split(keyed)
-    groups = checkpoint(key_groups(copies, compare=compare))
-    contradictory = Lookup(groups.where("NOT is_settled").select(*HASHED_KEY), HASHED_KEY).join(copies, "left_semi")
-    columns = (*SALE_COLUMNS, "key_hash")
-    settled = singles.select(*columns).union(groups.where("is_settled").select(*columns))
-    silver = settled.withColumn("has_contradiction", F.lit(False)).union(contradictory.select(*columns, F.lit(True)))
-    return Resolution(to_stored_types(silver), parsed, groups)
+    dated = with_calendar(parsed, "period_key")
+    buckets, hot_hashes = _plan_buckets(dated)
+    is_hot = F.col("key_hash").isin(hot_hashes)
+    own_hash = F.when(is_hot | ~F.col("has_key"), F.xxhash64(*parsed.columns))
+    rows = dated.withColumn("share", F.coalesce(own_hash, "key_hash")).withColumn("bucket", F.pmod("share", buckets))
+
+    def verdict(over: str = "") -> dict[str, str]:
+        merged = {f"merged_{name}": f"max({name}){over}" for name in _MERGED_COLUMNS}
+        return {"outcome": _outcome(compare, over), **merged}
+
+    of_key = f""" OVER (PARTITION BY period_key, bucket, share, {", ".join(BUSINESS_KEY)} ORDER BY has_key
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND"""
+    classified = rows.repartition("period_key", "bucket").selectExpr(
+        "*",
+        *(f"{sql} AS {name}" for name, sql in verdict(f"{of_key} UNBOUNDED FOLLOWING)").items()),
+        f"row_number(){of_key} CURRENT ROW) = 1 AS is_first",
+    )
+    if not hot_hashes:
+        return classified
+    whole_key = F.struct(*(F.expr(sql).alias(name) for name, sql in verdict().items()), F.min("share").alias("share"))
+    verdicts = checkpoint(rows.where(is_hot).groupBy(*HASHED_KEY).agg(whole_key.alias("hot")))
+    hot = F.col("hot")
+    overruled = {name: F.when(hot.isNull(), F.col(name)).otherwise(hot[name]) for name in verdict()}
+    overruled["is_first"] = F.expr("is_first AND share = nvl(hot.share, share)")
+    return classified.join(F.broadcast(verdicts), list(HASHED_KEY), "left").withColumns(overruled).drop("hot")
+
+
+def silver_rows(classified: DataFrame) -> DataFrame:
+    """Of the rows of ``classify``, all those of contradictory keys and a merged one for each other complete key."""
+    values = (
+        name if name in BUSINESS_KEY else f"if(has_contradiction, {name}, merged_{name}) AS {name}"
+        for name in SALE_COLUMNS
+    )
+    kept = (
+        classified.selectExpr("*", "outcome = 'contradictory' AS has_contradiction")
+        .where("has_contradiction OR is_first AND outcome != 'incomplete'")
+        .selectExpr(*values, "has_contradiction", "key_hash", "period_key")
+    )
+    return to_stored_types(kept)
 
 
 def duplicate_groups(parsed: DataFrame) -> DataFrame:
@@ -127,9 +156,33 @@ def _shared_hashes(keyed: DataFrame) -> Lookup:
     return Lookup(keyed.groupBy("key_hash").count().where("count > 1").select("key_hash"), ["key_hash"])
 
 
-def _conflict(name: str) -> str:
-    return f"min({name}) IS DISTINCT FROM max({name})"
+def _plan_buckets(dated: DataFrame) -> tuple[Column, list[int]]:
+    """The number of buckets of each row's month, and the hashes of the hot keys. The sample shapes only the plan."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_BUCKET / ROWS_PER_BUCKET)
+    load = F.count("*") / (fraction * ROWS_PER_BUCKET)
+    keys = dated.sample(fraction, seed=0).groupBy(F.zeroifnull("period_key").alias("month"), "key_hash")
+    hot = F.collect_list(F.when(F.col("load") >= 1, F.col("key_hash")))
+    months = keys.agg(load.alias("load")).groupBy("month").agg(F.sum("load").alias("load"), hot.alias("hot")).collect()
+    counts = [{"month": row.month, "buckets": math.ceil(row.load)} for row in months]
+    by_month = F.map_from_entries(literal(counts, "array<struct<month int, buckets int>>"))
+    buckets = F.coalesce(by_month[F.zeroifnull("period_key")], F.lit(1))
+    return buckets, [key_hash for row in months for key_hash in row.hot]
+
+
+def _outcome(compare: Sequence[str], over: str = "") -> str:
+    """The outcome of a key as an aggregate, or as a window function with the clause ``over``."""
+    has_gaps = " OR ".join(f"count({name}){over} NOT IN (0, count(*){over})" for name in compare)
+    return f"""
+        CASE WHEN NOT min(has_key){over} THEN 'incomplete'
+             WHEN count(*){over} = 1 THEN 'single'
+             WHEN {_any_conflict(compare, over)} THEN 'contradictory'
+             WHEN {has_gaps} THEN 'consolidated'
+             ELSE 'exact' END"""
+
+
+def _conflict(name: str, over: str = "") -> str:
+    return f"min({name}){over} IS DISTINCT FROM max({name}){over}"
 
 
-def _any_conflict(names: Sequence[str]) -> str:
-    return f"({' OR '.join(map(_conflict, names))})"
+def _any_conflict(names: Sequence[str], over: str = "") -> str:
+    return f"({' OR '.join(_conflict(name, over) for name in names)})"

@@ -63,8 +63,7 @@ def silver_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the Silver rows of the raw sales, and how many of them Gold excludes and keeps."""
-    report = silver_report(spark, data_dir)
-    return report.selectExpr("silver_rows", "contradictory_rows AS excluded_rows", "gold_rows AS kept_rows")
+    return accounting.gold_report(duplicates.resolve(parse(_bronze(spark, data_dir))))
 
 
 def branch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

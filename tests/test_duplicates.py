@@ -7,9 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from salesmill.operators.accounting import resolution_report, silver_report
+from salesmill.operators.accounting import silver_report, with_report
 from salesmill.operators.changes import gold_changes
-from salesmill.operators.duplicates import contradiction_details, duplicate_groups, resolve
+from salesmill.operators.duplicates import classify, contradiction_details, duplicate_groups, resolve
 from salesmill.operators.parsing import clean, parse
 from salesmill.operators.quality import null_key_rows
 from salesmill.queries.layers_sql import SILVER_OF_RAW_SALES
@@ -41,7 +41,7 @@ def bronze(spark):
 def test_agreeing_rows_merge_and_contradicting_rows_all_stay(bronze, hashes_collide):
     parsed = parse(bronze).withColumn("key_hash", F.lit(1)) if hashes_collide else parse(bronze)
     assert_same_rows(
-        resolve(parsed).silver.select("product_code", "customer_name", "has_contradiction"),
+        resolve(parsed).select("product_code", "customer_name", "has_contradiction"),
         [
             *((case, "ANA", False) for case in ("single", "respelled", "gaps", "signed zero")),
             *((case, "ANA", False) for case in ("zeros", "fractions") * 2),
@@ -63,7 +63,9 @@ def test_repeated_keys_are_classified(bronze):
 def test_both_reports_account_for_every_row(bronze):
     expected = [(21, 20, 1, 150.0, 25.0, 3, 3, 1, 1, 5, 14, 9)]
     assert_same_rows(silver_report(parse(bronze)), expected)
-    assert_same_rows(resolution_report(resolve(parse(bronze))), expected)
+    classified, report = with_report(classify(parse(bronze)))
+    classified.collect()
+    assert_same_rows([report.get.values()], expected)
 
 
 def test_report_of_no_rows_is_one_row_of_zeros(spark):
@@ -72,20 +74,39 @@ def test_report_of_no_rows_is_one_row_of_zeros(spark):
 
 def test_margins_are_merged_not_computed_again(spark):
     halves = samples.raw(spark, {"sale_amount": None}, {"cost_amount": None})
-    merged = resolve(parse(halves)).silver.select("sale_amount", "cost_amount", "sale_margin", "unit_margin")
+    merged = resolve(parse(halves)).select("sale_amount", "cost_amount", "sale_margin", "unit_margin")
     assert merged.collect() == [(1200, 900, None, 150)]
 
 
 def test_load_time_counts_only_when_asked_for(spark):
     copies = parse(samples.raw(spark, {}, {"loaded_at": "2024-04-01 00:00:00"}))
-    assert resolve(copies).silver.select("has_contradiction").collect() == [(False,)]
+    assert resolve(copies).select("has_contradiction").collect() == [(False,)]
     strict = resolve(copies, compare=(*DETAIL_COLUMNS, "loaded_at"))
-    assert strict.silver.select("has_contradiction").collect() == [(True,), (True,)]
+    assert strict.select("has_contradiction").collect() == [(True,), (True,)]
 
 
-def test_a_key_with_a_third_of_the_rows_resolves_the_same_in_any_order(spark, odd_dir, either_join):
+@pytest.mark.parametrize("rows_per_bucket", [20, 1_000_000])
+def test_a_key_with_a_third_of_the_rows_resolves_the_same_in_any_order(spark, odd_dir, monkeypatch, rows_per_bucket):
+    monkeypatch.setattr("salesmill.operators.duplicates.ROWS_PER_BUCKET", rows_per_bucket)
     shuffled = raw_sales(spark, odd_dir).repartition(7, "customer_name").sortWithinPartitions(F.desc("row_id"))
-    assert_matches_sql(resolve(parse(clean(shuffled))).silver.select(*SILVER_COLUMNS), SILVER_OF_RAW_SALES, odd_dir)
+    assert_matches_sql(resolve(parse(clean(shuffled))).select(*SILVER_COLUMNS), SILVER_OF_RAW_SALES, odd_dir)
+
+
+def test_hot_keys_are_dealt_to_many_buckets_and_still_judged_whole(spark, monkeypatch):
+    monkeypatch.setattr("salesmill.operators.duplicates.ROWS_PER_BUCKET", 20)
+    agreeing = [{"product_code": "agreeing", "customer_name": None}] * 59 + [{"product_code": "agreeing"}]
+    disputed = [{"product_code": "disputed"}] * 59 + [{"product_code": "disputed", "customer_name": "EVA"}]
+    parsed = parse(samples.raw(spark, *agreeing, *disputed, *({"quantity": str(n)} for n in range(60))))
+    assert classify(parsed).groupBy("bucket").count().agg(F.max("count")).first()[0] < 40
+    assert_same_rows(
+        resolve(parsed).groupBy("product_code", "customer_name", "has_contradiction").count(),
+        [
+            ("agreeing", "ANA", False, 1),
+            ("disputed", "ANA", True, 59),
+            ("disputed", "EVA", True, 1),
+            ("P1", "ANA", False, 60),
+        ],
+    )
 
 
 def test_details_compare_money_as_numbers_and_show_the_first_spelling(spark):

@@ -6,6 +6,8 @@ import re
 
 import pytest
 
+from salesmill.operators.duplicates import resolve
+from salesmill.operators.parsing import clean, parse
 from salesmill.queries import cleaning, layers, summaries
 from salesmill.sources import inputs
 
@@ -48,6 +50,20 @@ def test_keys_are_combined_before_the_shuffle_and_parsing_is_not_copied_into_a_f
     assert not re.search("Filter .*RLIKE", plan)
 
 
+def test_silver_takes_one_scan_one_shuffle_and_no_checkpoint_also_without_broadcasts(plan_of, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(lambda spark, folder: resolve(parse(clean(inputs.raw_sales(spark, folder)))))
+    assert plan.count("FileScan") == plan.count("Exchange") == plan.count("Sort [") == 1
+    assert not re.search("Join|ExistingRDD", plan)
+
+
+def test_building_a_plan_changes_no_setting(spark, plan_of, set_conf):
+    set_conf("spark.sql.codegen.hugeMethodLimit", 65535)
+    before = spark.conf.getAll
+    plan_of(layers.raw_to_monthly_sales)
+    assert spark.conf.getAll == before
+
+
 def test_a_summary_reads_only_its_columns(plan_of):
     plan = plan_of(summaries.sales_by_weekday)
     assert re.search(r"FileScan parquet \[sale_date#\d+,sale_amount#\d+,cost_amount#\d+\]", plan)
