@@ -1,7 +1,7 @@
 """From CSV records to Bronze rows: check each file's header, and find the business columns by name.
 
-The input has one row per record: ``file_name``, ``record_no`` (0 for the header) and ``csv_text``.
-Every field is read as text, so ``007`` stays ``007``.
+The input has one row per record: ``file_name``, ``record_no`` (0 for the header) and ``csv_text``. It may have a
+``fault`` that the reader found. Every field is read as text, so ``007`` stays ``007``.
 """
 
 from __future__ import annotations
@@ -40,10 +40,12 @@ class CheckedFiles:
         )
         reason = (
             F.when(~F.coalesce("accepted", F.lit(False)), "bad_header")
+            .when(F.col("fault").isNotNull(), F.col("fault"))
             .when(F.size("fields") > F.col("header_fields"), "too_many_fields")
             .alias("reason")
         )
-        data = records.where(_IS_DATA).select("file_name", "record_no", "csv_text")
+        fault = "fault" if "fault" in records.columns else "string(NULL) AS fault"
+        data = records.where(_IS_DATA).selectExpr("file_name", "record_no", "csv_text", fault)
         with_layouts = self._layouts.join(data, "left", reused=True)
         self._records = with_layouts.withColumn("fields", split_record(F.col("csv_text"))).select("*", reason)
 
@@ -58,16 +60,11 @@ class CheckedFiles:
         return clean(loadable.selectExpr("file_name", "record_no AS row_id", *cells).withColumns(_unquoted()))
 
     def rejected_records(self) -> DataFrame:
-        """The records of files with a bad header, and those with more fields than their header, unchanged."""
+        """The records of files with a bad header, and those with a fault or with too many fields, unchanged."""
         rejected = where_parsed(self._records, F.col("reason").isNotNull())
         return rejected.select("file_name", "record_no", "reason", "csv_text")
 
 
-def _spellings(header: str) -> list[str]:
-    """A name with a space may also be written with an underscore and no accent."""
-    return [header, header.replace(" ", "_").replace("í", "i")]
-
-
 def _with_layout(headers: DataFrame) -> DataFrame:
     for step in _layout_steps():
         headers = headers.withColumns(step)
@@ -79,7 +76,7 @@ def _layout_steps() -> tuple[dict[str, Column], ...]:
     """From a header's ``csv_text`` to the 1-based ``positions`` of the business columns, and the verdict."""
     text = F.regexp_replace("csv_text", f"^{_BYTE_ORDER_MARK}", "")
     names = F.when(text != "", F.transform(split_record(text), unquote)).otherwise(literal([], "array<string>"))
-    required = literal([_spellings(field.header) for field in FIELDS], "array<array<string>>")
+    required = literal([[field.header, field.plain_header] for field in FIELDS], "array<array<string>>")
 
     def first_match(spellings: Column) -> Column:
         return F.array_position(F.transform("names", lambda name: F.array_contains(spellings, name)), True).cast("int")

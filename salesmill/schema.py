@@ -14,6 +14,11 @@ class Field(NamedTuple):
     stored_type: str
     text_width: int
 
+    @property
+    def plain_header(self) -> str:
+        """The header with an underscore for its space and without its accent."""
+        return self.header.replace(" ", "_").replace("í", "i")
+
 
 # The columns of the sales extract, in the order of the extract.
 FIELDS = (

@@ -1,111 +1,97 @@
 """Reading delivered CSV files as numbered records, with many tasks per file.
 
-Quoted fields may hold line breaks, and Spark's CSV source then reads each file in a single task. Here the files are
-read as text, which splits into blocks. Each block works out where its records end for both possible beginnings,
-inside and outside a quoted field; one row per block then settles which beginning is the true one.
+Quoted fields may hold line breaks, and Spark's CSV source then reads each file in a single task. Here the files go
+through Spark's text source, which splits them into blocks. Nearly every line is a whole record and stays where it was
+read. The quotes show which few lines belong together, and only those are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from salesmill.operators.lookup import Lookup
-from salesmill.session import checkpoint
 
-# A block of this size in which no record ends lies behind a quote that was never closed.
-MAX_RECORD_BYTES = 2**21
+UNCLOSED_QUOTE = "unclosed_quote"
+MAX_FIELD_LINES = 10_000
 
 # A line up to its last closing quote: an odd run of quotes that does not stand at the start of a field.
 _THROUGH_LAST_CLOSING_QUOTE = r'(?s)^.*[^,"](?:"")*+"(?!")'
 
-_OUTSIDE, _INSIDE = 0, 1
-
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of the UTF-8 files at ``path``, each with its file and the offset of its block."""
+    """The lines of the UTF-8 files at ``path``, each with its file and the offset and length of its block."""
     return reader.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line"
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "_metadata.file_block_length AS block_length",
+        "value AS line",
     )
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files at ``path`` as rows of ``file_name``, ``record_no`` (0 for the header) and ``csv_text``."""
-    return to_records(read_lines(spark.read, path))
-
-
-def to_records(lines: DataFrame) -> DataFrame:
-    """Number the records of ``read_lines``' rows, which must still be in the order in which they were read."""
-    lines = checkpoint(_with_both_readings(lines))
-    numbered = (
-        Lookup(_block_beginnings(lines), ["block_id"])
-        .join(lines, "inner", reused=True)
-        .withColumn("reading", F.get("readings", "beginning"))
-        .withColumn("record_no", F.col("records_before") + F.col("reading.records_before"))
-    )
-    whole = numbered.where("reading.is_whole").select("file_name", "record_no", "line")
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
-    joined = numbered.where("NOT reading.is_whole").groupBy("file_name", "record_no").agg(F.array_join(in_order, "\n"))
-    return whole.union(joined).select("file_name", "record_no", F.regexp_replace("line", r"\r\z", "").alias("csv_text"))
+def read_records(spark: SparkSession, path: str, max_field_lines: int = MAX_FIELD_LINES) -> DataFrame:
+    """The CSV files at ``path`` as the records of ``to_records``."""
+    return to_records(read_lines(spark.read, path), max_field_lines)
 
 
-def _state_after(order: WindowSpec, beginning: int) -> Column:
-    """Whether a quoted field is open after each piece of text, given its ``closes`` and ``quotes``.
+def to_records(lines: DataFrame, max_field_lines: int = MAX_FIELD_LINES) -> DataFrame:
+    """Rows of ``file_name``, ``record_no``, ``csv_text`` and ``fault`` from the unshuffled rows of ``read_lines``.
 
-    A piece that ``closes`` a field forgets what came before. Each of its further ``quotes`` flips the state.
+    A record's number is that of its first line, so the header's is 0. A quote that is not closed within
+    ``max_field_lines`` lines or before the file ends gives its own line the fault ``UNCLOSED_QUOTE``, and the lines
+    after it are records again.
     """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quotes = F.sum("quotes").over(so_far)
-    forgotten = F.max(F.when(F.col("closes"), quotes - F.col("quotes"))).over(so_far)
-    return ((quotes - F.coalesce(forgotten, F.lit(-beginning))) % 2).cast("int")
-
-
-def _with_both_readings(lines: DataFrame) -> DataFrame:
-    """Add ``readings``: how the line stands in its block if that begins outside, and inside, a quoted field."""
-    line = F.col("line")
-    rest = F.when(line.contains('"'), F.regexp_replace(line, _THROUGH_LAST_CLOSING_QUOTE, "")).otherwise(line)
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_id")
-
-    def reading(beginning: int) -> Column:
-        after = F.col("states")[beginning]
-        return F.struct(
-            after.alias("state"),
-            F.count_if(after == _OUTSIDE).over(_before(in_block)).alias("records_before"),
-            ((F.lag(after, 1, beginning).over(in_block) == _OUTSIDE) & (after == _OUTSIDE)).alias("is_whole"),
-        )
-
-    return (
-        lines.withColumns({"line_id": F.monotonically_increasing_id(), "rest": rest})
-        .withColumns({"closes": F.col("rest") != line, "quotes": F.regexp_count("rest", F.lit('"'))})
-        .withColumn("states", F.array(_state_after(in_block, _OUTSIDE), _state_after(in_block, _INSIDE)))
-        .withColumn("readings", F.array(reading(_OUTSIDE), reading(_INSIDE)))
-        .withColumn("block_id", F.first("line_id").over(in_block))
-        .select("file_name", "block", "block_id", "line_id", "line", "readings")
+    numbered = _numbered(lines)
+    is_closed = F.expr(f"nvl(last_line - line_no < {max_field_lines}, false)")
+    members = _quoted_breaks(numbered).select(
+        "file_name",
+        F.col("line_no").alias("record_no"),
+        F.when(~is_closed, UNCLOSED_QUOTE).alias("fault"),
+        F.explode(F.sequence("line_no", F.when(is_closed, F.col("last_line")).otherwise(F.col("line_no")))),
     )
+    parts = Lookup(members.withColumnRenamed("col", "line_no"), ["file_name", "line_no"])
+    broken, whole = parts.split(numbered.drop("block"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    joined = parts.join(broken, "inner").groupBy("file_name", "record_no", "fault").agg(F.array_join(in_order, "\n"))
+    records = whole.selectExpr("file_name", "line_no AS record_no", "string(NULL) AS fault", "line").union(joined)
+    return records.select("file_name", "record_no", F.regexp_replace("line", r"\r\z", "").alias("csv_text"), "fault")
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Number each file's lines from the line counts of its blocks, which every later scan must cut in the same way."""
+    block = ["file_name", "block", "block_length"]
+    lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+    blocks = (
+        lines.groupBy(*block)
+        .agg(F.min("line_id").alias("first_id"), F.count("*").alias("size"))
+        .withColumn("end", F.sum("size").over(Window.partitionBy("file_name").orderBy("block")))
+    )
+    line_no = """CASE WHEN line_id - first_id BETWEEN 0 AND size - 1 THEN `end` - size + line_id - first_id
+                 ELSE raise_error(file_name || ' changed, or was cut anew: fix spark.sql.files.minPartitionNum') END"""
+    return Lookup(blocks, block).join(lines, "left").selectExpr("file_name", "block", f"{line_no} AS line_no", "line")
 
 
-def _block_beginnings(lines: DataFrame) -> DataFrame:
-    """Per block, its true ``beginning`` and the number of the file's records that end before it."""
-    states = [F.col("readings")[beginning]["state"] for beginning in (_OUTSIDE, _INSIDE)]
-    from_outside, from_inside = (F.max_by(state, "line_id") for state in states)
-    blocks = lines.groupBy("file_name", "block", "block_id").agg(
-        (from_outside == from_inside).alias("closes"),
-        from_outside.alias("quotes"),
-        F.array(*(F.count_if(state == _OUTSIDE) for state in states)).alias("record_ends"),
-        F.sum(F.octet_length("line") + 1).alias("bytes"),
-    )
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    records = F.get("record_ends", "beginning")
-    never_closed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_name"))
-    checked = F.when((records == 0) & (F.col("bytes") > MAX_RECORD_BYTES), never_closed).otherwise(records)
+def _quoted_breaks(numbered: DataFrame) -> DataFrame:
+    """Each line that leaves a quoted field open, with the ``last_line`` of its record if there is one.
+
+    A line that ``closes`` a field forgets what came before, and an odd number of further quotes ``flips`` between
+    inside and outside. So only flipping lines matter, and the first closing line after one or in a block.
+    """
+    rest = F.regexp_replace("line", _THROUGH_LAST_CLOSING_QUOTE, "")
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
+    in_file = Window.partitionBy("file_name").orderBy("line_no")
+    flips = F.sum("flips").over(in_file)
+    forgotten = F.zeroifnull(F.max(F.when(F.col("closes"), flips - F.col("flips"))).over(in_file))
     return (
-        blocks.withColumn("state", _state_after(in_file, _OUTSIDE))
-        .withColumn("beginning", F.lag("state", 1, _OUTSIDE).over(in_file))
-        .withColumn("records_before", F.coalesce(F.sum(checked).over(_before(in_file)), F.lit(0)))
-        .select("block_id", "beginning", "records_before")
+        numbered.where(F.col("line").contains('"'))
+        .withColumns({"closes": rest != F.col("line"), "flips": F.regexp_count(rest, F.lit('"')) % 2})
+        .where("closes OR flips = 1")
+        .withColumn("follows_flip", F.lag("flips", 1, 1).over(in_block))
+        .where("flips = 1 OR follows_flip = 1")
+        .withColumn("is_open", (flips - forgotten) % 2 == 1)
+        .withColumn("was_open", F.lag("is_open", 1, False).over(in_file))
+        .where("is_open != was_open")
+        .withColumn("last_line", F.lead("line_no").over(in_file))
+        .where("is_open")
     )
-
-
-def _before(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, -1)

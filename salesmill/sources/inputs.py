@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from salesmill.schema import CSV_RECORD_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA
 
@@ -32,7 +33,7 @@ def read_raw_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def read_record_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of CSV files with one row per record, spread for parsing."""
-    return spread(spark.read.schema(CSV_RECORD_SCHEMA).parquet(path), "file_name", "record_no")
+    return spread(spark.read.schema(CSV_RECORD_SCHEMA).parquet(path), "file_name")
 
 
 def read_typed_sales(spark: SparkSession, path: str) -> DataFrame:

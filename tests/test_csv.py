@@ -5,15 +5,16 @@ from __future__ import annotations
 import csv
 import io
 import random
-from itertools import groupby
+from collections.abc import Iterable
+from itertools import accumulate, groupby
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from salesmill.functions.csv_fields import split_record, unquote
 from salesmill.operators.csv_records import CheckedFiles, header_check
+from salesmill.plans import bronze
 from salesmill.queries.layers_sql import BRONZE_OF_FILES, CSV_REJECTED_RECORDS
 from salesmill.sources import csv_files
 from salesmill.sources.inputs import csv_records
@@ -25,10 +26,14 @@ HEADER = samples.csv_text(samples.HEADER)
 
 def read_texts(spark, path: Path) -> list[str]:
     rows = sorted(csv_files.read_records(spark, str(path)).select("record_no", "csv_text").collect())
-    assert [row.record_no for row in rows] == list(range(len(rows)))
+    assert [row.record_no for row in rows] == first_lines(row.csv_text for row in rows)
     return [row.csv_text for row in rows]
 
 
+def first_lines(texts: Iterable[str]) -> list[int]:
+    return [0, *accumulate(text.count("\n") + 1 for text in texts)][:-1]
+
+
 def test_fields_survive_a_round_trip_through_pythons_csv_writer(spark):
     dice = random.Random(1)
     rows = [["".join(dice.choices('a,"\n\\ é', k=dice.randrange(5))) for _ in range(4)] for _ in range(400)]
@@ -69,13 +74,15 @@ def test_odd_files_load_the_same_with_either_join(spark, odd_dir, either_join):
 
 
 def test_files_written_from_records_read_back_as_those_records(spark, data_dir, tmp_path, set_conf):
-    expected = sorted(csv_records(spark, data_dir).drop("received_at").collect())
-    for name, rows in groupby(expected, lambda row: row.file_name):
-        (tmp_path / name).write_bytes("".join(f"{row.csv_text}\n" for row in rows).encode())
+    expected = []
+    for name, rows in groupby(sorted(csv_records(spark, data_dir).collect()), lambda row: row.file_name):
+        texts = [row.csv_text for row in rows]
+        (tmp_path / name).write_bytes("".join(f"{text}\n" for text in texts).encode())
+        expected += [(name, line_no, text) for line_no, text in zip(first_lines(texts), texts)]
     set_conf("spark.sql.files.maxPartitionBytes", 30_000)
     read = csv_files.read_records(spark, str(tmp_path)).withColumn("file_name", F.substring_index("file_name", "/", -1))
     mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
-    assert_same_rows(read, [(name, n, text.removeprefix(mark) if n == 0 else text) for name, n, text in expected])
+    assert_same_rows(read, [(name, n, text if n else text.removeprefix(mark), None) for name, n, text in expected])
 
 
 @pytest.mark.parametrize("block_bytes", [61, 1_000_000])
@@ -94,9 +101,26 @@ def test_windows_line_ends_and_inch_marks(spark, tmp_path):
     assert read_texts(spark, tmp_path) == ["h", 'nail 5",2', '"two\r\nlines",3', "last"]
 
 
-def test_a_quote_that_is_never_closed_stops_the_load(spark, tmp_path, set_conf, monkeypatch):
-    (tmp_path / "open.csv").write_text('h\n"' + "a,b\n" * 1000)
-    set_conf("spark.sql.files.maxPartitionBytes", 1000)
-    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 500)
-    with pytest.raises(SparkRuntimeException, match="never closed in .*open.csv"):
-        read_texts(spark, tmp_path)
+@pytest.mark.parametrize("block_bytes", [2_000, 1_000_000])
+def test_a_quote_that_is_never_closed_costs_only_its_own_line(spark, lake, tmp_path, set_conf, block_bytes):
+    sales, broken = [samples.csv_sale(quantity=str(n), sale_amount="1200") for n in range(100)], '1/2/2024,"ANA'
+    for name, lines in {"good": sales, "broken": [*sales[:10], broken, *sales[10:]]}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join([HEADER, *lines]), encoding="utf-8")
+    set_conf("spark.sql.files.maxPartitionBytes", block_bytes)
+    assert bronze.build(lake, lambda: csv_files.read_records(spark, f"{tmp_path}/*.csv")).row_count == 200
+    rejected = bronze.rejected_records(lake).read().select("record_no", "reason", "csv_text")
+    assert rejected.collect() == [(11, "unclosed_quote", broken)]
+
+
+def test_a_quote_that_is_closed_too_late_counts_as_unclosed(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('h\n"a\nb\nc"\n"d\ne"')
+    records = csv_files.read_records(spark, str(tmp_path), max_field_lines=2).orderBy("record_no")
+    expected = [("h", None), ('"a', "unclosed_quote"), ("b", None), ('c"', None), ('"d\ne"', None)]
+    assert records.select("csv_text", "fault").collect() == expected
+
+
+def test_whole_records_are_not_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text('h\n"two\nlines"\none line')
+    csv_files.read_records(spark, str(tmp_path)).explain()
+    from_the_files, _, _ = capsys.readouterr().out.partition("FileScan text")
+    assert "Union" in from_the_files and "Exchange" not in from_the_files
