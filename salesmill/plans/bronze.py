@@ -1,7 +1,7 @@
-"""Bronze: every delivered row as cleaned text, kept by delivery.
+"""Bronze: every delivered row as cleaned text, kept by delivery and month of sale.
 
-Bronze is the history from which any key or month of Silver can be resolved again. Each delivery has a name and a
-folder of its own, so storing one again replaces it and never doubles it.
+Bronze is the history from which any key or month of Silver can be resolved again. A delivery is written to folders of
+its own, and counts only once its record exists. That is written last, and holds a fingerprint of what was delivered.
 """
 
 from __future__ import annotations
@@ -15,55 +15,80 @@ from salesmill.operators.csv_records import CheckedFiles
 from salesmill.operators.lookup import Lookup
 from salesmill.operators.parsing import clean, with_sale_month
 from salesmill.plans.stage import StageResult, build_once
-from salesmill.sources.lake import Lake, Table
+from salesmill.schema import BUSINESS_COLUMNS
+from salesmill.session import side_by_side
+from salesmill.sources.lake import DeliveredTable, Lake
 
 FIRST_DELIVERY = "initial"
 
+# The month of the rows whose date cannot be read.
+UNDATED = 0
+
 Source = Callable[[], DataFrame]
 
 
-def delivered_files(lake: Lake) -> Table:
+class DeliveryConflictError(ValueError):
+    """A delivery has the name of an earlier one, but other content."""
+
+
+def delivered_files(lake: Lake) -> DeliveredTable:
     """The verdict on the header of every CSV file received."""
     schema = "file_name string, header_fields int, missing_columns string, accepted boolean, delivery string"
-    return lake.table("delivered_files", schema, "delivery")
+    return lake.delivered_table("delivered_files", schema)
 
 
-def rejected_records(lake: Lake) -> Table:
+def rejected_records(lake: Lake) -> DeliveredTable:
     """The quarantine of CSV records that could not be loaded."""
     schema = "file_name string, record_no bigint, reason string, csv_text string, delivery string"
-    return lake.table("rejected_records", schema, "delivery")
+    return lake.delivered_table("rejected_records", schema)
 
 
 def build(lake: Lake, read_source: Source) -> StageResult:
     """Store the source as the first delivery. If Bronze has rows, the source is not even opened."""
-    was_killed = lake.bronze.partition(FIRST_DELIVERY).is_unfinished()
-    return build_once(lake.bronze, lambda: store_delivery(lake, read_source(), FIRST_DELIVERY), refresh=was_killed)
 
+    def write() -> None:
+        empty_ones = len(lake.deliveries())
+        store_delivery(lake, read_source(), f"{FIRST_DELIVERY}-{empty_ones}" if empty_ones else FIRST_DELIVERY)
+
+    return build_once(lake.bronze, write)
 
-def store_delivery(lake: Lake, source: DataFrame, delivery: str) -> None:
-    """Store CSV records, or raw rows with a ``row_id``, under the name ``delivery``."""
+
+def store_delivery(lake: Lake, source: DataFrame, delivery: str, *, cleaned: bool = False) -> bool:
+    """Store CSV records, or rows with a ``row_id``, under the name ``delivery``, and say whether they were new.
+
+    The same delivery is not stored twice, and another one under a known name raises ``DeliveryConflictError``.
+    Rows that were ``cleaned`` before are not cleaned again, which would turn the text ``NA`` into null.
+    """
+    record = lake.delivery(delivery)
+    if (known := record.read()) is not None:
+        if known["fingerprint"] != _fingerprint(source):
+            raise DeliveryConflictError(f"The delivery {delivery} is stored already, with other content.")
+        return False
+    writes = []
     if "csv_text" in source.columns:
-        _store_files(lake, CheckedFiles(source), delivery)
+        files = CheckedFiles(source)
+        rows = files.bronze_rows()
+        writes.append(lambda: rejected_records(lake).partition(delivery).replace(files.rejected_records()))
+        writes.append(lambda: delivered_files(lake).partition(delivery).replace(files.headers()))
     else:
-        _store_rows(lake, clean(source).withColumn("file_name", F.lit(None).cast("string")), delivery)
+        rows = (source if cleaned else clean(source)).withColumn("file_name", F.lit(None).cast("string"))
+    dated = with_sale_month(rows).fillna(UNDATED, "period_key").withColumn("loaded_at", F.current_timestamp())
+    writes.append(lambda: lake.bronze.partition(delivery).replace(dated, clustered=True))
+    *_, fingerprint = side_by_side(source.sparkSession, *writes, lambda: _fingerprint(source))
+    record.write({"fingerprint": fingerprint})
+    return True
 
 
 def without_loaded_files(lake: Lake, records: DataFrame, delivery: str) -> DataFrame:
     """The CSV records of the files that no other delivery has loaded. A rejected file may be sent again."""
-    files = delivered_files(lake)
-    if not files.exists():
+    if not lake.deliveries():
         return records
-    loaded = files.read().where(F.col("accepted") & (F.col("delivery") != delivery)).select("file_name").distinct()
-    return Lookup(loaded, ["file_name"]).join(records, "left_anti")
-
-
-def _store_files(lake: Lake, files: CheckedFiles, delivery: str) -> None:
-    """In this order, a delivery in Bronze always has its quarantine, and no file counts as loaded before it is."""
-    rejected_records(lake).partition(delivery).replace(files.rejected_records())
-    _store_rows(lake, files.bronze_rows(), delivery)
-    delivered_files(lake).partition(delivery).replace(files.headers())
+    loaded = delivered_files(lake).read().where(F.col("accepted") & (F.col("delivery") != delivery))
+    return Lookup(loaded.select("file_name").distinct(), ["file_name"]).join(records, "left_anti")
 
 
-def _store_rows(lake: Lake, cleaned: DataFrame, delivery: str) -> None:
-    by_month = with_sale_month(cleaned).sortWithinPartitions("period_key")
-    lake.bronze.partition(delivery).replace(by_month.withColumn("loaded_at", F.current_timestamp()))
+def _fingerprint(source: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, which neither their order nor their load time changes."""
+    content = ("record_no", "csv_text") if "csv_text" in source.columns else ("row_id", *BUSINESS_COLUMNS)
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in content)
+    return source.selectExpr(f"concat_ws(':', count(*), sum(CAST(xxhash64({cells}) AS decimal(38))))").first()[0]

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.operators.accounting import gold_report
+from salesmill.operators.changes import gold_changes, touched_months
 from salesmill.operators.duplicates import settled_sales
-from salesmill.operators.parsing import as_gold, parse, to_stored_types, where_parsed, with_calendar, with_sale_month
+from salesmill.operators.parsing import as_gold, parse, to_stored_types, with_calendar
 from salesmill.plans.stage import StageResult, build_once
-from salesmill.schema import MARGIN_COLUMNS
-from salesmill.session import checkpoint
+from salesmill.schema import BUSINESS_COLUMNS, MARGIN_COLUMNS
 from salesmill.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -41,27 +41,17 @@ def build(lake: Lake, *, refresh: bool = False) -> StageResult:
 
 
 def refresh_months(lake: Lake, months: Collection[int]) -> None:
-    """Replace the given months of Gold from the stored Silver. A month that has lost all its sales is emptied."""
-    lake.gold.replace_partitions(_stamped(from_silver(lake.silver.read_months(months))), months, clustered=True)
+    """Replace the given months of Gold from Silver, or build an empty Gold. A month without sales is emptied."""
+    if not lake.gold.has_months():
+        build(lake)
+    elif months:
+        lake.gold.replace_partitions(_stamped(from_silver(lake.silver.read_months(months))), months, clustered=True)
 
 
-def replace_from_bronze(lake: Lake, bronze: DataFrame) -> None:
-    """Replace Gold straight from cleaned rows, for a lake that keeps no Silver."""
-    lake.gold.replace(_stamped(from_bronze(bronze)))
-
-
-def refresh_from_bronze(lake: Lake, bronze: DataFrame, months: Collection[int]) -> DataFrame:
-    """Replace the given months of Gold straight from all cleaned rows delivered so far.
-
-    Returns each stored month's rows and sales before and after, and whether it was ``touched``.
-    """
-    touched = F.col("period_key").isin(list(months))
-    before = checkpoint(_month_totals(lake, "before"))
-    lake.gold.replace_partitions(_stamped(from_bronze(where_parsed(with_sale_month(bronze), touched))), months)
-    compared = before.join(_month_totals(lake, "after"), "period_key", "full").fillna(0, ["rows_before", "rows_after"])
-    return compared.select(
-        "period_key", touched.alias("touched"), "rows_before", "rows_after", "sales_before", "sales_after"
-    )
+def pending_changes(lake: Lake, delivery: DataFrame) -> DataFrame:
+    """What the cleaned rows of a delivery that is not yet stored will change in Gold. Only their months are read."""
+    history = lake.bronze.read_months(touched_months(delivery))
+    return gold_changes(history.select(*BUSINESS_COLUMNS), delivery.select(*BUSINESS_COLUMNS))
 
 
 def backfill(lake: Lake, ledger: DataFrame) -> None:
@@ -69,10 +59,5 @@ def backfill(lake: Lake, ledger: DataFrame) -> None:
     lake.gold_history.replace(_stamped(to_stored_types(as_gold(ledger), MARGIN_COLUMNS)))
 
 
-def _month_totals(lake: Lake, when: str) -> DataFrame:
-    totals = F.count("*").alias(f"rows_{when}"), F.sum("sale_amount").alias(f"sales_{when}")
-    return lake.gold.read().groupBy("period_key").agg(*totals)
-
-
 def _stamped(gold: DataFrame) -> DataFrame:
     return gold.withColumn("processed_at", F.current_timestamp())

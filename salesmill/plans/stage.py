@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable
 from typing import Literal, NamedTuple
 
-from salesmill.sources.lake import Table
+from salesmill.sources.lake import DeliveredTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +19,7 @@ class StageResult(NamedTuple):
     row_count: int
 
 
-def build_once(table: Table, build: Callable[[], None], *, refresh: bool = False) -> StageResult:
+def build_once(table: Table | DeliveredTable, build: Callable[[], None], *, refresh: bool = False) -> StageResult:
     """Call ``build`` to write ``table`` if the table is missing, empty or unfinished, or if ``refresh`` is set."""
     reuse = not refresh and table.has_rows()
     if not reuse:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from salesmill.schema import BRONZE_SCHEMA, GOLD_HISTORY_SCHEMA, GOLD_SCHEMA, METRICS_SCHEMA, SILVER_SCHEMA
 from salesmill.session import new_folder
+from salesmill.sources.files import Record, first_match, matching
 
-_PLAIN_NAME = re.compile(r"[\w.-]+", re.ASCII)
+_PLAIN_NAME = re.compile(r"\w[\w.-]*", re.ASCII)
 
 # A partition's rows are dealt to this many writers. The rebalance merges small shares and splits large ones further.
 _WRITERS_PER_PARTITION = 4
@@ -21,12 +22,13 @@ _WRITERS_PER_PARTITION = 4
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder with a declared schema. Writes become visible when Spark commits their job."""
+    """A Parquet folder with a declared schema. It has no rows until its ``completion`` record has been written."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: tuple[str, ...] = ()
+    partition_by: tuple[str, ...]
+    completion: Record
 
     @property
     def name(self) -> str:
@@ -34,63 +36,64 @@ class Table:
         return self.path.rpartition("/")[2]
 
     def exists(self) -> bool:
-        """Whether a write to the table was ever begun."""
-        return self._matches(self.path)
-
-    def is_unfinished(self) -> bool:
-        """Whether a job was killed while it wrote the table, and so left its ``_temporary`` folder."""
-        return self._matches(f"{self.path}/_temporary")
+        """Whether a write to the table was finished."""
+        return self.completion.read() is not None and first_match(self.spark, self.path) is not None
 
     def has_rows(self) -> bool:
-        """Whether the table holds rows and was written whole."""
-        return self.exists() and not self.is_unfinished() and not self.read().isEmpty()
+        """Whether the table was written whole and holds rows."""
+        return self.exists() and not self.read().isEmpty()
+
+    def has_months(self) -> bool:
+        """Whether a month was ever stored in a table that is partitioned by month. No file is opened."""
+        return self.exists() and first_match(self.spark, f"{self.path}/period_key=[1-9]*") is not None
 
     def read(self) -> DataFrame:
         """The current rows; none if the table does not exist."""
-        if not self.exists():
-            return self._no_rows()
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return _read(self.spark, self.schema, self.path, [self.path] if self.exists() else [])
 
     def read_months(self, months: Collection[int]) -> DataFrame:
-        """The rows whose ``period_key`` is one of ``months``. Partitions of other months are not even listed."""
-        if self.partition_by != ("period_key",):
-            return self.read().where(F.col("period_key").isin(list(months)))
-        folders = [month.path for month in map(self.partition, months) if month.exists()]
-        if not folders:
-            return self._no_rows()
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        """The given partitions of a table that is partitioned by month. Those of other months are not even listed."""
+        folders = matching(self.spark, f"{self.path}/{_months_pattern(months)}") if self.exists() else []
+        return _read(self.spark, self.schema, self.path, folders)
 
     def partition(self, value: str | int) -> Table:
         """One value of the outermost partition column, as a table of its own."""
         column, *inner = self.partition_by
-        if not _PLAIN_NAME.fullmatch(str(value)):
-            raise ValueError(f"{column} may hold only letters, digits, '_', '.' and '-', not {value!r}")
         schema = StructType([field for field in self.schema if field.name != column])
-        return Table(self.spark, f"{self.path}/{column}={value}", schema, tuple(inner))
+        return Table(self.spark, f"{self.path}/{column}={_plain(column, value)}", schema, tuple(inner), self.completion)
 
     def replace(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Make ``rows`` the table's whole content.
+        """Make ``rows`` the table's whole content. If that fails, the table is left empty.
 
         ``clustered`` says that each task already holds few partitions, so that they need no shuffle.
         """
-        self._write(rows, "static", clustered)
+        try:
+            self._write(rows, "static", clustered)
+        except Exception:
+            self.clear()
+            raise
+        self._finish()
 
     def replace_partitions(self, rows: DataFrame, values: Collection[int] = (), *, clustered: bool = False) -> None:
         """Replace the partitions that occur in ``rows``, and empty those of ``values`` that do not.
 
         All other partitions keep their files. ``rows`` may be computed from this table.
         """
+        if not self.exists():
+            self.replace(rows, clustered=clustered)
+            return
         partitions = [self.partition(value) for value in values]
-        old_files = [partition._any_file() for partition in partitions]
+        old_files = [first_match(self.spark, f"{partition.path}/*.parquet") for partition in partitions]
         self._write(rows, "dynamic", clustered)
         # A partition that still has its old file got no new rows.
         for partition, old_file in zip(partitions, old_files):
-            if old_file and self._matches(old_file):
+            if old_file and first_match(self.spark, old_file):
                 partition.clear()
 
     def clear(self) -> None:
         """Leave the table existing, but without rows."""
-        self.replace(self._no_rows())
+        self._write(_no_rows(self.spark, self.schema), "static", clustered=True)
+        self._finish()
 
     def _write(self, rows: DataFrame, overwrite_mode: str, clustered: bool) -> None:
         rows = rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
@@ -100,33 +103,66 @@ class Table:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
-    def _no_rows(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
-        return self.spark.range(0).selectExpr(*nulls)
+    def _finish(self) -> None:
+        """Record completion. A table without partitions gets an empty one, from whose file SQL learns the columns."""
+        if self.partition_by and not first_match(self.spark, f"{self.path}/{self.partition_by[0]}=*"):
+            self.partition(0).clear()
+        if self.completion.read() is None:
+            self.completion.write({})
+
+
+@dataclass(frozen=True)
+class DeliveredTable:
+    """A table with a folder per delivery. A delivery's rows count once the lake has recorded the whole delivery."""
+
+    lake: Lake
+    name: str
+    schema: StructType
+    partition_by: tuple[str, ...] = ()
+
+    @property
+    def path(self) -> str:
+        """The folder above those of the deliveries."""
+        return self.lake.path(self.name)
+
+    def partition(self, delivery: str) -> Table:
+        """The folder of one delivery, recorded or not."""
+        schema = StructType([field for field in self.schema if field.name != "delivery"])
+        return self.lake.table(f"{self.name}/delivery={_plain('delivery', delivery)}", schema, *self.partition_by)
+
+    def has_rows(self) -> bool:
+        """Whether a recorded delivery holds rows."""
+        return bool(self.lake.deliveries()) and not self.read().isEmpty()
 
-    def _any_file(self) -> str | None:
-        files = self._glob(f"{self.path}/*.parquet")
-        return files[0].getPath().toString() if len(files) else None
+    def read(self) -> DataFrame:
+        """The rows of all recorded deliveries."""
+        return self._read_recorded("")
 
-    def _matches(self, pattern: str) -> bool:
-        return len(self._glob(pattern)) > 0
+    def read_months(self, months: Collection[int]) -> DataFrame:
+        """The given months of all recorded deliveries. The files of other months are not even listed."""
+        return self._read_recorded(f"/{_months_pattern(months)}")
 
-    def _glob(self, pattern: str) -> Sequence:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+    def _read_recorded(self, inner_pattern: str) -> DataFrame:
+        recorded = self.lake.deliveries()
+        folders = [
+            folder
+            for folder in matching(self.lake.spark, f"{self.path}/delivery=*{inner_pattern}")
+            if folder.rpartition("/delivery=")[2].partition("/")[0] in recorded
+        ]
+        return _read(self.lake.spark, self.schema, self.path, folders)
 
 
 class Lake:
     """The layers of one sales history, and the tables derived from them.
 
-    Silver and Gold are partitioned by month of sale, and Bronze's files are sorted by it. The date is part of the
-    business key, so all copies of a sale lie in one month, and a late delivery reads and rewrites only its months.
+    All layers are partitioned by month of sale. The date is part of the business key, so all copies of a sale lie in
+    one month, and a late delivery reads and rewrites only its months.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bronze = self.table("bronze", BRONZE_SCHEMA, "delivery")
+        self.bronze = self.delivered_table("bronze", BRONZE_SCHEMA, "period_key")
         self.silver = self.table("silver", SILVER_SCHEMA, "period_key")
         self.gold = self.table("gold", GOLD_SCHEMA, "period_key")
         self.gold_history = self.table("gold_history", GOLD_HISTORY_SCHEMA, "period_key")
@@ -141,10 +177,26 @@ class Lake:
         """Where the table, model or stream checkpoint ``name`` is kept."""
         return f"{self.root}/{name}"
 
+    def record(self, name: str) -> Record:
+        """The record ``name``, which need not exist yet."""
+        return Record(self.spark, self.path(name))
+
+    def delivery(self, name: str) -> Record:
+        """The record that is written when all tables of the delivery ``name`` have been."""
+        return self.record(f"deliveries/{_plain('delivery', name)}")
+
+    def deliveries(self) -> set[str]:
+        """The names of the recorded deliveries."""
+        return {path.rpartition("/")[2] for path in matching(self.spark, self.path("deliveries/*"))}
+
     def table(self, name: str, schema: StructType | str, *partition_by: str) -> Table:
         """The table ``name``, which need not exist yet."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return Table(self.spark, self.path(name), schema, partition_by)
+        return Table(self.spark, self.path(name), schema, partition_by, self.record(f"{name}/_COMPLETE"))
+
+    def delivered_table(self, name: str, schema: str, *partition_by: str) -> DeliveredTable:
+        """The table ``name`` whose rows belong to deliveries, partitioned within each by ``partition_by``."""
+        return DeliveredTable(self, name, StructType.fromDDL(schema), partition_by)
 
     def read(self, name: str) -> DataFrame:
         """The rows of the existing table ``name``, with the schema that its files have."""
@@ -155,3 +207,24 @@ class Lake:
         table = self.table(name, rows.schema)
         table.replace(rows)
         return table.read()
+
+
+def _read(spark: SparkSession, schema: StructType, table_path: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return _no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", table_path).parquet(*folders)
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(0).selectExpr(*nulls)
+
+
+def _months_pattern(months: Collection[int]) -> str:
+    return "period_key={" + ",".join(map(str, months)) + "}"
+
+
+def _plain(what: str, value: str | int) -> str:
+    if not _PLAIN_NAME.fullmatch(str(value)):
+        raise ValueError(f"{what} may hold only letters, digits, '_', '.' and '-', not {value!r}")
+    return str(value)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from salesmill import cli
-from salesmill.plans import bronze, gold, medallion, models, views
+from salesmill.plans import bronze, exchange, gold, medallion, models, views, withdrawal
 from salesmill.queries.layers_sql import SILVER_OF_BOTH_DELIVERIES
 from salesmill.schema import GOLD_COLUMNS, SILVER_COLUMNS
 from salesmill.sources.database import SETTINGS_PREFIX, Database
 from salesmill.sources.inputs import late_sales, raw_sales
-from salesmill.sources.lake import Lake
+from salesmill.sources.lake import Lake, Table
 from tests import samples
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -35,6 +36,27 @@ def rows_per_month(spark, view: str = "sales_by_month") -> dict[int, int]:
     return dict(spark.sql(f"SELECT month, transactions FROM {view}").collect())
 
 
+def csv_delivery(spark, files: dict[str, list[dict]]):
+    header = samples.csv_text(samples.HEADER)
+    texts = {name: [header, *(samples.csv_sale(**sale) for sale in sales)] for name, sales in files.items()}
+    return samples.records(spark, texts)
+
+
+@contextmanager
+def killed_after_writing(monkeypatch, folder: str):
+    """Expects the block to be interrupted once a table under ``folder`` has its files, with no chance to tidy up."""
+    write = Table._write
+
+    def write_and_die(table: Table, *arguments, **options) -> None:
+        write(table, *arguments, **options)
+        if table.path.startswith(folder):
+            raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Table, "_write", write_and_die)
+        yield
+
+
 @pytest.fixture
 def three_months(spark, lake) -> Lake:
     first = samples.raw(spark, JANUARY, FEBRUARY, FEBRUARY | {"line_name": None}, MARCH, MARCH | {"branch": "SOUTH"})
@@ -73,7 +95,9 @@ def test_the_command_line_runs_resumes_ingests_queries_and_exports(spark, lake,
     database = Database.embedded(spark)
     set_conf(SETTINGS_PREFIX + "url", database.options["url"])
     command("export")
-    assert_same_rows(database.read("gold").select(*GOLD_COLUMNS), lake.gold.read().select(*GOLD_COLUMNS))
+    assert_same_rows(exchange.GOLD.read(database).select(*GOLD_COLUMNS), spark.table(views.SALES_VIEW))
+    command("withdraw", lake.bronze.read().where("delivery = 'late'").first().file_name)
+    assert lake.gold.read().count() == 21
 
 
 def test_a_failed_stage_raises_and_the_next_run_builds_only_what_is_missing(spark, lake, monkeypatch):
@@ -87,12 +111,75 @@ def test_a_failed_stage_raises_and_the_next_run_builds_only_what_is_missing(spar
     assert results == [("bronze", "reused", 1), ("silver", "reused", 1), ("gold", "built", 1)]
 
 
-def test_bronze_is_loaded_again_only_if_its_first_delivery_was_killed(spark, lake):
-    source = samples.raw(spark, JANUARY)
-    bronze.build(lake, lambda: source)
-    for delivery, action in (("late", "reused"), (bronze.FIRST_DELIVERY, "built")):
-        Path(lake.bronze.partition(delivery).path, "_temporary").mkdir(parents=True)
-        assert bronze.build(lake, lambda: source) == ("bronze", action, 1)
+@pytest.mark.parametrize("failing", ["bronze", "rejected_records", "delivered_files"])
+def test_a_delivery_counts_only_when_all_its_tables_are_written(spark, lake, monkeypatch, failing):
+    source = csv_delivery(spark, {"good": [JANUARY]}).union(samples.records(spark, {"bad": ["x", "y"]}))
+    tables = (lake.bronze, bronze.rejected_records(lake), bronze.delivered_files(lake))
+    with killed_after_writing(monkeypatch, lake.path(failing)):
+        bronze.build(lake, lambda: source)
+    assert [table.read().count() for table in tables] == [0, 0, 0]
+    assert bronze.build(lake, lambda: source) == ("bronze", "built", 1)
+
+    with killed_after_writing(monkeypatch, lake.path(failing)):
+        bronze.store_delivery(lake, source, "late")
+    assert bronze.build(lake, lambda: source) == ("bronze", "reused", 1)
+    assert [table.read().count() for table in tables] == [1, 1, 2]
+
+
+@pytest.mark.parametrize("failing", ["ml_scores", "ml_metrics"])
+def test_an_interrupted_model_stage_shows_nothing_and_is_built_again(three_months, monkeypatch, failing):
+    with killed_after_writing(monkeypatch, three_months.path(failing)):
+        models.build(three_months)
+    assert three_months.ml_metrics.read().count() == 0
+    with pytest.raises(LookupError):
+        models.stored_scores(three_months)
+    assert models.build(three_months) == ("ml_metrics", "built", 8)
+    assert models.stored_scores(three_months).count() == 4
+
+
+def test_other_content_under_a_known_delivery_name_is_refused(spark, lake):
+    assert bronze.store_delivery(lake, samples.raw(spark, JANUARY, MARCH), "late")
+    assert not bronze.store_delivery(lake, samples.raw(spark, JANUARY, MARCH).repartition(2), "late")
+    with pytest.raises(bronze.DeliveryConflictError):
+        medallion.ingest(lake, samples.raw(spark, JANUARY, FEBRUARY), "late")
+
+
+def test_the_files_of_untouched_months_are_neither_read_nor_written(spark, three_months):
+    lake, late = three_months, samples.raw(spark, MARCH | {"branch": "EAST"})
+    january = [path for path in files_of(lake.root) if "period_key=202401" in path.parts]
+    for path in january:
+        # Deliberately corrupted for the test, so that any reading of them fails.
+        path.write_bytes(b"not Parquet")
+    assert [row.change_type for row in gold.pending_changes(lake, late).collect()] == ["insert"]
+    assert medallion.ingest(lake, late, "late") == [202403]
+    assert lake.gold.read_months([202403]).count() == 3
+    assert [path.read_bytes() for path in january] == [b"not Parquet"] * 3
+
+
+@pytest.mark.parametrize("failing", ["bronze", "silver"])
+def test_an_interrupted_withdrawal_is_finished_without_losing_other_files(spark, lake, monkeypatch, failing):
+    kept = [JANUARY | {"line_name": None}, FEBRUARY]
+    wrong = [JANUARY, FEBRUARY | {"cost_amount": "1"}, MARCH, {"sale_date": "soon"}]
+    medallion.run_stages(lake, lambda: csv_delivery(spark, {"kept": kept, "wrong": wrong}), last_stage="gold")
+    assert rows_per_month(spark) == {1: 1, 3: 1}
+    with killed_after_writing(monkeypatch, lake.path(failing)):
+        withdrawal.withdraw_file(lake, "wrong")
+    lake.bronze.partition(bronze.FIRST_DELIVERY).partition(202401).clear()
+    assert withdrawal.withdraw_file(lake, "wrong") == []
+    assert lake.bronze.read().count() == lake.silver.read().count() == 2
+    assert_same_rows(lake.gold.read().select("month", "line_name"), [(1, None), (2, "DRILLS")])
+
+
+@pytest.mark.parametrize("database", [None, "early"])
+def test_views_that_were_published_on_an_empty_lake_show_later_sales(spark, lake, database):
+    spark.sql("CREATE DATABASE IF NOT EXISTS early")
+    view = f"{database}.sales_by_month" if database else "sales_by_month"
+    views.publish(spark, views.gold_query(lake), database)
+    assert rows_per_month(spark, view) == {}
+    medallion.ingest(lake, samples.raw(spark, JANUARY), "first")
+    assert rows_per_month(spark, view) == {1: 1}
+    gold.backfill(lake, samples.ledger(spark, {}))
+    assert rows_per_month(spark, view) == {1: 1, 3: 1}
 
 
 def test_a_contradiction_brings_merged_rows_back_and_empties_its_month(spark, three_months):
@@ -140,7 +227,7 @@ def test_only_missing_views_are_published_and_they_can_be_permanent(spark, three
 
 
 def test_views_can_ignore_case(spark, lake):
-    gold.replace_from_bronze(lake, samples.raw(spark, *({"branch": name} for name in ("Ñu", "ñU", "NU"))))
+    medallion.ingest(lake, samples.raw(spark, *({"branch": name} for name in ("Ñu", "ñU", "NU"))), "first")
     views.publish(spark, views.gold_query(lake, ignore_case=True))
     assert_same_rows(spark.sql("SELECT branch, transactions FROM sales_by_branch"), [("ÑU", 2), ("NU", 1)])
 
