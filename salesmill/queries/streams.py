@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmill.ml.segments import STANDARD_CENTRES, fit_scaler
 from salesmill.operators.parsing import with_margins
 from salesmill.schema import BUSINESS_COLUMNS
-from salesmill.sources.inputs import ledger, raw_sales, stream_tables
+from salesmill.sources.inputs import ledger, stream_tables
 from salesmill.sources.lake import Lake
 from salesmill.streaming import layers, rows, totals
 from salesmill.streaming.runner import drain, state_on_disk
@@ -21,11 +21,10 @@ def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the monthly summary current while the raw sales and the later delivery arrive in separate batches."""
+    """Keep the monthly summary current while the raw sales and then the later delivery arrive in one stream."""
     lake = Lake.scratch(spark)
-    first_delivery = len(raw_sales(spark, data_dir).inputFiles())
-    arrivals = stream_tables(spark, data_dir, "raw_sales", "raw_sales_late", files_per_batch=first_delivery)
-    drain(layers.update_monthly_sales(arrivals, lake))
+    for arrived in (["raw_sales"], ["raw_sales", "raw_sales_late"]):
+        drain(layers.update_monthly_sales(stream_tables(spark, data_dir, *arrived), lake))
     return layers.monthly_sales(lake).read().drop("period_key")
 
 
@@ -34,7 +33,7 @@ def stream_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     with state_on_disk(spark):
         drain(rows.drop_duplicates(stream_tables(spark, data_dir, "raw_sales"), lake))
-    return rows.distinct_rows(lake).read().drop("batch")
+    return lake.read(rows.DISTINCT_ROWS)
 
 
 def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def stream_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     with state_on_disk(spark):
         drain(totals.upsert_customer_summary(stream_tables(spark, data_dir, "sales_ledger"), lake))
-    return totals.customer_summary(lake).read().drop("bucket")
+    return totals.customer_summary(lake).read()
 
 
 def stream_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streams into Bronze, Silver and the monthly summary.
 
-Each batch is a delivery named after its number, so a batch that is replayed is recognised. The history of a key lies
+Each batch is a delivery named after its stream and number, so a replayed one is recognised. The history of a key lies
 in Bronze, not in stream state: copies may arrive any time apart, and no watermark drops a row.
 """
 
@@ -15,7 +15,7 @@ from salesmill.plans import bronze, gold, medallion, silver
 from salesmill.sources.csv_files import to_records
 from salesmill.sources.inputs import spread
 from salesmill.sources.lake import Lake, Table
-from salesmill.streaming.runner import for_each_batch
+from salesmill.streaming.runner import batch_name, for_each_batch
 
 
 def load_bronze(arrivals: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -25,7 +25,7 @@ def load_bronze(arrivals: DataFrame, lake: Lake) -> DataStreamWriter:
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        bronze.store_delivery(lake, *_delivery(lake, batch, f"bronze-{number}"))
+        bronze.store_delivery(lake, *_delivery(lake, batch, "bronze", number))
 
     return for_each_batch(arrivals, lake, "bronze", apply)
 
@@ -34,7 +34,7 @@ def upsert_silver(arrivals: DataFrame, lake: Lake) -> DataStreamWriter:
     """Append arrivals to Bronze and resolve the keys of Silver that they touch again."""
 
     def apply(batch: DataFrame, number: int) -> None:
-        silver.merge_delivery(lake, *_delivery(lake, batch, f"silver-{number}"))
+        silver.merge_delivery(lake, *_delivery(lake, batch, "silver", number))
 
     return for_each_batch(arrivals, lake, "silver", apply)
 
@@ -43,7 +43,7 @@ def refresh_gold(arrivals: DataFrame, lake: Lake) -> DataStreamWriter:
     """Take arrivals through Bronze, Silver and Gold, and so into the published views."""
 
     def apply(batch: DataFrame, number: int) -> None:
-        medallion.ingest(lake, *_delivery(lake, batch, f"gold-{number}"))
+        medallion.ingest(lake, *_delivery(lake, batch, "gold", number))
 
     return for_each_batch(arrivals, lake, "gold", apply)
 
@@ -60,7 +60,7 @@ def update_monthly_sales(arrivals: DataFrame, lake: Lake) -> DataStreamWriter:
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        months = silver.merge_delivery(lake, *_delivery(lake, batch, f"monthly-{number}"))
+        months = silver.merge_delivery(lake, *_delivery(lake, batch, "monthly_sales", number))
         sales = lake.silver.read() if number == 0 else lake.silver.read_months(months)
         totals = BY_MONTH.of(gold.from_silver(sales)).withColumn("period_key", F.expr("year * 100 + month"))
         monthly_sales(lake).replace_partitions(totals, months, clustered=True)
@@ -68,8 +68,9 @@ def update_monthly_sales(arrivals: DataFrame, lake: Lake) -> DataStreamWriter:
     return for_each_batch(arrivals, lake, "monthly_sales", apply)
 
 
-def _delivery(lake: Lake, batch: DataFrame, name: str) -> tuple[DataFrame, str]:
+def _delivery(lake: Lake, batch: DataFrame, stream: str, number: int) -> tuple[DataFrame, str]:
+    name = batch_name(lake, stream, number)
     if "row_id" in batch.columns:
         return spread(batch, "row_id"), name
-    records = to_records(batch) if "line" in batch.columns else spread(batch, "file_name", "record_no")
+    records = to_records(batch) if "line" in batch.columns else spread(batch, "file_name")
     return bronze.without_loaded_files(lake, records, name), name

@@ -11,37 +11,25 @@ from salesmill.ml.kmeans import assign
 from salesmill.ml.scaling import Scaler
 from salesmill.operators.parsing import clean, parse
 from salesmill.schema import BUSINESS_COLUMNS
-from salesmill.sources.lake import Lake, Table
-from salesmill.streaming.runner import append_to_table, for_each_batch
+from salesmill.sources.lake import Lake
+from salesmill.streaming.runner import append_to_table
 
+DISTINCT_ROWS = "distinct_rows"
 SEGMENTED_SALES = "segmented_sales"
 
-
-def distinct_rows(lake: Lake) -> Table:
-    """The table that ``drop_duplicates`` appends to."""
-    cells = ", ".join(f"{name} string" for name in BUSINESS_COLUMNS)
-    return lake.table("distinct_rows", f"{cells}, batch bigint", "batch")
+_SALTS = 256
 
 
 def drop_duplicates(raw: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Append each distinct cleaned row once, however long after the first its copies come.
+    """Append each distinct cleaned row to the table ``DISTINCT_ROWS`` once, however long after it its copies come.
 
-    ``dropDuplicates`` on a stream would send all copies of a row to one task. An aggregation combines them before
-    the shuffle, and a row is new if the first batch that held it is also the latest. The state grows with the
-    distinct rows, so start the stream within ``state_on_disk``.
+    Copies are first dropped within salted shares, so that those of a frequent row do not all meet in one task. The
+    state holds a SHA-256 of each distinct row and grows with them, so start the stream within ``state_on_disk``.
     """
-    batch_time = F.col("batch_time")
-    seen = (
-        clean(raw)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*BUSINESS_COLUMNS)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
-    )
-
-    def apply(batch: DataFrame, number: int) -> None:
-        distinct_rows(lake).partition(number).replace(batch.where("is_new"))
-
-    return for_each_batch(seen, lake, "distinct_rows", apply, mode="update")
+    digest = F.unhex(F.sha2(F.to_json(F.array(*BUSINESS_COLUMNS)), 256))
+    marked = clean(raw).withColumns({"digest": digest, "salt": F.pmod(F.xxhash64("row_id"), F.lit(_SALTS))})
+    distinct = marked.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"])
+    return append_to_table(distinct.select(*BUSINESS_COLUMNS), lake, DISTINCT_ROWS)
 
 
 def score_segments(raw: DataFrame, lake: Lake, scaler: Scaler, centres: ArrayLike) -> DataStreamWriter:

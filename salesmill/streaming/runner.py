@@ -39,6 +39,11 @@ def for_each_batch(
     return _writer(rows, lake, name).outputMode(mode).foreachBatch(apply)
 
 
+def batch_name(lake: Lake, name: str, number: int) -> str:
+    """A name for a batch of the running stream ``name`` that a replay repeats, but no run with another checkpoint."""
+    return f"{name}-{lake.record(f'checkpoints/{name}/metadata').read()['id']}-{number}"
+
+
 def append_to_table(rows: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
     """Append to the table ``name`` through Spark's file sink, whose log makes each row count once."""
     return _writer(rows, lake, name).format("parquet").option("path", lake.path(name))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from salesmill.operators.parsing import with_margins
 from salesmill.operators.quality import load_quality
 from salesmill.operators.summaries import BY_CUSTOMER, measures
-from salesmill.session import checkpoint
-from salesmill.sources.lake import Lake, Table
-from salesmill.streaming.runner import for_each_batch, keep_whole_table
+from salesmill.sources.lake import Lake
+from salesmill.sources.upserts import UpsertTable
+from salesmill.streaming.runner import batch_name, for_each_batch, keep_whole_table
 
 LOAD_QUALITY = "load_quality"
 DAILY_BRANCH_SALES = "daily_branch_sales"
+CUSTOMER_SUMMARY = "customer_summary"
 
 
 def monitor_load_quality(raw: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -35,40 +34,18 @@ def update_daily_branch_sales(sales: DataFrame, lake: Lake) -> DataStreamWriter:
     return keep_whole_table(totals, lake, DAILY_BRANCH_SALES)
 
 
-def customer_summary(lake: Lake) -> Table:
+def customer_summary(lake: Lake) -> UpsertTable:
     """The table that ``upsert_customer_summary`` keeps."""
-    return lake.table("customer_summary", f"{BY_CUSTOMER.schema}, bucket int", "bucket")
+    return UpsertTable(lake, CUSTOMER_SUMMARY, BY_CUSTOMER.schema, BY_CUSTOMER.keys)
 
 
-def upsert_customer_summary(sales: DataFrame, lake: Lake, buckets: int = 16) -> DataStreamWriter:
-    """Keep the stored customer summary of typed sales current.
+def upsert_customer_summary(sales: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Keep the customer summary of typed sales current, writing only the customers that a batch changes.
 
-    The table is partitioned into ``buckets`` by customer, and a batch rewrites those in which a customer changed.
-    The number must stay the same for the life of the table. Start the stream within ``state_on_disk``.
+    Start the stream within ``state_on_disk``.
     """
-    bucket = F.pmod(F.xxhash64(*BY_CUSTOMER.keys), F.lit(buckets)).cast("int")
-    totals = BY_CUSTOMER.of(with_margins(sales)).withColumn("bucket", bucket)
-    table = customer_summary(lake)
 
     def apply(changed: DataFrame, number: int) -> None:
-        _upsert(lake, table, checkpoint(changed), BY_CUSTOMER.keys, number)
-
-    return for_each_batch(totals, lake, table.name, apply, mode="update")
-
+        customer_summary(lake).upsert(changed, batch_name(lake, CUSTOMER_SUMMARY, number))
 
-def _upsert(lake: Lake, table: Table, changed: DataFrame, key: Sequence[str], number: int) -> None:
-    """Put ``changed`` in place of the rows with the same ``key``, null being equal to null.
-
-    The new buckets are written aside first. If the job dies while they replace the old ones, the replayed batch
-    finds them there and does not depend on the half-replaced table.
-    """
-    if not table.exists():
-        table.replace(changed)
-        return
-    staged = lake.table(f"{table.name}_staged", f"{table.schema.toDDL()}, batch bigint", "batch", "bucket")
-    if not (staged.partition(number).exists() and staged.has_rows()):
-        buckets = [row.bucket for row in changed.select("bucket").distinct().collect()]
-        stored = table.read().where(F.col("bucket").isin(buckets))
-        unchanged = stored.join(changed, [stored[column].eqNullSafe(changed[column]) for column in key], "left_anti")
-        staged.replace(unchanged.unionByName(changed).withColumn("batch", F.lit(number)))
-    table.replace_partitions(staged.read(), clustered=True)
+    return for_each_batch(BY_CUSTOMER.of(with_margins(sales)), lake, CUSTOMER_SUMMARY, apply, mode="update")

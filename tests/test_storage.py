@@ -10,6 +10,8 @@ from pyspark.errors import PySparkException
 
 from salesmill.session import new_folder, shared_folder
 from salesmill.sources.database import SETTINGS_PREFIX, Database
+from salesmill.sources.files import Record
+from salesmill.sources.upserts import UpsertTable
 from tests import samples
 from tests.comparison import assert_same_rows
 
@@ -32,8 +34,16 @@ def test_missing_empty_and_unfinished_tables_have_no_rows(spark, table):
     assert table.exists() and not table.has_rows()
     table.replace(numbers(spark, 0, 3))
     assert table.has_rows()
-    Path(table.path, "_temporary").mkdir()
-    assert not table.has_rows()
+    Path(table.completion.path).unlink()
+    assert not table.has_rows() and table.read().count() == 0
+
+
+def test_a_record_that_was_not_written_to_its_end_is_read_from_its_copy(lake):
+    record = lake.record("state")
+    assert record.read() is None
+    record.write({"step": 1})
+    Path(record.path).write_text("")
+    assert record.read() == {"step": 1}
 
 
 def test_a_failed_write_leaves_no_rows(spark, table):
@@ -51,6 +61,19 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, table):
     assert table.partition(0).read().inputFiles() == untouched
 
 
+def test_an_upsert_that_dies_before_its_record_changes_nothing_and_many_changes_are_folded(spark, lake, monkeypatch):
+    table = UpsertTable(lake, "latest", "id bigint, part int", ["part"])
+    table.upsert(numbers(spark, 0, 3), "first")
+    table.upsert(numbers(spark, 3, 5), "second")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Record, "write", lambda *_: 1 / 0)
+        table.upsert(numbers(spark, 7, 9), "third")
+    assert_same_rows(table.read().select("id"), [(3,), (4,), (2,)])
+    table.upsert(numbers(spark, 7, 9), "third")
+    assert_same_rows(table.read().select("id"), [(3,), (7,), (8,)])
+    assert table.versions.read().count() == 3
+
+
 def test_a_partition_name_cannot_leave_its_table(lake):
     with pytest.raises(ValueError, match="delivery"):
         lake.bronze.partition("x/../../gold")

@@ -32,7 +32,7 @@ def halves(table: DataFrame, column: str) -> list[DataFrame]:
     return [table.where(F.pmod(F.xxhash64(column), F.lit(2)) == half) for half in range(2)]
 
 
-def feed(job: Job, lake: Lake, batches: list[DataFrame], before_replay: Callable[[], None] = lambda: None) -> None:
+def feed(job: Job, lake: Lake, batches: list[DataFrame]) -> None:
     """Start the job anew for each batch, and then once more as if it had died just before its last commit."""
     inbox = lake.path("inbox")
 
@@ -46,7 +46,6 @@ def feed(job: Job, lake: Lake, batches: list[DataFrame], before_replay: Callable
     [commits] = Path(lake.path("checkpoints")).glob("*/commits")
     for last_commit in commits.glob(f"*{len(batches) - 1}*"):
         last_commit.unlink()
-    before_replay()
     run()
 
 
@@ -92,7 +91,7 @@ def test_monthly_sales_fill_gaps_and_lose_a_contradicted_month(spark, lake):
 def test_each_distinct_row_passes_once(spark, lake, odd_dir):
     raw = inputs.raw_sales(spark, odd_dir)
     feed(rows.drop_duplicates, lake, [raw.where("row_id < 50"), *halves(raw, "row_id")])
-    assert_matches_sql(rows.distinct_rows(lake).read().drop("batch"), streams_sql.DISTINCT_ROWS, odd_dir)
+    assert_matches_sql(lake.read(rows.DISTINCT_ROWS), streams_sql.DISTINCT_ROWS, odd_dir)
     assert "RocksDB" in Path(lake.path("checkpoints/distinct_rows/offsets/0")).read_text()
 
 
@@ -107,12 +106,28 @@ def test_daily_sales_count_however_late_they_are_posted(spark, lake, odd_dir):
     assert_matches_sql(lake.read(totals.DAILY_BRANCH_SALES), streams_sql.DAILY_BRANCH_SALES, odd_dir)
 
 
-@pytest.mark.parametrize("bucket_is_lost", [False, True])
-def test_customer_totals_are_upserted(spark, lake, odd_dir, bucket_is_lost):
+def test_customer_totals_are_upserted(spark, lake, odd_dir):
+    feed(totals.upsert_customer_summary, lake, halves(inputs.ledger(spark, odd_dir), "sale_id"))
+    assert_matches_sql(totals.customer_summary(lake).read(), summaries_sql.SALES_BY_CUSTOMER, odd_dir)
+
+
+def test_a_batch_writes_only_its_customers_and_a_replay_writes_nothing(spark, lake):
+    batches = [samples.ledger(spark, *({"customer_id": n} for n in ids)) for ids in (range(20), [3, 4], [4, 4, None])]
+    feed(totals.upsert_customer_summary, lake, batches)
     table = totals.customer_summary(lake)
-    arrivals = halves(inputs.ledger(spark, odd_dir), "sale_id")
-    feed(totals.upsert_customer_summary, lake, arrivals, table.partition(3).clear if bucket_is_lost else lambda: None)
-    assert_matches_sql(table.read().drop("bucket"), summaries_sql.SALES_BY_CUSTOMER, odd_dir)
+    assert_same_rows(table.versions.read().groupBy("version").count(), [(1, 20), (2, 2), (3, 2)])
+    expected = dict.fromkeys([*range(20), None], 1) | {3: 2, 4: 4}
+    assert_same_rows(table.read().select("customer_id", "transactions"), expected.items())
+
+
+def test_a_stream_with_a_fresh_checkpoint_loses_no_delivery(spark, lake, tmp_path):
+    for branch in ("first", "second"):
+        arrived = samples.raw(spark, {"branch": branch})
+        arrived.write.parquet(str(tmp_path / branch))
+        drain(layers.upsert_silver(spark.readStream.schema(arrived.schema).parquet(str(tmp_path / branch)), lake))
+        Path(lake.path("checkpoints")).rename(tmp_path / f"checkpoints of the {branch} run")
+    for table in (lake.bronze, lake.silver):
+        assert_same_rows(table.read().select("branch"), [("first",), ("second",)])
 
 
 def test_arriving_rows_are_scored_once_with_the_scaling_of_past_sales(spark, lake, odd_dir):
