@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from salesmill.operators.quality import null_key_rows
-from salesmill.plans import gold, medallion, models, views
+from salesmill.plans import exchange, gold, medallion, models, views, withdrawal
 from salesmill.session import build_session
 from salesmill.sources.csv_files import read_lines
 from salesmill.sources.database import SETTINGS_PREFIX, Database
@@ -67,12 +67,20 @@ def sql(lake: Lake, args: argparse.Namespace) -> None:
     lake.spark.sql(args.statement).show(args.rows, truncate=False)
 
 
+def withdraw(lake: Lake, args: argparse.Namespace) -> None:
+    """Take a wrongly delivered file back out of Bronze, Silver and Gold."""
+    withdrawal.withdraw_file(lake, args.file_name)
+
+
 def export(lake: Lake, args: argparse.Namespace) -> None:
     """Copy the layers into the database that the session's settings name."""
-    database = Database.from_settings(lake.spark)
-    if database is None:
-        raise SystemExit(f"Set {SETTINGS_PREFIX}url to the database to export to.")
-    medallion.export(lake, database)
+    exchange.export(lake, _database(lake.spark)).drop("column_names").show()
+
+
+def takeover(lake: Lake, args: argparse.Namespace) -> None:
+    """Build the layers from the Bronze table of that database, and show by month where its Gold differs."""
+    months = exchange.take_over(lake, _database(lake.spark)).orderBy("period_key")
+    months.where("database_only_rows + rebuilt_only_rows > 0").show(args.rows)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -88,6 +96,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         raise
 
 
+def _database(spark: SparkSession) -> Database:
+    database = Database.from_settings(spark)
+    if database is None:
+        raise SystemExit(f"Set {SETTINGS_PREFIX}url to the database.")
+    return database
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="salesmill", description="Refine and analyse retail-sales extracts.")
     parser.add_argument("--lake", required=True, help="folder of the stored tables")
@@ -114,7 +129,9 @@ def _parser() -> argparse.ArgumentParser:
     querying = add(sql)
     querying.add_argument("statement")
     querying.add_argument("--ignore-case", action="store_true", help="group names that differ only in case together")
-    querying.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    for showing in (querying, add(takeover)):
+        showing.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    add(withdraw).add_argument("file_name", help="the file as Bronze names it")
     for command in (retrain, quarantine, export):
         add(command)
     return parser

@@ -130,4 +130,12 @@ BY_WEEKDAY = Summary(
 
 VIEWS = (BY_MONTH, BY_CATEGORY, BY_BRANCH, BY_CUSTOMER, BY_LINE, BY_SELLER, BY_QUARTER, BY_WEEKDAY)
 
+# All columns that occur in the views: periods, products, people and measures.
+VIEW_COLUMNS = (
+    *("year", "month", "quarter", "weekday", "weekday_name"),
+    *("category_name", "line_name"),
+    *("branch", "seller_code", "customer_id", "customer_name", "customer_type"),
+    *("transactions", "customers", *_ALL_TOTALS[1:], "last_purchase"),
+)
+
 BRANCH_CATEGORY_MART = Summary("branch_category_mart", ("period_key", "branch", "category_name"), _ALL_TOTALS)

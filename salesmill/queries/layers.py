@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmill.functions.literals import literal_rows
-from salesmill.operators.changes import gold_changes, touched_months
 from salesmill.operators.csv_records import CheckedFiles, header_check
 from salesmill.operators.parsing import clean
 from salesmill.operators.summaries import BY_CUSTOMER, BY_MONTH
-from salesmill.plans import bronze, gold, medallion, silver
+from salesmill.plans import bronze, exchange, gold, medallion, silver, views, withdrawal
 from salesmill.schema import BUSINESS_COLUMNS, GOLD_COLUMNS, SILVER_COLUMNS
-from salesmill.session import new_folder
+from salesmill.session import checkpoint, new_folder
 from salesmill.sources.database import Database
 from salesmill.sources.inputs import csv_records, late_sales, ledger, raw_sales, spread, table_path
 from salesmill.sources.lake import Lake
@@ -37,6 +37,36 @@ def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, results, "run_no int, stage string, action string, row_count bigint")
 
 
+def medallion_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw sales, ingest the later delivery, and return each layer's and view's rows before and after."""
+    lake = _lake_up_to_gold(raw_sales(spark, data_dir))
+
+    def totals() -> DataFrame:
+        return medallion.layer_totals(lake).union(views.totals(spark).drop("transactions"))
+
+    before = checkpoint(totals().selectExpr("object_name", "row_count AS rows_before"))
+    medallion.ingest(lake, late_sales(spark, data_dir), "late")
+    return before.join(totals().withColumnRenamed("row_count", "rows_after"), "object_name")
+
+
+def medallion_withdraw_file(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
+    """Store the delivered files, withdraw one (by default the largest), and compare each layer before and after."""
+    lake = _lake_up_to_gold(csv_records(spark, data_dir))
+    if file_name is None:
+        largest = lake.bronze.read().groupBy("file_name").count().orderBy(F.desc("count"), "file_name").first()
+        file_name = largest and largest.file_name
+
+    def totals(when: str) -> DataFrame:
+        return medallion.layer_totals(lake).toDF("layer", f"rows_{when}", f"sales_{when}", f"margin_{when}")
+
+    before = checkpoint(totals("before"))
+    if file_name is not None:
+        withdrawal.withdraw_file(lake, file_name)
+    figures = (f"{figure}_{when}" for figure in ("rows", "sales", "margin") for when in ("before", "after"))
+    withdrawn = F.lit(file_name).cast("string").alias("withdrawn_file")
+    return before.join(totals("after"), "layer").select("layer", withdrawn, *figures)
+
+
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file's header names all business columns, and which it lacks."""
     return header_check(csv_records(spark, data_dir))
@@ -80,15 +110,23 @@ def silver_upsert_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletions that copies of Gold must apply after the later delivery."""
-    return gold_changes(clean(raw_sales(spark, data_dir)), clean(late_sales(spark, data_dir)))
+    lake = Lake.scratch(spark)
+    bronze.build(lake, lambda: raw_sales(spark, data_dir))
+    return gold.pending_changes(lake, clean(late_sales(spark, data_dir)))
 
 
 def gold_refresh_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Gold, replace the months that the later delivery touches, and compare each month before and after."""
-    lake = Lake.scratch(spark)
-    history, delivery = clean(raw_sales(spark, data_dir)), clean(late_sales(spark, data_dir))
-    gold.replace_from_bronze(lake, history)
-    return gold.refresh_from_bronze(lake, history.union(delivery), touched_months(delivery))
+    lake = _lake_up_to_gold(raw_sales(spark, data_dir))
+
+    def totals(when: str) -> DataFrame:
+        figures = F.count("*").alias(f"rows_{when}"), F.sum("sale_amount").alias(f"sales_{when}")
+        return lake.gold.read().groupBy("period_key").agg(*figures)
+
+    before = checkpoint(totals("before"))
+    touched = F.col("period_key").isin(medallion.ingest(lake, late_sales(spark, data_dir), "late")).alias("touched")
+    compared = before.join(totals("after"), "period_key", "full").fillna(0, ["rows_before", "rows_after"])
+    return compared.select("period_key", touched, "rows_before", "rows_after", "sales_before", "sales_after")
 
 
 def gold_backfill_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +151,16 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database.from_settings(spark) or Database.embedded(spark)
     database.replace("sales_ledger_copy", ledger(spark, data_dir).select("sale_id", *BUSINESS_COLUMNS))
     return database.read("sales_ledger_copy", split_by="sale_id")
+
+
+def database_export_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers from the raw sales, copy them into the session's database, and report on its four tables."""
+    database, lake = Database.from_settings(spark) or Database.embedded(spark), Lake.scratch(spark)
+    medallion.run_stages(lake, lambda: raw_sales(spark, data_dir))
+    return exchange.export(lake, database)
+
+
+def _lake_up_to_gold(source: DataFrame) -> Lake:
+    lake = Lake.scratch(source.sparkSession)
+    medallion.run_stages(lake, lambda: source, last_stage="gold")
+    return lake

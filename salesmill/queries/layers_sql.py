@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from salesmill.plans.spanish import COLUMN_NAMES
 from salesmill.queries.rules_sql import (
     BOTH_DELIVERIES,
     CLEANED_CELLS,
@@ -14,7 +15,7 @@ from salesmill.queries.rules_sql import (
     refined,
 )
 from salesmill.queries.summaries_sql import BEST_CUSTOMERS_OF_GOLD, GOLD_BY
-from salesmill.schema import BUSINESS_COLUMNS, DETAIL_COLUMNS, FIELDS, GOLD_COLUMNS, MARGIN_COLUMNS
+from salesmill.schema import BUSINESS_COLUMNS, DETAIL_COLUMNS, FIELDS, GOLD_COLUMNS, MARGIN_COLUMNS, SILVER_COLUMNS
 
 _POSITIONS = ", ".join(
     f"""least(list_position(fields, '{field.header}'),
@@ -23,7 +24,10 @@ _POSITIONS = ", ".join(
 )
 _MISSING = ", ".join(f"CASE WHEN {field.name}_at IS NULL THEN '{field.header}' END" for field in FIELDS)
 
-_REFINED_FILES = f"""
+
+def _refined_files(loaded: str = "true") -> str:
+    """A WITH clause that takes the CSV records that meet the condition ``loaded`` through all layers."""
+    return f"""
 WITH records AS (
     SELECT *, list_transform(
         regexp_extract_all(if(record_no = 0, ltrim(csv_text, chr(65279)), csv_text) || ',', '(("[^"]*")+|[^,]*),', 1),
@@ -40,26 +44,30 @@ checked AS (
     FROM records JOIN headers USING (file_name) WHERE record_no != 0),
 bronze AS (
     SELECT file_name, record_no AS row_id, {CLEANED_CELLS}
-    FROM (SELECT file_name, record_no, {each("fields[@_at] AS @", BUSINESS_COLUMNS)} FROM checked WHERE reason ISNULL)),
+    FROM (SELECT file_name, record_no, {each("fields[@_at] AS @", BUSINESS_COLUMNS)}
+          FROM checked WHERE reason ISNULL AND {loaded})),
 {REFINEMENT}"""
 
-CSV_HEADER_CHECK = f"""{_REFINED_FILES}
+
+REFINED_FILES = _refined_files()
+
+CSV_HEADER_CHECK = f"""{REFINED_FILES}
 SELECT file_name, header_fields, missing_columns, missing_columns = '' AS accepted,
        (SELECT count(*) FROM checked WHERE checked.file_name = headers.file_name) AS data_records
 FROM headers"""
 
-CSV_REJECTED_RECORDS = f"""{_REFINED_FILES}
+CSV_REJECTED_RECORDS = f"""{REFINED_FILES}
 SELECT file_name, record_no, reason, csv_text FROM checked WHERE reason NOTNULL"""
 
-BRONZE_OF_FILES = f"{_REFINED_FILES} SELECT * EXCLUDE (row_id) FROM bronze"
+BRONZE_OF_FILES = f"{REFINED_FILES} SELECT * EXCLUDE (row_id) FROM bronze"
 
-CSV_TO_TOP_CUSTOMERS = f"{_REFINED_FILES} {BEST_CUSTOMERS_OF_GOLD}"
+CSV_TO_TOP_CUSTOMERS = f"{REFINED_FILES} {BEST_CUSTOMERS_OF_GOLD}"
 
 _VIEW_SIZES = " UNION ALL ".join(
     f"SELECT 'sales_by_{subject}', count(*), sum(total_sales) FROM ({summary})" for subject, summary in GOLD_BY.items()
 )
 
-RUN_SUMMARY = f"""{_REFINED_FILES}
+RUN_SUMMARY = f"""{REFINED_FILES}
 SELECT 'silver' AS object_name, count(*) AS row_count, sum(sale_amount) AS total_sales FROM silver
 UNION ALL SELECT 'gold', count(*), sum(sale_amount) FROM gold
 UNION ALL SELECT 'bronze', count(*), NULL FROM bronze
@@ -107,3 +115,46 @@ GOLD_OF_LEDGER = f"""{LEDGER_AS_GOLD}
 SELECT sale_id, {", ".join(GOLD_COLUMNS)} FROM (SELECT * REPLACE ({all_stored(MARGIN_COLUMNS)}) FROM gold)"""
 
 LEDGER_SALES = "SELECT * EXCLUDE (posted_at) FROM sales_ledger"
+
+_LAYER_TOTALS = """
+SELECT 'silver' AS name, count(*) AS row_count, sum(sale_amount) AS sales, sum(sale_margin) AS margin FROM silver
+UNION ALL SELECT 'gold', count(*), sum(sale_amount), sum(sale_margin) FROM gold
+UNION ALL SELECT 'bronze', count(*), NULL, NULL FROM bronze"""
+
+_ALL_TOTALS = _LAYER_TOTALS + "".join(
+    f" UNION ALL SELECT 'sales_by_{subject}', count(*), sum(total_sales), sum(total_margin) FROM ({summary})"
+    for subject, summary in GOLD_BY.items()
+)
+
+TOTALS_AROUND_INGEST = f"""
+SELECT name AS object_name, earlier.row_count AS rows_before, later.row_count AS rows_after,
+       later.sales AS total_sales, later.margin AS total_margin
+FROM ({REFINED_RAW_SALES} {_ALL_TOTALS}) earlier JOIN ({refined(BOTH_DELIVERIES)} {_ALL_TOTALS}) later USING (name)"""
+
+_LARGEST_FILE = "SELECT file_name FROM checked WHERE reason ISNULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1"
+
+TOTALS_AROUND_WITHDRAWAL = f"""
+SELECT name AS layer, ({REFINED_FILES} {_LARGEST_FILE}) AS withdrawn_file,
+       earlier.row_count AS rows_before, later.row_count AS rows_after, earlier.sales AS sales_before,
+       later.sales AS sales_after, earlier.margin AS margin_before, later.margin AS margin_after
+FROM ({REFINED_FILES} {_LAYER_TOTALS}) earlier
+JOIN ({_refined_files(f"file_name != ({_LARGEST_FILE})")} {_LAYER_TOTALS}) later USING (name)"""
+
+
+def _exported(layer: str, columns: tuple[str, ...]) -> str:
+    is_typed = layer != "Bronze"
+    texts = (field for field in FIELDS if field.stored_type == "string" or not is_typed)
+    limits = [f"length({field.name}) > {field.text_width}" for field in texts]
+    limits += ["abs(unit_margin_pct) >= 1000", "abs(sale_margin_pct) >= 1000"] if is_typed else []
+    return f"""
+        SELECT '{layer}' AS table_name, '{",".join(map(COLUMN_NAMES.get, columns))}' AS column_names,
+               count(*) FILTER (fits) AS row_count, count(*) FILTER (NOT fits) AS rejected_rows,
+               {"sum(sale_amount) FILTER (fits)" if is_typed else "NULL"} AS total_sales
+        FROM (SELECT *, ({" OR ".join(limits)}) IS NOT TRUE AS fits FROM {layer})"""
+
+
+EXPORTED_TABLES = f"""{REFINED_RAW_SALES}
+{_exported("Silver", SILVER_COLUMNS)}
+UNION ALL {_exported("Gold", GOLD_COLUMNS)}
+UNION ALL {_exported("Bronze", BUSINESS_COLUMNS)}
+UNION ALL SELECT 'Gold_ML_Metricas', 'Modelo,Metrica,Valor,Descripcion', 8, 0, NULL"""

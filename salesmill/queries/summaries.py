@@ -133,6 +133,13 @@ def views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.totals(spark)
 
 
+def views_in_spanish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the eight views under the Spanish names that dashboards use, and return all their rows in one table."""
+    views.publish(spark, views.ledger_query(table_path(data_dir, "sales_ledger")), refresh=True)
+    views.publish_in_spanish(spark)
+    return views.spanish_rows(spark).select("view_name", "column_names", *summaries.VIEW_COLUMNS)
+
+
 def approx_customers_per_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's estimated number of customers, without shuffling the customers."""
     return sketches.approx_customers_per_seller(ledger(spark, data_dir))

@@ -66,6 +66,48 @@ VIEW_TOTALS = LEDGER_AS_GOLD + " UNION ALL ".join(
     for subject, summary in GOLD_BY.items()
 )
 
+_SPANISH_TOTALS = "Num_Transacciones,Total_Cantidad,Total_Ventas,Total_Costos,Total_Margen,Margen_Promedio_Pct"
+_SPANISH_MARGINS = "Total_Ventas,Total_Margen,Margen_Promedio_Pct"
+
+# Each Spanish view's name and columns.
+_SPANISH_VIEWS = {
+    "month": (
+        "Vista_Ventas_Mes",
+        "Año,Mes,Total_Ventas,Total_Costos,Total_Margen,Num_Transacciones,Ticket_Promedio,Margen_Promedio_Pct",
+    ),
+    "category": ("Vista_Ventas_Categoria", f"Nombre_Categoria,{_SPANISH_TOTALS},Venta_Promedio"),
+    "branch": ("Vista_Ventas_Sucursal", f"Sucursal,{_SPANISH_TOTALS},Venta_Promedio"),
+    "customer": (
+        "Vista_Top_Clientes",
+        "Nit,Nombre_Cliente,Tipo_Cliente,Num_Transacciones,Total_Ventas,Total_Costos,Total_Margen,"
+        "Margen_Promedio_Pct,Ticket_Promedio,Ultima_Compra",
+    ),
+    "line": (
+        "Vista_Ventas_Linea",
+        f"Nombre_Linea,Nombre_Categoria,Num_Transacciones,Total_Cantidad,{_SPANISH_MARGINS}",
+    ),
+    "seller": (
+        "Vista_Ventas_Vendedor",
+        f"Cod_Vendedor,Num_Transacciones,Num_Clientes_Unicos,{_SPANISH_MARGINS},Venta_Promedio",
+    ),
+    "quarter": ("Vista_Ventas_Trimestre", f"Año,Trimestre,Num_Transacciones,{_SPANISH_MARGINS},Ticket_Promedio"),
+    "weekday": (
+        "Vista_Ventas_DiaSemana",
+        "Dia_Semana,Nombre_Dia,Num_Transacciones,Total_Ventas,Venta_Promedio,Total_Margen",
+    ),
+}
+
+_ALL_VIEW_ROWS = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS view_name, '{columns}' AS column_names, * FROM ({GOLD_BY[subject]})"
+    for subject, (name, columns) in _SPANISH_VIEWS.items()
+)
+
+SPANISH_VIEW_ROWS = f"""{LEDGER_AS_GOLD}
+SELECT view_name, column_names, year, month, quarter, weekday, weekday_name, category_name, line_name, branch,
+       seller_code, customer_id, customer_name, customer_type, transactions, customers, total_quantity, total_sales,
+       total_cost, total_margin, avg_margin_pct, avg_sale, last_purchase
+FROM ({_ALL_VIEW_ROWS})"""
+
 _PERIODS = {"month": "year_month", "quarter": "year || '-Q' || quarter", "year": "year::VARCHAR", "all": "'all'"}
 
 CALENDAR_ROLLUP = LEDGER_AS_GOLD + " UNION ALL ".join(

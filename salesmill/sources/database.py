@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -46,9 +47,25 @@ class Database:
             spark._jvm.System.setProperty(name, value)
         return cls(spark, {"url": f"jdbc:derby:{location.path};create=true"})
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Create ``table`` with the types of ``rows``, in place of any table of that name, and fill it in batches."""
-        rows.write.format("jdbc").options(**self._options(dbtable=table)).mode("overwrite").save()
+    def replace(self, table: str, rows: DataFrame, column_types: Mapping[str, str] | None = None) -> None:
+        """Put ``rows`` in place of any table of that name, with their own types but for those in ``column_types``.
+
+        The executors fill a table ``<table>_load``, from which one statement copies all rows or none.
+        """
+        column_types, load = column_types or {}, f"{table}_load"
+        quoted = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"]).quoteIdentifier
+        declared = ", ".join(f"`{name}` {data_type}" for name, data_type in column_types.items())
+        values = (
+            f"CAST({quoted(name)} AS {column_types[name]})" if name in column_types else quoted(name)
+            for name in rows.columns
+        )
+        self._save(rows.limit(0), "overwrite", dbtable=load)
+        try:
+            self._save(rows, "append", dbtable=load)
+            self._save(rows.limit(0), "overwrite", dbtable=table, createTableColumnTypes=declared)
+            self._execute(f"INSERT INTO {table} SELECT {', '.join(values)} FROM {load}")
+        finally:
+            self._execute(f"DROP TABLE {load}")
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """The rows of ``table``, read in parallel over ranges of the number or date column ``split_by`` if given."""
@@ -60,6 +77,17 @@ class Database:
                 ranges = {"partitionColumn": split_by, "lowerBound": str(lowest), "upperBound": str(highest)}
         return self._load(dbtable=table, **ranges)
 
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        given = {name: value for name, value in options.items() if value}
+        rows.write.format("jdbc").options(**self._options(**given)).mode(mode).save()
+
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm
+        jdbc_options = java.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions
+        properties = jdbc_options(java.PythonUtils.toScalaMap(self._options(dbtable="any"))).asConnectionProperties()
+        with closing(java.java.sql.DriverManager.getConnection(self.options["url"], properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def _load(self, **options: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options(**options)).load()
 

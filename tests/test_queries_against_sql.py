@@ -25,6 +25,8 @@ from tests.comparison import assert_matches_sql
 STATEMENTS = {
     layers.medallion_run: layers_sql.RUN_SUMMARY,
     layers.medallion_resume: layers_sql.RESUMED_STAGES,
+    layers.medallion_ingest: layers_sql.TOTALS_AROUND_INGEST,
+    layers.medallion_withdraw_file: layers_sql.TOTALS_AROUND_WITHDRAWAL,
     layers.csv_header_check: layers_sql.CSV_HEADER_CHECK,
     layers.csv_rejected_records: layers_sql.CSV_REJECTED_RECORDS,
     layers.bronze_load: layers_sql.BRONZE_OF_FILES,
@@ -37,6 +39,7 @@ STATEMENTS = {
     layers.raw_to_monthly_sales: layers_sql.RAW_TO_MONTHLY_SALES,
     layers.csv_to_top_customers: layers_sql.CSV_TO_TOP_CUSTOMERS,
     layers.database_round_trip: layers_sql.LEDGER_SALES,
+    layers.database_export_layers: layers_sql.EXPORTED_TABLES,
     cleaning.clean_cells: cleaning_sql.CLEAN_CELLS,
     cleaning.parse_sale_dates: cleaning_sql.PARSE_SALE_DATES,
     cleaning.parse_numbers: cleaning_sql.PARSE_NUMBERS,
@@ -76,6 +79,7 @@ STATEMENTS = {
     summaries.customer_identity_conflicts: summaries_sql.CUSTOMER_IDENTITY_CONFLICTS,
     summaries.branch_category_mart: summaries_sql.BRANCH_CATEGORY_MART,
     summaries.views_publish: summaries_sql.VIEW_TOTALS,
+    summaries.views_in_spanish: summaries_sql.SPANISH_VIEW_ROWS,
     models.scale_features: models_sql.SCALE_FEATURES,
     models.one_hot_encode: models_sql.ONE_HOT_ENCODE,
     models.encoding_report: models_sql.ENCODING_REPORT,

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmill.operators import sketches
+from salesmill.queries import summaries
 from salesmill.sources.inputs import ledger
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture(params=["data_dir", "odd_dir", "many customers"])
@@ -60,3 +62,10 @@ def test_frequent_customers_are_all_found_and_rare_ones_left_out(sales):
 
 def test_no_identified_customer_gives_no_frequent_one(sales):
     assert sketches.approx_frequent_customers(sales.where("customer_id IS NULL")).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["customers_per_seller", "ticket_quantiles", "frequent_customers"])
+def test_the_ready_made_estimates_cover_the_whole_ledger(spark, data_dir, name):
+    expected = getattr(sketches, f"approx_{name}")(ledger(spark, data_dir)).collect()
+    assert expected
+    assert_same_rows(getattr(summaries, f"approx_{name}")(spark, data_dir), expected)
