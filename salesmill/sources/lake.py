@@ -63,14 +63,15 @@ class Table:
         return Table(self.spark, f"{self.path}/{column}={_plain(column, value)}", schema, tuple(inner), self.completion)
 
     def replace(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Make ``rows`` the table's whole content. If that fails, the table is left empty.
+        """Make ``rows`` the table's whole content. A write that fails midway leaves the table empty.
 
         ``clustered`` says that each task already holds few partitions, so that they need no shuffle.
         """
         try:
             self._write(rows, "static", clustered)
         except Exception:
-            self.clear()
+            if not self.exists():
+                self.clear()
             raise
         self._finish()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -239,6 +240,12 @@ def test_a_run_in_which_no_sale_survives_still_ends_with_its_summary(spark, lake
     assert {name: count for name, count in counts.items() if count} == {"bronze": 1, "ml_metrics": 8}
 
 
+def test_after_an_empty_source_the_next_run_builds_every_layer(spark, lake):
+    for sales in ([], [JANUARY]):
+        results = medallion.run_stages(lake, partial(samples.raw, spark, *sales), last_stage="gold")
+        assert results == [(stage, "built", len(sales)) for stage in ("bronze", "silver", "gold")]
+
+
 def test_backfilling_again_replaces_the_rows(spark, lake):
     for sales in ([{}, {"sale_date": "2021-01-01"}], [{}, {}, {}]):
         gold.backfill(lake, samples.ledger(spark, *sales))

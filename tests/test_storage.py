@@ -53,6 +53,13 @@ def test_a_failed_write_leaves_no_rows(spark, table):
     assert table.read().count() == 0
 
 
+def test_a_write_that_cannot_begin_leaves_the_old_rows(spark, table):
+    table.replace(numbers(spark, 0, 3))
+    with pytest.raises(PySparkException, match="part"):
+        table.replace(spark.range(9))
+    assert table.read().count() == 3
+
+
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, table):
     table.replace(numbers(spark, 0, 6))
     untouched = table.partition(0).read().inputFiles()
