@@ -30,9 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus of a data folder. One that comes as a single file is dealt out to all cores."""
+    """The corpus of a data folder. One that comes as a single file is dealt out to all cores, once."""
     docs = read_table(spark, data_dir, "documents")
-    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id") if len(docs.inputFiles()) == 1 else docs
+    if len(docs.inputFiles()) > 1:
+        return docs
+    return settle(docs.repartition(spark.sparkContext.defaultParallelism, "doc_id"))
 
 
 def one_row_per_document(docs: DataFrame) -> DataFrame:
