@@ -49,7 +49,7 @@ def _first_lines(docs: DataFrame, min_jaccard: float, block_rows: int) -> DataFr
     threshold = Fraction(min_jaccard).limit_denominator(10**6)
     if not 0 < threshold <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}.")
-    lines = word_sets(docs, frequency_levels(docs), threshold)
+    lines = word_sets(docs, frequency_levels(docs), threshold, frequent_count=block_rows)
     digest = ["digest_high", "digest_low"]
     first = F.min(F.struct(*lines.drop(*digest).columns)).alias("first")
     sets = settle(lines.groupBy(*digest).agg(first).select("first.*"))

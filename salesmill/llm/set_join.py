@@ -1,10 +1,10 @@
 """The exact set-similarity self-join (Xiao et al., 2008) that finds the lines which match an earlier one.
 
-Every word of a line's prefix is a *posting*, and the postings of one word meet in a task. There the length, positional
+Every key of a line's prefix is a *posting*, and the postings of one key meet in a task. There the length, positional
 and parity filters leave few candidates, which are then verified on their words.
 
 One match settles a line, so a group of near copies never has to be expanded into its pairs. In a first round each line
-tries only its likeliest candidate, and the postings of a crowded word are dealt into blocks that are searched apart.
+tries only its likeliest candidate, and the postings of a crowded key are dealt into blocks that are searched apart.
 Only the lines that this leaves open try all their candidates in all blocks, in tiles of bounded size.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ _DETAILS = (*LINE, "size", "position", "parity_high", "parity_low")
 _OTHER = ["other_doc_id", "other_line_no"]
 _SAMPLED_ROWS_PER_BLOCK = 64
 _ROWS_PER_BATCH = 2**15
+_LOWER_HALF = 2**32 - 1
 _NO_CANDIDATE = np.iinfo(np.int64).max
 
 
@@ -41,13 +43,13 @@ def later_matches(
 
     ``fetch`` gives the ``line_texts`` of the lines that it is asked for.
     """
-    crowded = Lookup(_crowded_words(sets, block_rows), ["word"])
-    # Blocks count from 1, and a word that is not crowded has the block 0 alone.
-    bucket = F.shiftleft(F.col("word").cast("bigint"), 32) + F.zeroifnull(_share("blocks", 1) + 1)
+    crowded = Lookup(_crowded_keys(sets, block_rows), ["key"])
+    # Blocks count from 1, and a key that is not crowded has the block 0 alone.
+    bucket = F.shiftleft("key", 32) + F.zeroifnull(_share("blocks", 1) + 1)
     postings = crowded.join(_postings(sets), "left").select(bucket.alias("bucket"), *_DETAILS)
     screened = f"{_POSTING}, distance bigint, other_doc_id bigint, other_line_no int"
     suspects = settle(_by_bucket(postings).mapInArrow(partial(_screen, threshold), screened))
-    suspects = suspects.selectExpr("*", "int(shiftright(bucket, 32)) AS word", "bucket & 4294967295 AS block")
+    suspects = suspects.selectExpr("*", "shiftright(bucket, 32) AS key", f"bucket & {_LOWER_HALF} AS block")
     lines = settle(fetch(suspects))
 
     likeliest = suspects.where("distance IS NOT NULL").groupBy(*LINE).agg(F.min(F.struct("distance", *_OTHER)))
@@ -60,15 +62,15 @@ def later_matches(
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    words = sets.select("*", F.posexplode("prefix").alias("place", "word"))
-    return words.selectExpr("*", "skipped + place AS position")
+    keys = sets.select("*", F.explode("prefix").alias("packed"))
+    return keys.selectExpr("*", "shiftright(packed, 32) AS key", f"int(packed & {_LOWER_HALF}) AS position")
 
 
-def _crowded_words(sets: DataFrame, block_rows: int) -> DataFrame:
-    """The words that need several ``blocks``. A sample sizes the blocks; the result is the same for any number."""
+def _crowded_keys(sets: DataFrame, block_rows: int) -> DataFrame:
+    """The keys that need several ``blocks``. A sample sizes the blocks; the result is the same for any number."""
     one_in = max(block_rows // _SAMPLED_ROWS_PER_BLOCK, 1)
     sampled = _postings(sets.where(_share(F.lit(one_in), 0) == 0))
-    return sampled.groupBy("word").agg(F.ceil(F.count("*") * one_in / block_rows).alias("blocks")).where("blocks > 1")
+    return sampled.groupBy("key").agg(F.ceil(F.count("*") * one_in / block_rows).alias("blocks")).where("blocks > 1")
 
 
 def _share(shares: Column | str, seed: int) -> Column:
@@ -80,19 +82,19 @@ def _by_bucket(postings: DataFrame) -> DataFrame:
 
 
 def _tiles(probes: DataFrame, suspects: DataFrame, crowded: Lookup, block_rows: int) -> DataFrame:
-    """Bring each block of a word's open postings together with each block of all its postings."""
-    sizes = settle(probes.groupBy("word").agg(F.ceil(F.count("*") / block_rows).alias("probe_blocks")))
+    """Bring each block of a key's open postings together with each block of all its postings."""
+    sizes = settle(probes.groupBy("key").agg(F.ceil(F.count("*") / block_rows).alias("probe_blocks")))
     asking = (
-        crowded.join(probes.join(sizes, "word"), "left")
+        crowded.join(probes.join(sizes, "key"), "left")
         .withColumn("block", F.explode(F.expr("nvl(sequence(1L, blocks), array(0L))")))
         .withColumns({"probe_block": _share("probe_blocks", 2), "is_probe": F.lit(True)})
     )
     answering = (
-        suspects.join(sizes, "word")
+        suspects.join(sizes, "key")
         .withColumn("probe_block", F.explode(F.expr("sequence(0L, probe_blocks - 1)")))
         .withColumn("is_probe", F.lit(False))
     )
-    tiled = F.xxhash64("word", "block", "probe_block").alias("bucket"), *_DETAILS, "is_probe"
+    tiled = F.xxhash64("key", "block", "probe_block").alias("bucket"), *_DETAILS, "is_probe"
     return asking.select(*tiled).union(answering.select(*tiled))
 
 
@@ -129,8 +131,7 @@ def _probe(threshold: Fraction, batches: Batches) -> Batches:
     for batch in whole_groups(batches, "bucket", _ROWS_PER_BATCH):
         is_probe, doc_id, line_no = columns(batch, "is_probe", *LINE)
         for later, earlier, _ in _candidates(batch, threshold):
-            other_line = (doc_id[later] != doc_id[earlier]) | (line_no[later] != line_no[earlier])
-            if (asked := is_probe[later] & ~is_probe[earlier] & other_line).any():
+            if (asked := is_probe[later] & ~is_probe[earlier]).any():
                 sides = [ids[side[asked]] for side in (later, earlier) for ids in (doc_id, line_no)]
                 yield pa.record_batch(sides, [*LINE, *_OTHER])
 
@@ -153,6 +154,6 @@ def _candidates(batch: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[np
         distance = np.bitwise_count(high[short] ^ high[long]) + np.bitwise_count(low[short] ^ low[long])
         may_differ = (size[short] + size[long]) * (below - above) // (below + above)
         passed = np.flatnonzero((size[short] <= reach[long]) & (distance <= may_differ))
-        one, other = order[short[passed]], order[long[passed]]
-        is_later = np.where(doc_id[one] == doc_id[other], line_no[one] > line_no[other], doc_id[one] > doc_id[other])
-        yield np.where(is_later, one, other), np.where(is_later, other, one), distance[passed].astype(np.int64)
+        for one, other in permutations([order[short[passed]], order[long[passed]]]):
+            follows = np.where(doc_id[one] == doc_id[other], line_no[one] > line_no[other], doc_id[one] > doc_id[other])
+            yield one[follows], other[follows], distance[passed[follows]].astype(np.int64)

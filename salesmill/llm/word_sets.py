@@ -6,6 +6,7 @@ Words are what ASCII white space separates, in lower case. A line without a word
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -16,12 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.llm.arrays import Batches, eight_bytes_from, flat_bytes, group_bounds, mix, ranges, slices
+from salesmill.llm.arrays import Batches, eight_bytes_from, flat_bytes, group_bounds, mix, pairs_within, ranges, slices
 
 RARITY_SLOTS = 2**22
 
 _SET = """digest_high bigint, digest_low bigint, doc_id bigint, line_no int, size int, parity_high bigint,
-          parity_low bigint, skipped int, prefix array<int>"""
+          parity_low bigint, prefix array<bigint>"""
 _COUNTS = "block bigint, counts binary"
 _COUNT_BLOCKS = 64
 _SLICE_BYTES = 2**18
@@ -37,6 +38,22 @@ class _Lines(NamedTuple):
     hashes: np.ndarray
 
 
+class _Sets(NamedTuple):
+    """The words of all sets, rarest first. Per set: its start, its size, and how many words are unique and rare."""
+
+    hashes: np.ndarray
+    firsts: np.ndarray
+    sizes: np.ndarray
+    unique: np.ndarray
+    rare: np.ndarray
+
+    def words(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The set, the hash and the position of the words from each set's start up to its stop."""
+        counts = np.maximum(stops - starts, 0)
+        owners, positions = np.repeat(np.arange(len(counts)), counts), ranges(starts, counts)
+        return owners, self.hashes[self.firsts[owners] + positions], positions
+
+
 def frequency_levels(docs: DataFrame, slots: int = RARITY_SLOTS) -> np.ndarray:
     """How often the words of each hash slot occur in all texts, on a logarithmic scale on which 0 is at most once.
 
@@ -46,15 +63,15 @@ def frequency_levels(docs: DataFrame, slots: int = RARITY_SLOTS) -> np.ndarray:
     totals = partial_counts.repartition("block").mapInArrow(_add_counts, _COUNTS).toArrow()
     counts = np.zeros((_COUNT_BLOCKS, slots // _COUNT_BLOCKS), np.float32)
     counts[totals["block"].to_numpy()] = [np.frombuffer(row, np.float32) for row in totals["counts"].to_pylist()] or 0
-    return np.clip(6 * np.log2(counts.ravel().clip(1)), 0, 255).astype(np.uint8)
+    return _level(counts.ravel())
 
 
-def word_sets(docs: DataFrame, levels: np.ndarray, threshold: Fraction) -> DataFrame:
-    """One row per line: a digest of its set, the set's ``size``, its ``prefix`` of rarest words and 128 parity bits.
+def word_sets(docs: DataFrame, levels: np.ndarray, threshold: Fraction, frequent_count: int) -> DataFrame:
+    """One row per line: a digest of its set, the set's ``size``, the keys of its ``prefix`` and 128 parity bits.
 
-    Two sets that reach the Jaccard ``threshold`` share a word of their prefixes. Words that the corpus has only once
-    are ``skipped`` at the prefix's start. Every word flips one parity bit, so two sets differ in at least as many
-    words as bits.
+    Two sets that reach the Jaccard ``threshold`` share a key, which is a word or, among words that occur
+    ``frequent_count`` times or more, a pair of words. A key's hash stands in the upper half of its number, and its
+    position in the lower. Every word flips one parity bit, so two sets differ in at least as many words as bits.
     """
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
@@ -62,7 +79,7 @@ def word_sets(docs: DataFrame, levels: np.ndarray, threshold: Fraction) -> DataF
         for batch in slices(batches, _SLICE_BYTES):
             lines = _hash_words(batch["text"])
             if len(lines.rows):
-                yield _describe(batch["doc_id"], lines, shared.value, threshold)
+                yield _describe(batch["doc_id"], lines, shared.value, threshold, _level(frequent_count))
 
     return docs.mapInArrow(describe, _SET)
 
@@ -102,6 +119,10 @@ def _hash_words(texts: pa.Array) -> _Lines:
     return _Lines(rows, worded - np.searchsorted(line_ends, offsets)[rows], word_counts[worded], mix(hashes))
 
 
+def _level(counts: np.ndarray | int) -> np.ndarray:
+    return np.minimum(6 * np.log2(np.maximum(counts, 1)), 255).astype(np.uint8)
+
+
 def _slots(hashes: np.ndarray, slots: int) -> np.ndarray:
     return ((hashes >> 32) * slots >> 32).view(np.int64)
 
@@ -124,19 +145,21 @@ def _add_counts(batches: Batches) -> Batches:
         yield pa.record_batch({"block": [block], "counts": [row.tobytes()]})
 
 
-def _describe(doc_ids: pa.Array, lines: _Lines, levels: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
+def _describe(
+    doc_ids: pa.Array, lines: _Lines, levels: np.ndarray, threshold: Fraction, frequent_level: int
+) -> pa.RecordBatch:
     line = np.repeat(np.arange(len(lines.rows), dtype=np.uint64), lines.word_counts)
     level = levels.take(_slots(lines.hashes, len(levels)))
     by_rarity = (line << 40 | level.astype(np.uint64) << 32 | lines.hashes >> 32).argsort()
     distinct = group_bounds(line, lines.hashes[by_rarity])[:-1]
     words, bounds = by_rarity[distinct], group_bounds(line[distinct])
-    hashes, firsts, sizes = lines.hashes[words], bounds[:-1], np.diff(bounds)
+    hashes, level, firsts, sizes = lines.hashes[words], level[words], bounds[:-1], np.diff(bounds)
+    unique, rare = (np.add.reduceat(level < bound, firsts, dtype=np.int64) for bound in (1, frequent_level))
+    owners, keys, positions = map(np.concatenate, zip(*_keys(_Sets(hashes, firsts, sizes, unique, rare), threshold)))
+    prefixes = (keys.view(np.int64) << 32 | positions)[owners.argsort(kind="stable")]
+    prefix_bounds = np.r_[0, np.cumsum(np.bincount(owners, minlength=len(sizes)))].astype(np.int32)
     bits = np.uint64(1) << (hashes & 63)
     high_bits = bits * (hashes >> 6 & 1)
-    skipped = np.add.reduceat(level[words] == 0, firsts, dtype=np.int32)
-    least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
-    prefix_sizes = np.maximum(sizes - least_overlap + 1 - skipped, 0)
-    prefixes = hashes[ranges(firsts + skipped, prefix_sizes)].astype(np.int32)
     described = {
         "digest_high": np.add.reduceat(hashes, firsts).view(np.int64),
         "digest_low": np.add.reduceat(mix(hashes), firsts).view(np.int64),
@@ -145,7 +168,32 @@ def _describe(doc_ids: pa.Array, lines: _Lines, levels: np.ndarray, threshold: F
         "size": sizes.astype(np.int32),
         "parity_high": np.bitwise_xor.reduceat(high_bits, firsts).view(np.int64),
         "parity_low": np.bitwise_xor.reduceat(bits ^ high_bits, firsts).view(np.int64),
-        "skipped": skipped,
-        "prefix": pa.ListArray.from_arrays(np.r_[0, np.cumsum(prefix_sizes)].astype(np.int32), prefixes),
+        "prefix": pa.ListArray.from_arrays(prefix_bounds, prefixes),
     }
     return pa.record_batch(described)
+
+
+def _keys(sets: _Sets, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The set, the hash and the position of every key.
+
+    The first word that two matching sets share lies in the prefixes of both, and is a key if it is rare. Otherwise all
+    their shared words are frequent and would crowd their buckets. If words fall into c classes, two of the first c + 1
+    shared ones have the same class, so the pairs within a class of a prefix that is c words longer are keys instead.
+    c follows the size of the smaller set, which keeps the number of pairs proportional to the prefix.
+    """
+    overlaps = -(-sets.sizes * threshold.numerator // threshold.denominator)
+    prefixes = sets.sizes - overlaps + 1
+    yield sets.words(sets.unique, np.where(overlaps == 1, prefixes, np.minimum(prefixes, sets.rare)))
+
+    per_word = float(min(threshold, 1 - threshold) / 2)
+    fewest, classes = (2 ** np.log2(np.maximum(size * per_word, 1)).astype(int) for size in (overlaps, sets.sizes))
+    while (wanted := (classes >= fewest) & (sets.rare < prefixes)).any():
+        owners, hashes, positions = sets.words(sets.rare, wanted * np.minimum(prefixes + classes, sets.sizes))
+        groups = owners << 32 | (hashes >> 8).view(np.int64) & classes[owners] - 1
+        order = groups.argsort(kind="stable")
+        for first, second in pairs_within(np.searchsorted(groups[order], groups[order], "right")):
+            first, second = order[first], order[second]
+            # Up to c - 1 shared words may precede the pair, and the positional filter must allow for them.
+            position = np.maximum(positions[first] - classes[owners[first]] + 1, 0)
+            yield owners[first], mix(hashes[first]) + hashes[second], position
+        classes = classes // 2

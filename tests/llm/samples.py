@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import random
 import re
 from collections.abc import Mapping
@@ -76,9 +75,5 @@ def by_id(result: DataFrame) -> dict[int, Row]:
     return {row.doc_id: row for row in rows}
 
 
-def tokenizer_file(name: str) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json")
-
-
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, by_id, corpus, odd_corpus, prose
-from tests.llm.test_tokens import WORD_BPE, assert_gapless, encoded
+from tests.llm.token_lists import WORD_BPE, assert_gapless, encoded
 
 FOOTER, ITEM = prose(1, 12), prose(2, 30)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -16,6 +17,7 @@ from salesmill.llm.line_dedup import similar_line_report
 from salesmill.llm.suffix_dedup import remove_repeated_strings
 from salesmill.llm.suffix_sorting import bucket_pointers
 from salesmill.llm.unit_dedup import remove_repeated_units, repeated_units
+from salesmill.llm.word_sets import word_sets
 from tests.llm.samples import ODD_TEXTS, WORD, by_id, corpus, odd_corpus, prose, reworded, stored_texts
 
 
@@ -144,6 +146,20 @@ def test_similar_lines_in_odd_rows_and_crowded_words(spark, threshold, block_row
     assert {doc_id: (row.removed_lines, row.text) for doc_id, row in rows.items()} == expected
 
 
+@pytest.mark.parametrize("threshold", ["0.8", "0.3"])
+def test_matching_lines_of_only_frequent_words_share_one_of_their_few_keys(spark, threshold):
+    threshold, generator, texts = Fraction(threshold), random.Random(1), {}
+    for union in [*range(1, 400), 5000]:
+        words = [f"w{number}" for number in generator.sample(range(10**6), union)]
+        shared = math.ceil(threshold * union)
+        own = generator.randint(0, union - shared)
+        texts |= {union: " ".join(words[: own + shared]), -union: " ".join(words[own:])}
+    rows = by_id(word_sets(corpus(spark, texts), np.full(64, 255, np.uint8), threshold, frequent_count=2))
+    for doc_id, row in rows.items():
+        assert {key >> 32 for key in row.prefix} & {key >> 32 for key in rows[-doc_id].prefix}
+    assert len(rows[5000].prefix) < 20 * rows[5000].size
+
+
 def test_without_similar_lines(spark, data_dir):
     rows = by_id(queries.without_similar_lines(spark, data_dir))
     expected = without_similar_lines(stored_texts(data_dir), Fraction(4, 5))
