@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.llm.corpus import WORD, let, one_row_per_document, settle, texts
-from salesmill.llm.set_join import BLOCK_ROWS, LINE, later_matches
+from salesmill.llm.set_join import BLOCK_ROWS, later_matches
 from salesmill.llm.word_sets import frequency_levels, line_texts, word_sets
 
 MIN_JACCARD = 0.8
