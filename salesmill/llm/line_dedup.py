@@ -32,16 +32,11 @@ def similar_line_report(docs: DataFrame, min_jaccard: float = MIN_JACCARD, block
 
 
 def drop_similar_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
-    """The documents with all their columns and the texts of ``similar_line_report``. Any that loses every word goes."""
+    """Every document with all its columns and the text of ``similar_line_report``, which may now be empty."""
     whole = one_row_per_document(docs).select("doc_id", F.struct("*").alias("row"))
     joined = whole.join(_first_lines(texts(docs), min_jaccard, BLOCK_ROWS), "doc_id", "left")
-    edit = _edited(F.coalesce("row.text", F.lit("")), F.col("first_lines"))
-    return (
-        joined.select("row", F.inline(F.array(edit)))
-        .where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
-        .select(F.col("row").withField("text", F.col("text")).alias("row"))
-        .select("row.*")
-    )
+    text = _edited(F.coalesce("row.text", F.lit("")), F.col("first_lines"))["text"]
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def _first_lines(docs: DataFrame, min_jaccard: float, block_rows: int) -> DataFrame:

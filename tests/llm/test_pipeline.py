@@ -22,6 +22,7 @@ def texts() -> dict[int, str]:
         52: clean[11],
         53: "\n".join(" ".join(words[start : start + 20]) for start in range(0, 300, 20)) + f" {FOOTER}",
         54: f"{prose(54, 100)} {ITEM}",
+        55: clean[12],
     }
 
 
@@ -36,19 +37,19 @@ def folder(spark, tmp_path_factory, texts) -> str:
 
 
 @pytest.mark.parametrize(
-    "stage, dropped",
+    "stage, dropped, edited",
     [
-        ("quality_rules", {1, 2, 3, -8, 9}),
-        ("line_dedup", {7}),
-        ("simhash_near_dedup", {2, 3, 7}),
-        ("benchmark_decontamination", {5}),
+        ("quality_rules", {1, 2, 3, -8, 9}, {}),
+        ("line_dedup", set(), {7: ""}),
+        ("simhash_near_dedup", {2, 3, 7}, {}),
+        ("benchmark_decontamination", {5}, {}),
     ],
 )
-def test_a_filtering_stage_keeps_the_columns_of_odd_rows(spark, folder, stage, dropped):
+def test_a_filtering_stage_keeps_the_columns_of_odd_rows(spark, folder, stage, dropped, edited):
     docs = odd_corpus(spark)
     kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder)
     assert kept.dtypes == docs.dtypes
-    expected = {doc_id: text for doc_id, text in ODD_TEXTS.items() if doc_id not in dropped}
+    expected = {doc_id: text for doc_id, text in ODD_TEXTS.items() if doc_id not in dropped} | edited
     assert {doc_id: row.text or "" for doc_id, row in by_id(kept).items()} == expected
 
 
@@ -64,7 +65,7 @@ def test_a_stage_gives_no_rows_for_no_rows(spark, folder, stage):
 
 def test_the_decisions_of_every_stage_reach_the_packed_result(spark, folder, texts):
     pieces = corpus_pipeline.run(spark, folder).collect()
-    survivors = {number: prose(number, 300) for number in range(11, 40)} | {10: texts[10]}
+    survivors = {number: prose(number, 300) for number in range(11, 40)} | {10: texts[10], 52: ""}
     lengths = {doc_id: len(ids) for doc_id, ids in encoded(survivors, WORD_BPE, end_id=1).items()}
     assert {piece.doc_id: piece.length for piece in pieces} == lengths
     assert_gapless(pieces, 4096)
