@@ -27,7 +27,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, and recount ``n_chars``. A document that loses all words goes."""
+    """Remove lines that nearly repeat an earlier one, and recount ``n_chars``. Copies are left as empty texts."""
     shortened = drop_similar_lines(docs)
     if "n_chars" not in docs.columns:
         return shortened
