@@ -6,6 +6,8 @@ in Bronze, not in stream state: copies may arrive any time apart, and no waterma
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -59,12 +61,14 @@ def update_monthly_sales(arrivals: DataFrame, lake: Lake) -> DataStreamWriter:
     The first batch sums up all months, in case the lake held sales before the stream began.
     """
 
-    def apply(batch: DataFrame, number: int) -> None:
-        months = silver.merge_delivery(lake, *_delivery(lake, batch, "monthly_sales", number))
+    def sum_up(number: int, months: list[int]) -> None:
         sales = lake.silver.read() if number == 0 else lake.silver.read_months(months)
         totals = BY_MONTH.of(gold.from_silver(sales)).withColumn("period_key", F.expr("year * 100 + month"))
         monthly_sales(lake).replace_partitions(totals, months, clustered=True)
 
+    def apply(batch: DataFrame, number: int) -> None:
+        silver.merge_delivery(lake, *_delivery(lake, batch, "monthly_sales", number), partial(sum_up, number))
+
     return for_each_batch(arrivals, lake, "monthly_sales", apply)
 
 

@@ -205,6 +205,15 @@ def test_a_merge_that_died_while_replacing_a_month_is_repaired_by_repeating_it(s
     assert rows_per_month(spark) == {1: 1, 2: 1, 3: 3}
 
 
+@pytest.mark.parametrize("failing", ["silver", "gold"])
+def test_an_interrupted_ingest_is_finished_by_the_next_one(spark, three_months, monkeypatch, failing):
+    with killed_after_writing(monkeypatch, three_months.path(failing)):
+        medallion.ingest(three_months, samples.raw(spark, MARCH | {"branch": "EAST"}), "interrupted")
+    getattr(three_months, failing).partition(202403).clear()
+    assert medallion.ingest(three_months, samples.raw(spark, JANUARY | {"branch": "EAST"}), "next") == [202401, 202403]
+    assert rows_per_month(spark) == {1: 2, 2: 1, 3: 3}
+
+
 def test_a_delivery_without_a_complete_key_changes_nothing(spark, three_months):
     stored = files_of(three_months.silver.path) | files_of(three_months.gold.path)
     assert medallion.ingest(three_months, samples.raw(spark, {"sale_date": None}), "late") == []
