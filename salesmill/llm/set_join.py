@@ -5,7 +5,8 @@ and parity filters leave few candidates, which are then verified on their words.
 
 One match settles a line, so a group of near copies never has to be expanded into its pairs. In a first round each line
 tries only its likeliest candidate, and the postings of a crowded key are dealt into blocks that are searched apart.
-Only the lines that this leaves open try all their candidates in all blocks, in tiles of bounded size.
+Only the lines that this leaves open try all their candidates in all blocks, in tiles of bounded size. Their texts go
+with them and are verified on the spot, unless a line is so long that it would be copied to too many tiles.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ _DETAILS = (*LINE, "size", "position", "parity_high", "parity_low")
 _OTHER = ["other_doc_id", "other_line_no"]
 _SAMPLED_ROWS_PER_BLOCK = 64
 _ROWS_PER_BATCH = 2**15
+_LONGEST_LINE_IN_TILE = 8192
 _LOWER_HALF = 2**32 - 1
 _NO_CANDIDATE = np.iinfo(np.int64).max
 
@@ -56,9 +58,12 @@ def later_matches(
     matched = settle(_verified(likeliest.toDF(*LINE, "best").select(*LINE, "best.*"), lines, threshold))
 
     probes = settle(suspects.where("distance IS NOT NULL OR block > 0").join(matched, LINE, "left_anti"))
+    at_hand = lines.where(F.length("line") <= _LONGEST_LINE_IN_TILE)
+    tiles = _tiles(probes, suspects, crowded, block_rows).join(at_hand, LINE, "left")
     pair = "doc_id bigint, line_no int, other_doc_id bigint, other_line_no int"
-    pairs = _by_bucket(_tiles(probes, suspects, crowded, block_rows)).mapInArrow(partial(_probe, threshold), pair)
-    return matched.union(settle(_verified(pairs.distinct(), lines, threshold).distinct()))
+    found = settle(_by_bucket(tiles).mapInArrow(partial(_probe, threshold), pair).distinct())
+    long_ones = settle(_verified(found.dropna(), lines, threshold))
+    return matched.union(found.where("other_doc_id IS NULL").select(*LINE)).union(long_ones).distinct()
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -98,15 +103,17 @@ def _tiles(probes: DataFrame, suspects: DataFrame, crowded: Lookup, block_rows:
     return asking.select(*tiled).union(answering.select(*tiled))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
-    def is_match(line: bytes, other: bytes) -> bool:
-        mine, theirs = set(line.split()), set(other.split())
-        shared = len(mine & theirs)
-        return shared * threshold.denominator >= (len(mine) + len(theirs) - shared) * threshold.numerator
+def _is_match(threshold: Fraction, line: bytes, other: bytes) -> bool:
+    mine, theirs = set(line.split()), set(other.split())
+    shared = len(mine & theirs)
+    return shared * threshold.denominator >= (len(mine) + len(theirs) - shared) * threshold.numerator
+
 
+def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     def verify(batches: Batches) -> Batches:
         for batch in batches:
-            yield batch.select(LINE).filter(np.fromiter(map(is_match, *columns(batch, "line", "other_line")), bool))
+            verdicts = map(partial(_is_match, threshold), *columns(batch, "line", "other_line"))
+            yield batch.select(LINE).filter(np.fromiter(verdicts, bool))
 
     both = pairs.join(lines, LINE).join(lines.toDF(*_OTHER, "other_line"), _OTHER)
     return both.mapInArrow(verify, "doc_id bigint, line_no int")
@@ -127,13 +134,23 @@ def _screen(threshold: Fraction, batches: Batches) -> Batches:
 
 
 def _probe(threshold: Fraction, batches: Batches) -> Batches:
-    """All earlier candidates of the postings that are probes."""
-    for batch in whole_groups(batches, "bucket", _ROWS_PER_BATCH):
-        is_probe, doc_id, line_no = columns(batch, "is_probe", *LINE)
+    """The probes that match a line of their tile, with no other line, and the candidates whose texts are not here."""
+    for batch in whole_groups(batches, "bucket", BLOCK_ROWS):
+        is_probe, line = columns(batch, "is_probe", "line")
+        is_open, has_text = is_probe.copy(), batch["line"].is_valid().to_numpy(zero_copy_only=False)
         for later, earlier, _ in _candidates(batch, threshold):
-            if (asked := is_probe[later] & ~is_probe[earlier]).any():
-                sides = [ids[side[asked]] for side in (later, earlier) for ids in (doc_id, line_no)]
-                yield pa.record_batch(sides, [*LINE, *_OTHER])
+            asked, at_hand = is_open[later] & ~is_probe[earlier], has_text[later] & has_text[earlier]
+            for mine, theirs in zip(later[asked & at_hand].tolist(), earlier[asked & at_hand].tolist()):
+                if _is_match(threshold, line[mine], line[theirs]):
+                    is_open[mine] = False
+            if (deferred := asked & ~at_hand).any():
+                yield _pairs(batch, later[deferred], earlier[deferred])
+        matched = np.flatnonzero(is_probe & ~is_open)
+        yield _pairs(batch, matched, pa.nulls(len(matched), pa.int64()))
+
+
+def _pairs(batch: pa.RecordBatch, later: np.ndarray, earlier: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch([batch[name].take(rows) for rows in (later, earlier) for name in LINE], [*LINE, *_OTHER])
 
 
 def _candidates(batch: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -129,7 +129,8 @@ def test_without_repeated_passages(spark, data_dir):
 
 
 @pytest.mark.parametrize("threshold, block_rows", [("0.8", 1000), ("0.8", 4), ("0.5", 16), ("1", 1000)])
-def test_similar_lines_in_odd_rows_and_crowded_words(spark, threshold, block_rows):
+def test_similar_lines_in_odd_rows_and_crowded_words(spark, monkeypatch, threshold, block_rows):
+    monkeypatch.setattr("salesmill.llm.set_join._LONGEST_LINE_IN_TILE", 180)
     generator, few_words = random.Random(0), prose(9, 14).split()
     originals = [prose(seed, words) for seed, words in enumerate((4, 9, 10, 30, 400), 1000)]
 
