@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmill.session import checkpoint, settings
+from salesmill.session import checkpoint, new_folder, settings
 from salesmill.sources.inputs import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -67,6 +67,13 @@ def settle(rows: DataFrame) -> DataFrame:
         return checkpoint(rows.select("*"))
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as a Parquet table in the shared folder, which is smaller than a checkpoint and is read by column."""
+    path = new_folder(rows.sparkSession, label)
+    rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, also where ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), body)[0]

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.llm.arrays import Batches, ranges, slices
-from salesmill.llm.corpus import settle, texts
+from salesmill.llm.corpus import settle, stored, texts
 from salesmill.llm.tokenizing import SLICE_BYTES, Encoder, id_bytes, shipped_encoder
-from salesmill.session import new_folder
 
 SEQUENCE_TOKENS = 4096
 
@@ -61,11 +60,8 @@ class Packer:
         ``docs`` is read by the corpus rules: a null or empty text is a piece of ``end_id`` alone, rows without an id
         are left out, rows that share one count once, other columns are ignored, and no rows give no pieces.
         """
-        spark, path = docs.sparkSession, new_folder(docs.sparkSession, "pieces")
-        encoder = shipped_encoder(spark, tokenizer_file)
-        pieces = texts(docs).mapInArrow(partial(_pieces, encoder, end_id, self.capacity), _PIECE)
-        pieces.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
-        return spark.read.schema(_PIECE).parquet(path)
+        encoder = shipped_encoder(docs.sparkSession, tokenizer_file)
+        return stored(texts(docs).mapInArrow(partial(_pieces, encoder, end_id, self.capacity), _PIECE), "pieces")
 
     def place(self, pieces: DataFrame) -> DataFrame:
         """Each piece's ``sequence_id`` and its ``offset`` there; the pieces of a sequence leave no gap from 0.

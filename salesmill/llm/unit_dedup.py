@@ -1,14 +1,17 @@
 """Removing repeated passages by hashing lines or paragraphs: of equal units, only the earliest stays.
 
 A passage that is pasted into the middle of a line makes that line unique. So by default the sentences of a unit are
-units as well, and such a passage loses its whole sentences.
+units as well, and such a passage loses its whole sentences. A line or sentence that is too short to be evidence on its
+own is hashed together with its neighbours, so it goes where it is part of a longer repeat, and stays elsewhere.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 from typing import Literal
 
 import numpy as np
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.llm.arrays import Batches, slices
-from salesmill.llm.corpus import one_row_per_document, settle, texts, whole_text
+from salesmill.llm.corpus import one_row_per_document, settle, stored, texts, whole_text
 from salesmill.llm.spans import cut_out
 
 MIN_CHARS = 30
@@ -31,6 +34,7 @@ _SENTENCE_END = re.compile(r"[.!?] +|[。！？]")
 
 _UNIT = "digest_high bigint, digest_low bigint, rank double, doc_id bigint, start bigint, end bigint"
 _DIGEST = ["digest_high", "digest_low"]
+_PLACE = ["doc_id", "start", "end"]
 _SLICE_BYTES = 2**21
 
 
@@ -46,17 +50,19 @@ def repeated_units(
 
     Offsets count the code points of the original text. Units are compared by a 128-bit digest, without regard to case
     or to the kind and amount of white space; those that then have fewer than ``min_chars`` are equal by chance too
-    often, and are not compared. Earlier means a lower ``rank`` (a number computed from the document's columns, null
-    last), then a lower ``doc_id``, then a lower offset.
+    often, and are compared only together with enough of those before or after them. Earlier means a lower ``rank`` (a
+    number computed from the document's columns, null last), then a lower ``doc_id``, then a lower offset. A unit
+    that overlaps the kept one is no repeat of it.
     """
     ranks = F.coalesce((F.lit(0) if rank is None else rank).cast("double"), F.lit(float("inf"))).alias("rank")
     ranked = one_row_per_document(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), ranks))
-    units = settle(ranked.mapInArrow(partial(_digest_units, _UNIT_ENDS[unit], sentences, max(min_chars, 1)), _UNIT))
-    earliest = F.min(F.struct("rank", "doc_id", "start")).alias("kept")
+    digest = partial(_digest_units, _UNIT_ENDS[unit], sentences, max(min_chars, 1))
+    units = stored(ranked.mapInArrow(digest, _UNIT), "units")
+    earliest = F.min(F.struct("rank", *_PLACE)).alias("kept")
     repeated = units.groupBy(*_DIGEST).agg(earliest, F.count("*").alias("copies")).where("copies > 1")
-    kept = settle(repeated.selectExpr(*_DIGEST, "kept.doc_id AS kept_doc_id", "kept.start AS kept_start"))
-    later = units.join(kept, _DIGEST).where("doc_id != kept_doc_id OR start != kept_start")
-    return settle(later.select("doc_id", "start", "end", "kept_doc_id", "kept_start"))
+    kept = settle(repeated.selectExpr(*_DIGEST, *(f"kept.{name} AS kept_{name}" for name in _PLACE)))
+    later = units.join(kept, _DIGEST).where("doc_id != kept_doc_id OR start >= kept_end")
+    return settle(later.select(*_PLACE, "kept_doc_id", "kept_start"))
 
 
 def remove_repeated_units(
@@ -79,23 +85,42 @@ def _digest_units(unit_end: re.Pattern, sentences: bool, min_chars: int, batches
     for batch in slices(batches, _SLICE_BYTES):
         places, digests = [], []
         for row, text in enumerate(batch["text"].to_pylist()):
-            for start, end in _units(text, unit_end, sentences):
-                if end - start >= min_chars and len(plain := " ".join(text[start:end].split())) >= min_chars:
-                    places += row, start, end
-                    digests.append(xxhash.xxh3_128_digest(plain.casefold().encode()))
+            for start, end, plain in _units(text, unit_end, sentences, min_chars):
+                places += row, start, end
+                digests.append(xxhash.xxh3_128_digest(plain.casefold().encode()))
         high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
         rows, starts, ends = np.array(places, np.int64).reshape(-1, 3).T
         owners = {name: batch[name].take(rows) for name in ("rank", "doc_id")}
         yield pa.record_batch({"digest_high": high, "digest_low": low, **owners, "start": starts, "end": ends})
 
 
-def _units(text: str, unit_end: re.Pattern, sentences: bool) -> Iterator[tuple[int, int]]:
-    for start, end in _pieces(text, unit_end, 0, len(text)):
-        yield start, end
-        if sentences:
-            inner = _pieces(text, _SENTENCE_END, start, start + len(text[start:end].rstrip()))
-            if len(inner) > 1:
-                yield from inner
+def _units(text: str, unit_end: re.Pattern, sentences: bool, min_chars: int) -> Iterator[tuple[int, int, str]]:
+    outer = _pieces(text, unit_end, 0, len(text))
+    yield from _long_enough(text, outer, min_chars)
+    for start, end in outer if sentences else ():
+        whole = start, start + len(text[start:end].rstrip())
+        if len(inner := _pieces(text, _SENTENCE_END, *whole)) > 1:
+            yield from (run for run in _long_enough(text, inner, min_chars) if run[:2] != whole)
+
+
+def _long_enough(text: str, pieces: list[tuple[int, int]], min_chars: int) -> Iterator[tuple[int, int, str]]:
+    """The shortest runs of pieces with ``min_chars`` that begin or end with each piece: start, end and spaced words."""
+    worded = [(start, end, plain) for start, end in pieces if (plain := " ".join(text[start:end].split()))]
+    short = []
+    for number, piece in enumerate(worded):
+        if len(piece[2]) >= min_chars:
+            yield piece
+        else:
+            short.append(number)
+    if not short:
+        return
+    starts, ends, plains = zip(*worded)
+    offsets = list(accumulate((len(plain) + 1 for plain in plains), initial=0))
+    runs = {(number, bisect_right(offsets, offsets[number] + min_chars)) for number in short}
+    runs |= {(bisect_left(offsets, offsets[number + 1] - min_chars) - 1, number + 1) for number in short}
+    for first, stop in runs:
+        if first >= 0 and stop <= len(plains):
+            yield starts[first], ends[stop - 1], " ".join(plains[first:stop])
 
 
 def _pieces(text: str, ending: re.Pattern, start: int, end: int) -> list[tuple[int, int]]:

@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -103,6 +104,34 @@ def test_the_earliest_unit_stays_and_offsets_are_the_originals(spark):
     assert (rows[23].length, rows[23].n_removed) == (len(more[23]), len(sentence))
 
 
+def test_short_units_go_within_a_longer_repeat_and_stay_elsewhere(spark):
+    passage = "Yes. No. This sentence is long enough to count alone. So it is. "
+    menu = "Home\nNews\nAbout us\nContact\nSign in\nHelp\n"
+    texts = {
+        1: f"First. {passage}One.\n{menu}a",
+        2: f"Second. {passage}Two.\n{menu}b",
+        3: "Third. Yes. No. Three. So it is.\nHome\nNews\nc",
+    }
+    rows = by_id(remove_repeated_units(corpus(spark, texts)))
+    assert {doc_id: row.text for doc_id, row in rows.items()} == texts | {2: "Second. Two.\nb"}
+
+
+@pytest.mark.parametrize("min_chars", [1, 6, 13])
+def test_a_line_goes_if_any_long_enough_run_of_lines_around_it_occurred_before(spark, min_chars):
+    generator, first_ends, expected = random.Random(min_chars), {}, {}
+    lines_of = {doc_id: generator.choices(["a", "bb", "c d", "e" * 6, "f" * 13], k=12) for doc_id in range(40)}
+    for doc_id, lines in lines_of.items():
+        repeated = set()
+        for first, stop in combinations(range(len(lines) + 1), 2):
+            run = " ".join(lines[first:stop])
+            if len(run) >= min_chars and first_ends.setdefault(run, (doc_id, stop)) <= (doc_id, first):
+                repeated.update(range(first, stop))
+        expected[doc_id] = "".join(f"{line}\n" for number, line in enumerate(lines) if number not in repeated)
+    docs = corpus(spark, {doc_id: "\n".join([*lines, ""]) for doc_id, lines in lines_of.items()})
+    rows = by_id(remove_repeated_units(docs, min_chars=min_chars))
+    assert {doc_id: row.text for doc_id, row in rows.items()} == expected
+
+
 def test_a_rank_decides_which_paragraph_stays(spark):
     first, second = prose(1, 10), prose(2, 10)
     texts = {1: f"{first}\n{second}\n \nend", 2: f"intro\n\n{first} {second}", 3: f"{first}\n\n{second}"}
