@@ -3,7 +3,8 @@
 Tokens, which are words and runs of punctuation, are hashed into buckets singly and in pairs. One multinomial over the
 buckets is counted on trusted documents, and one on the whole raw corpus. A document's score is the logarithm of how
 much likelier its n-grams are under the first, per n-gram. Text like the trusted one scores about 0, and text of a kind
-that only the raw corpus has scores far below.
+that only the raw corpus has scores far below. All pairs of a token with itself share one bucket: each is rare, but
+together they give away text that stutters.
 
 Everything is a Spark expression; no Python runs on the executors, and no text is shuffled.
 """
@@ -11,6 +12,7 @@ Everything is a Spark expression; no Python runs on the executors, and no text i
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +31,7 @@ MAX_REPEAT_PERCENT = 30
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 8
+_STUTTER = 0
 
 # Weights are whole thousandths, so that a score does not depend on the order of its additions.
 _WEIGHT_UNIT = 1000
@@ -113,8 +116,11 @@ class QualityModel:
 
 
 def _ngrams(text: Column) -> Column:
+    def pair(first: Column, second: Column) -> Column:
+        return F.when(first == second, _STUTTER).otherwise(F.xxhash64(first, second))
+
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return let(_window_hashes(tokens, 1), lambda singles: F.concat(singles, _doubled(singles, 1)))
+    return let(_window_hashes(tokens, 1), lambda singles: F.concat(singles, _doubled(singles, 1, pair)))
 
 
 def _window_hashes(items: Column, width: int) -> Column:
@@ -124,10 +130,10 @@ def _window_hashes(items: Column, width: int) -> Column:
     return let(_window_hashes(items, width // 2), lambda halves: _doubled(halves, width // 2))
 
 
-def _doubled(hashes: Column, width: int) -> Column:
+def _doubled(hashes: Column, width: int, join: Callable[[Column, Column], Column] = F.xxhash64) -> Column:
     count = F.greatest(F.size(hashes) - width, F.lit(0))
     halves = F.slice(hashes, 1, count), F.slice(hashes, width + 1, count)
-    return F.zip_with(*halves, lambda first, second: F.xxhash64(first, second))
+    return F.zip_with(*halves, lambda first, second: join(first, second))
 
 
 def _surplus(values: Column) -> Column:

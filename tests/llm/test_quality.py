@@ -63,6 +63,18 @@ def test_the_score_is_the_mean_log_ratio_of_the_smoothed_frequencies(spark):
         assert rows[doc_id].score == pytest.approx(sum(ratios) / len(ratios), abs=0.001)
 
 
+def test_stuttering_is_rejected_also_in_words_that_never_stuttered_before(spark):
+    def stuttering(text: str) -> str:
+        return " ".join(word for word in text.split() for _ in range(5))
+
+    # The junk is made up for the test.
+    clean = {number: prose(number, 200) for number in range(20)}
+    model = QualityModel.fit(corpus(spark, clean | {20: stuttering(prose(20, 60))}), corpus(spark, clean))
+    unseen = " ".join(sorted(set(prose(0, 60).split()) - set(prose(20, 60).split())))
+    rows = by_id(model.assess(corpus(spark, {1: stuttering(unseen), 2: f"{unseen} very very good"})))
+    assert [(rows[doc_id].base_failed, rows[doc_id].kept) for doc_id in (1, 2)] == [(False, False), (False, True)]
+
+
 def test_an_empty_corpus_gives_no_verdicts(spark):
     nothing = corpus(spark, {})
     assert QualityModel.fit(nothing, nothing).assess(nothing).collect() == []
