@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmill.operators.lookup import Lookup
 from salesmill.session import checkpoint, new_folder, settings
 from salesmill.sources.inputs import table_path
 
@@ -47,6 +48,16 @@ def one_row_per_document(docs: DataFrame) -> DataFrame:
     return identified.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
+def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among the distinct ``ids``, with all their columns.
+
+    The ids are measured, and texts are shuffled only if there are too many to broadcast.
+    """
+    dropped = Lookup(ids, ["doc_id"])
+    listed = F.broadcast(dropped.table) if dropped.is_small else dropped.table
+    return one_row_per_document(docs).join(listed, "doc_id", "left_anti")
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of each document under the corpus rules; neither is null."""
     return one_row_per_document(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.llm.arrays import Batches, slices
-from salesmill.llm.corpus import one_row_per_document, settle, texts, whole_text
+from salesmill.llm.corpus import settle, texts, whole_text, without_documents
 from salesmill.llm.qgram_filter import Normaliser, PassageIndex
 
 BLOCK_PASSAGES = 25_000
@@ -90,8 +90,7 @@ def leak_report(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRu
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The documents that ``leak_report`` finds clean, with all their columns."""
-    leaking = find_leaks(docs, benchmark, rules).select("doc_id").distinct()
-    return one_row_per_document(docs).join(leaking, "doc_id", "left_anti")
+    return without_documents(docs, find_leaks(docs, benchmark, rules).select("doc_id").distinct())
 
 
 def _passage_blocks(benchmark: DataFrame, rules: LeakRules, block_passages: int) -> Iterator[pa.Table]:

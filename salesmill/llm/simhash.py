@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmill.llm.arrays import Batches, slices
 from salesmill.llm.components import components
-from salesmill.llm.corpus import one_row_per_document, settle, texts
+from salesmill.llm.corpus import settle, texts, without_documents
 from salesmill.llm.pigeonring import close_links
 
 SHINGLE_WORDS = 3
@@ -52,8 +52,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The document with the smallest id of each component of ``near_duplicates``, with all its columns."""
-    firsts = near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
-    return one_row_per_document(docs).join(settle(firsts), "doc_id", "left_semi")
+    copies = near_duplicates(docs, shingle_words, max_distance).where("doc_id != component_id")
+    return without_documents(docs, copies.select("doc_id"))
 
 
 def _fingerprint_all(shingle_words: int, batches: Batches) -> Batches:
