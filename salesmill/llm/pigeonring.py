@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.functions.literals import literal_rows
+from salesmill.functions.literals import literal
 from salesmill.llm.arrays import Batches, columns, pairs_within, whole_groups
 from salesmill.llm.components import LINK, stars
 from salesmill.llm.corpus import settle
@@ -76,9 +76,11 @@ def rings_over(agreed: int, max_distance: int) -> list[Ring]:
 
 
 def _entries(pending: DataFrame, rings: Sequence[Ring]) -> DataFrame:
-    rows = [{"ring": number, "agreed": ring.agreed, "key_mask": ring.key_mask} for number, ring in enumerate(rings)]
-    table = literal_rows(pending.sparkSession, rows, "ring int, agreed bigint, key_mask bigint")
-    return pending.join(F.broadcast(table), "agreed").selectExpr(
+    """Each fingerprint once per ring over the bits that it has not ``agreed`` on. Those rings stand side by side."""
+    rows = [{"ring": number, "key_mask": ring.key_mask} for number, ring in enumerate(rings)]
+    first = F.array_position(literal([ring.agreed for ring in rings], "array<bigint>"), F.col("agreed")).cast("int")
+    own = F.slice(literal(rows, "array<struct<ring int, key_mask bigint>>"), first, len(rings[0].chains))
+    return pending.select("node", "fingerprint", F.inline(own)).selectExpr(
         "xxhash64(ring, fingerprint & key_mask) AS bucket", "ring", "key_mask", "node", "fingerprint"
     )
 

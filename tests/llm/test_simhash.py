@@ -16,7 +16,7 @@ from salesmill.llm import queries
 from salesmill.llm.components import components
 from salesmill.llm.pigeonring import close_links
 from salesmill.llm.simhash import near_duplicates
-from tests.llm.samples import ODD_TEXTS, WORD, by_id, corpus, odd_corpus, prose, reworded, stored_texts
+from tests.llm.samples import ODD_TEXTS, WORD, by_id, corpus, odd_corpus, physical_plan, prose, reworded, stored_texts
 
 
 def fingerprint(text: str) -> int:
@@ -67,6 +67,11 @@ def test_splitting_crowded_buckets_loses_no_link(spark, max_distance, bucket_row
     assert smallest_reachable(prints, links) == all_pairs_components(prints, max_distance)
 
 
+def test_fingerprints_reach_their_buckets_without_a_join(spark):
+    nodes = spark.range(100).selectExpr("id AS node", "xxhash64(id) AS fingerprint")
+    assert not re.search("Join|Cartesian", physical_plan(close_links(nodes, max_distance=2)))
+
+
 def test_components_of_a_path_and_a_hub_that_no_task_holds_whole(spark):
     nodes = random.Random(0).sample(range(-500, 500), 120)
     links = [*zip(nodes[:40], nodes[1:41]), *((nodes[50], node) for node in nodes[51:]), (nodes[45], nodes[45])]
