@@ -5,10 +5,15 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 
 Odd rows follow the corpus rules of ``salesmill.llm.corpus`` in every stage: a null text is empty, a text of any length
 is read whole, rows without a ``doc_id`` go, rows that share one count once, and no rows give no rows.
+
+As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT``. Submitting it again resumes a run that stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +23,8 @@ from salesmill.llm.line_dedup import drop_similar_lines
 from salesmill.llm.packing import Packer
 from salesmill.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, quality_model, tokenizer_file
 from salesmill.llm.simhash import drop_near_duplicates
-from salesmill.session import new_folder
+from salesmill.llm.stages import run_stages
+from salesmill.session import build_session, new_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +65,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages. Each result is written to the shared folder and read from there."""
-    folder, docs = new_folder(spark, "corpus"), read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages. Each result is written as Parquet, and read again for the next stage.
+
+    The results go to ``output_dir``, where finished stages are not run again, or else to a new shared folder.
+    """
+    return run_stages(spark, STAGES, sf_dir, output_dir or new_folder(spark, "corpus"))
+
+
+def main() -> None:
+    """Run the pipeline between the folders that the command line names, logging how many rows each stage leaves."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a text corpus.")
+    parser.add_argument("tables", help="folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the result of each stage, which progress.json lists")
+    args = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("salesmill").setLevel(logging.INFO)
+    run(build_session(), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
