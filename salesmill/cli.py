@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from salesmill.operators.quality import null_key_rows
 from salesmill.plans import exchange, gold, medallion, models, views, withdrawal
 from salesmill.session import build_session
-from salesmill.sources.csv_files import read_lines
+from salesmill.sources.csv_files import read_lines, read_records
 from salesmill.sources.database import SETTINGS_PREFIX, Database
 from salesmill.sources.inputs import arriving_files, read_typed_sales
 from salesmill.sources.lake import Lake
@@ -72,6 +72,11 @@ def withdraw(lake: Lake, args: argparse.Namespace) -> None:
     withdrawal.withdraw_file(lake, args.file_name)
 
 
+def replace(lake: Lake, args: argparse.Namespace) -> None:
+    """Load a corrected CSV file in place of a wrongly delivered one."""
+    medallion.replace_file(lake, args.file_name, read_records(lake.spark, args.source), args.delivery)
+
+
 def export(lake: Lake, args: argparse.Namespace) -> None:
     """Copy the layers into the database that the session's settings name."""
     exchange.export(lake, _database(lake.spark)).drop("column_names").show()
@@ -121,7 +126,9 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     add_with_source(run).add_argument("--view-database", help="catalog database for permanent views")
-    add_with_source(ingest).add_argument("--delivery", required=True, help="a name that no other delivery has")
+    replacing = add(replace)
+    for loading in (add_with_source(ingest), replacing):
+        loading.add_argument("--delivery", required=True, help="a name that no other delivery has")
     watching = add(watch)
     watching.add_argument("source", help="folder into which whole files are moved")
     watching.add_argument("--every", help="keep running, and look this often, such as '10 minutes'")
@@ -131,7 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("--ignore-case", action="store_true", help="group names that differ only in case together")
     for showing in (querying, add(takeover)):
         showing.add_argument("--rows", type=int, default=50, help="how many rows to show")
-    add(withdraw).add_argument("file_name", help="the file as Bronze names it")
+    for removing in (add(withdraw), replacing):
+        removing.add_argument("file_name", help="the wrong file, as Bronze names it")
+    replacing.add_argument("source", help="the corrected CSV file")
     for command in (retrain, quarantine, export):
         add(command)
     return parser

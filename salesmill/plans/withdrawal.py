@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import functions as F
 
@@ -14,14 +15,17 @@ log = logging.getLogger(__name__)
 _PLAN = "withdrawal/plan"
 
 
-def withdraw_file(lake: Lake, file_name: str) -> list[int]:
+def withdraw_file(lake: Lake, file_name: str, only_from: Collection[str] | None = None) -> list[int]:
     """Make Bronze, Silver and Gold what they would be without the file, and return the months that it had rows in.
 
     The other rows of those months are set aside before Bronze is touched, so an interrupted withdrawal loses nothing:
     the next call finishes it first. The file still counts as received, and a watched folder will not load it again.
+    It is taken out of every delivery that brought it, or ``only_from`` the given ones.
     """
     finish_withdrawal(lake)
     is_withdrawn = F.col("file_name").eqNullSafe(file_name)
+    if only_from is not None:
+        is_withdrawn &= F.col("delivery").isin(list(only_from))
     found = lake.bronze.read().where(is_withdrawn).agg(F.collect_set("delivery"), F.collect_set("period_key"))
     deliveries, months = map(sorted, found.first())
     if months:

@@ -186,6 +186,10 @@ class Lake:
         """The record that is written when all tables of the delivery ``name`` have been."""
         return self.record(f"deliveries/{_plain('delivery', name)}")
 
+    def superseded_by(self, delivery: str) -> Record:
+        """The record that names the deliveries whose version of a file ``delivery`` replaces."""
+        return self.record(f"replacements/{_plain('delivery', delivery)}")
+
     def deliveries(self) -> set[str]:
         """The names of the recorded deliveries."""
         return {path.rpartition("/")[2] for path in matching(self.spark, self.path("deliveries/*"))}

@@ -99,6 +99,9 @@ def test_the_command_line_runs_resumes_ingests_queries_and_exports(spark, lake,
     assert_same_rows(exchange.GOLD.read(database).select(*GOLD_COLUMNS), spark.table(views.SALES_VIEW))
     command("withdraw", lake.bronze.read().where("delivery = 'late'").first().file_name)
     assert lake.gold.read().count() == 21
+    wrong = lake.bronze.read_months([202402]).first().file_name
+    command("replace", wrong, write_csv(tmp_path / "corrected.csv", JANUARY), "--delivery", "corrected")
+    assert rows_per_month(spark).keys() == {1, 3}
 
 
 def test_a_failed_stage_raises_and_the_next_run_builds_only_what_is_missing(spark, lake, monkeypatch):
@@ -171,6 +174,31 @@ def test_an_interrupted_withdrawal_is_finished_without_losing_other_files(spark,
     assert_same_rows(lake.gold.read().select("month", "line_name"), [(1, None), (2, "DRILLS")])
 
 
+def test_repeating_a_replacement_finishes_it_and_never_undoes_a_later_one(spark, lake, monkeypatch):
+    def replace(delivery: str, *sales: dict) -> list[int]:
+        return medallion.replace_file(lake, "wrong", csv_delivery(spark, {"wrong": list(sales)}), delivery)
+
+    files = {"kept": [JANUARY], "wrong": [JANUARY | {"cost_amount": "1"}]}
+    medallion.run_stages(lake, lambda: csv_delivery(spark, files), last_stage="gold")
+    with killed_after_writing(monkeypatch, lake.path("withdrawal")):
+        replace("second", FEBRUARY)
+    assert replace("second", FEBRUARY) == [202401, 202402]
+    assert rows_per_month(spark) == {1: 1, 2: 1}
+    replace("third", MARCH)
+    replace("second", FEBRUARY)
+    assert rows_per_month(spark) == {1: 1, 3: 1}
+
+
+def test_a_file_is_not_replaced_by_one_that_cannot_be_loaded(spark, lake):
+    good = csv_delivery(spark, {"wrong": [JANUARY]})
+    bronze.build(lake, lambda: good)
+    stored, bad_header = files_of(lake.root), samples.records(spark, {"wrong": ["x", "y"]})
+    for corrected, delivery in ((bad_header, "new"), (good.limit(0), "new"), (good, bronze.FIRST_DELIVERY)):
+        with pytest.raises(ValueError, match="replaced"):
+            medallion.replace_file(lake, "wrong", corrected, delivery)
+    assert files_of(lake.root) == stored
+
+
 @pytest.mark.parametrize("database", [None, "early"])
 def test_views_that_were_published_on_an_empty_lake_show_later_sales(spark, lake, database):
     spark.sql("CREATE DATABASE IF NOT EXISTS early")
