@@ -25,6 +25,7 @@ _SET = """digest_high bigint, digest_low bigint, doc_id bigint, line_no int, siz
           parity_low bigint, prefix array<bigint>"""
 _COUNTS = "block bigint, counts binary"
 _COUNT_BLOCKS = 64
+_TASKS_PER_SUM = 1024
 _SLICE_BYTES = 2**18
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -58,9 +59,12 @@ def frequency_levels(docs: DataFrame, slots: int = RARITY_SLOTS) -> np.ndarray:
     """How often the words of each hash slot occur in all texts, on a logarithmic scale on which 0 is at most once.
 
     Any fixed order of the words gives the same join, so words that share a slot cost time but never a match.
+    The tasks' counts are added in groups first, so that no task has to read a block from each of the others.
     """
-    partial_counts = docs.select("text").mapInArrow(partial(_count_words, slots), _COUNTS)
-    totals = partial_counts.repartition("block").mapInArrow(_add_counts, _COUNTS).toArrow()
+    per_task = docs.select("text").mapInArrow(partial(_count_words, slots), _COUNTS)
+    grouped = per_task.selectExpr("*", f"spark_partition_id() DIV {_TASKS_PER_SUM} AS task_group")
+    per_group = grouped.repartition("block", "task_group").mapInArrow(_add_counts, _COUNTS)
+    totals = per_group.repartition("block").mapInArrow(_add_counts, _COUNTS).toArrow()
     counts = np.zeros((_COUNT_BLOCKS, slots // _COUNT_BLOCKS), np.float32)
     counts[totals["block"].to_numpy()] = [np.frombuffer(row, np.float32) for row in totals["counts"].to_pylist()] or 0
     return _level(counts.ravel())

@@ -18,7 +18,7 @@ from salesmill.llm.line_dedup import similar_line_report
 from salesmill.llm.suffix_dedup import remove_repeated_strings
 from salesmill.llm.suffix_sorting import bucket_pointers
 from salesmill.llm.unit_dedup import remove_repeated_units, repeated_units
-from salesmill.llm.word_sets import word_sets
+from salesmill.llm.word_sets import frequency_levels, word_sets
 from tests.llm.samples import ODD_TEXTS, WORD, by_id, corpus, odd_corpus, prose, reworded, stored_texts
 
 
@@ -190,6 +190,15 @@ def test_matching_lines_of_only_frequent_words_share_one_of_their_few_keys(spark
     assert len(rows[5000].prefix) < 20 * rows[5000].size
 
 
+@pytest.mark.parametrize("tasks_per_sum", [1, 2, 1024])
+def test_words_are_counted_over_all_tasks_however_those_are_grouped(spark, monkeypatch, set_conf, tasks_per_sum):
+    monkeypatch.setattr("salesmill.llm.word_sets._TASKS_PER_SUM", tasks_per_sum)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = corpus(spark, dict.fromkeys(range(16), "often Often\nseldom") | {16: "once"})
+    levels = frequency_levels(docs, slots=2**12)
+    assert sorted(2 ** (levels[levels > 0] / 6)) == [16, 32]
+
+
 def test_without_similar_lines(spark, data_dir):
     rows = by_id(queries.without_similar_lines(spark, data_dir))
     expected = without_similar_lines(stored_texts(data_dir), Fraction(4, 5))
