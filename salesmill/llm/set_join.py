@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from salesmill.llm.arrays import Batches, columns, group_bounds, pairs_within, whole_groups
 from salesmill.llm.corpus import settle
 from salesmill.operators.lookup import Lookup
+from salesmill.session import settings
 
 BLOCK_ROWS = 2048
 LINE = ["doc_id", "line_no"]
@@ -37,6 +38,12 @@ _LONGEST_LINE_IN_TILE = 8192
 _LOWER_HALF = 2**32 - 1
 _NO_CANDIDATE = np.iinfo(np.int64).max
 
+# Postings have a fixed width, so their number bounds a batch. Under a byte limit Spark would measure it after each row.
+_BATCHES_BY_COUNT = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(_ROWS_PER_BATCH),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
+
 
 def later_matches(
     sets: DataFrame, fetch: Callable[[DataFrame], DataFrame], threshold: Fraction, block_rows: int = BLOCK_ROWS
@@ -50,7 +57,8 @@ def later_matches(
     bucket = F.shiftleft("key", 32) + F.zeroifnull(_share("blocks", 1) + 1)
     postings = crowded.join(_postings(sets), "left").select(bucket.alias("bucket"), *_DETAILS)
     screened = f"{_POSTING}, distance bigint, other_doc_id bigint, other_line_no int"
-    suspects = settle(_by_bucket(postings).mapInArrow(partial(_screen, threshold), screened))
+    with settings(sets.sparkSession, _BATCHES_BY_COUNT):
+        suspects = settle(_by_bucket(postings).mapInArrow(partial(_screen, threshold), screened))
     suspects = suspects.selectExpr("*", "shiftright(bucket, 32) AS key", f"bucket & {_LOWER_HALF} AS block")
     lines = settle(fetch(suspects))
 
