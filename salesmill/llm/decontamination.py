@@ -1,7 +1,7 @@
 """Finding the documents that quote a benchmark, also in other case, with other punctuation or with small edits.
 
-Benchmark items are cut into overlapping passages, so that a quote of part of an item is found too. The passages go to
-the executors in blocks of bounded size, and every block is searched for in all documents; no text is shuffled.
+A quote may be any part of an item, and start at any of its characters. The items go to the executors in blocks of
+bounded size, long ones in overlapping sections, and every block is searched for in all documents; no text is shuffled.
 """
 
 from __future__ import annotations
@@ -11,47 +11,48 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.llm.arrays import Batches, slices
+from salesmill.llm.arrays import Batches, group_bounds, slices
 from salesmill.llm.corpus import settle, texts, whole_text, without_documents
-from salesmill.llm.qgram_filter import Normaliser, PassageIndex
+from salesmill.llm.qgram_filter import Matches, Normaliser, PassageIndex, PlainTexts
 
 BLOCK_PASSAGES = 25_000
 
 _LEAK = "doc_id bigint, item_id bigint, start bigint, end bigint, edits int"
 _SLICE_BYTES = 2**19
+_SECTION_STARTS = 2**12
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """What counts as a quote, in characters of text that is reduced to lower-case letters, digits and single spaces.
 
-    A passage has ``passage_chars``, and one starts every ``stride`` characters of an item; a shorter item is one
-    passage, and one below ``min_chars`` is too common to be evidence. A document quotes a passage if it holds it with
-    at most ``error_rate`` edits per character. ``gram_chars`` is the q of the filter.
+    Any ``passage_chars`` characters in a row of an item are a passage; a shorter item is one passage, and one below
+    ``min_chars`` is too common to be evidence. A document quotes a passage if it holds it with at most ``error_rate``
+    edits per character. ``gram_chars`` is the q of the filter.
     """
 
     passage_chars: int = 80
-    stride: int = 20
     min_chars: int = 24
     error_rate: float = 1 / 16
     gram_chars: int = 12
 
     def __post_init__(self) -> None:
-        if not (1 <= self.gram_chars <= self.min_chars <= self.passage_chars and self.stride >= 1):
+        if not 1 <= self.gram_chars <= self.min_chars <= self.passage_chars:
             raise ValueError(f"Cannot search with {self}.")
         if not 0 <= self.error_rate * self.gram_chars < 1:
             raise ValueError("error_rate must be below 1 / gram_chars, or a quote need not share any q-gram.")
 
-    def passages(self, item: str) -> set[str]:
-        """The passages of a normalised item."""
+    def sections(self, item: str) -> set[str]:
+        """A normalised item in parts of bounded length, which overlap so that every passage lies whole in one."""
         if len(item) < self.min_chars:
             return set()
-        last = max(len(item) - self.passage_chars, 0)
-        return {item[start : start + self.passage_chars] for start in (*range(0, last, self.stride), last)}
+        starts = range(0, max(len(item) - self.passage_chars, 0) + 1, _SECTION_STARTS)
+        return {item[start : start + _SECTION_STARTS + self.passage_chars - 1] for start in starts}
 
 
 def find_leaks(
@@ -60,12 +61,13 @@ def find_leaks(
     """One row per document and item that it quotes, with the fewest ``edits`` of any of the quoted passages.
 
     ``start`` and ``end`` enclose all those passages, in code points of the original text. ``benchmark`` has an integer
-    ``item_id`` and a ``text``; items may be null, repeated or absent altogether.
+    ``item_id`` and a ``text``; items may be null, repeated or absent altogether. A block holds about as much text as
+    ``block_passages`` passages end to end.
     """
     docs = texts(docs)
     found = (
         settle(docs.mapInArrow(partial(_search, block, rules), _LEAK))
-        for block in _passage_blocks(benchmark, rules, block_passages)
+        for block in _section_blocks(benchmark, rules, block_passages)
     )
     extent = F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(*extent)
@@ -93,32 +95,44 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return without_documents(docs, find_leaks(docs, benchmark, rules).select("doc_id").distinct())
 
 
-def _passage_blocks(benchmark: DataFrame, rules: LeakRules, block_passages: int) -> Iterator[pa.Table]:
+def _section_blocks(benchmark: DataFrame, rules: LeakRules, block_passages: int) -> Iterator[pa.Table]:
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
-    passages = settle(items.mapInArrow(partial(_cut_items, rules), "item_id bigint, passage string").distinct())
-    blocks = max(math.ceil(passages.count() / block_passages), 1)
+    sections = settle(items.mapInArrow(partial(_cut_items, rules), "item_id bigint, section string").distinct())
+    chars = sections.agg(F.zeroifnull(F.sum(F.length("section")))).first()[0]
+    blocks = max(math.ceil(chars / (block_passages * rules.passage_chars)), 1)
     for block in range(blocks):
-        yield passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks)) == block).toArrow()
+        yield sections.where(F.pmod(F.xxhash64("item_id", "section"), F.lit(blocks)) == block).toArrow()
 
 
 def _cut_items(rules: LeakRules, batches: Batches) -> Batches:
     normalise = Normaliser()
     for batch in slices(batches, _SLICE_BYTES):
         items = normalise(batch["text"], gap=1).symbols.tobytes().decode("utf-32-le").split("\0")[1:-1]
-        cut = [(row, passage) for row, item in enumerate(items) for passage in rules.passages(item.strip())]
+        cut = [(row, section) for row, item in enumerate(items) for section in rules.sections(item.strip())]
         if cut:
-            rows, passages = map(list, zip(*cut))
-            yield pa.record_batch({"item_id": batch["item_id"].take(rows), "passage": passages})
+            rows, sections = map(list, zip(*cut))
+            yield pa.record_batch({"item_id": batch["item_id"].take(rows), "section": sections})
 
 
 def _search(block: pa.Table, rules: LeakRules, batches: Batches) -> Batches:
     if not len(block):
         return
-    normalise, index = Normaliser(), PassageIndex(block["passage"].to_pylist(), rules.gram_chars, rules.error_rate)
+    normalise, sections = Normaliser(), block["section"].to_pylist()
+    index = PassageIndex(sections, rules.gram_chars, rules.error_rate, rules.passage_chars)
     item_ids = block["item_id"].combine_chunks()
     for batch in slices(batches, _SLICE_BYTES):
         plain = normalise(batch["text"], gap=index.max_edits + 1)
         for found in index.search(plain.symbols):
-            rows, starts, ends = plain.locate(found.starts, found.ends)
-            ids = {"doc_id": batch["doc_id"].take(rows), "item_id": item_ids.take(found.passages)}
-            yield pa.record_batch(ids | {"start": starts, "end": ends, "edits": found.edits})
+            rows, merged = _merge(plain, found)
+            ids = {"doc_id": batch["doc_id"].take(rows), "item_id": item_ids.take(merged.passages)}
+            yield pa.record_batch(ids | {"start": merged.starts, "end": merged.ends, "edits": merged.edits})
+
+
+def _merge(plain: PlainTexts, found: Matches) -> tuple[np.ndarray, Matches]:
+    """One match per text and section, in original offsets, since a long quote matches at nearly every character."""
+    rows, starts, ends = plain.locate(found.starts, found.ends)
+    order = np.lexsort((found.passages, rows))
+    firsts = group_bounds(rows[order], found.passages[order])[:-1]
+    starts, edits = (np.minimum.reduceat(values[order], firsts) for values in (starts, found.edits))
+    ends = np.maximum.reduceat(ends[order], firsts)
+    return rows[order[firsts]], Matches(found.passages[order[firsts]], starts, ends, edits)

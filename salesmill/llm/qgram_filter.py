@@ -1,8 +1,8 @@
 """Finding passages in texts within a budget of edits, by the q-gram lemma (Rasmussen, Stoye and Myers, 2006).
 
 A passage of m characters and a stretch of text that are k edits apart share at least m - q + 1 - k * q q-grams, all on
-k + 1 neighbouring diagonals. So shared q-grams are counted in overlapping bands of diagonals, and only the bands that
-reach this bound are aligned.
+k + 1 neighbouring diagonals. So shared q-grams are counted in overlapping bands of diagonals, within a window that
+slides along the passage, and only the windows that reach this bound in a band are aligned.
 """
 
 from __future__ import annotations
@@ -71,36 +71,93 @@ class Matches(NamedTuple):
 class PassageIndex:
     """The q-grams of normalised passages, each of which has at least ``q`` characters.
 
-    A passage's budget is ``error_rate`` times its length, but never so large that no q-gram would have to survive.
+    Every stretch of ``window`` characters of a passage is searched for, and a shorter passage as a whole. Its budget is
+    ``error_rate`` times its length, but never so large that no q-gram would have to survive.
     """
 
-    def __init__(self, passages: Sequence[str], q: int, error_rate: float) -> None:
-        self._q = q
-        self._symbols = np.array(passages).view(np.uint32).reshape(len(passages), -1)
-        self._width = self._symbols.shape[1]
-        self._lengths = np.array(list(map(len, passages)))
+    def __init__(self, passages: Sequence[str], q: int, error_rate: float, window: int = sys.maxsize) -> None:
+        self._symbols, self._firsts, self._owners = _end_to_end(passages)
+        self._lengths = np.array([min(len(passage), window) for passage in passages])
+        self._width = int(self._lengths.max())
         self._budgets = np.minimum((self._lengths * error_rate).astype(int), self._lengths // q - 1)
         self.max_edits = int(self._budgets.max())
-        gram_counts = self._lengths - q + 1
-        self._least_hits = gram_counts - q * self._budgets
-        places = ranges(np.arange(len(passages)) * self._width, gram_counts)
-        hashes = gram_hashes(self._symbols.ravel(), q)[places]
+        self._gram_counts = self._lengths - q + 1
+        self._least_hits = self._gram_counts - q * self._budgets
+        offsets = map(_distinct_windows, passages, self._lengths.tolist())
+        self._windows = np.concatenate([first + starts for first, starts in zip(self._firsts, offsets)])
+        stops = self._windows + self._gram_counts[self._owners[self._windows]]
+        unseen = np.maximum(self._windows, np.r_[0, stops[:-1]])
+        self._grams = _Grams(self._symbols, ranges(unseen, stops - unseen), q)
+
+    def search(self, symbols: np.ndarray) -> Iterator[Matches]:
+        """Each window's best match in every band with one. Texts must be parted by a gap of over ``max_edits``."""
+        for windows, diagonals in self._promising_bands(symbols):
+            for first in range(0, len(windows), _BANDS_AT_ONCE):
+                chosen = slice(first, first + _BANDS_AT_ONCE)
+                yield self._align(symbols, windows[chosen], diagonals[chosen])
+
+    def _promising_bands(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each window with enough hits in a band, and that band's lowest diagonal. A band overlaps half of the next."""
+        half_band, size = self.max_edits + 1, len(self._symbols)
+        # Looking ahead by one window keeps all hits of a match together.
+        for positions, places in self._grams.hits(symbols, self._width + half_band):
+            keys = (positions - places + size) // half_band << 32 | places
+            keys = np.sort(np.concatenate([keys, keys + 2**32]))
+            places = keys & 2**32 - 1
+            passages = self._owners[places]
+            # The windows whose first hit this is start after the hit before, and must reach the last hit they need.
+            needed = np.arange(len(keys)) + self._least_hits[passages] - 1
+            leeway = self._gram_counts[passages] - (keys.take(needed, mode="clip") - keys)
+            leeway = np.minimum.reduce([leeway, np.diff(keys, prepend=-1), places - self._firsts[passages] + 1])
+            hits = np.flatnonzero((needed < len(keys)) & (leeway > 0))
+            low, high = np.searchsorted(self._windows, [places[hits] - leeway[hits], places[hits]], "right")
+            windows = self._windows[ranges(low, high - low)]
+            yield windows, (np.repeat(keys[hits] >> 32, high - low) - 1) * half_band - size + windows
+
+    def _align(self, symbols: np.ndarray, windows: np.ndarray, diagonals: np.ndarray) -> Matches:
+        """Align whole windows to any stretch of text within their bands, widened by the budget, all bands at once.
+
+        A cell holds its number of edits times the band's width, plus the column where its alignment began.
+        """
+        passages = self._owners[windows]
+        band, origins, lengths = 4 * self.max_edits + 2, diagonals - self.max_edits, self._lengths[passages]
+        text = symbols.take(origins + np.arange(band + self._width)[:, None], mode="clip")
+        cell = np.min_scalar_type((self._width + 2) * band).type
+        cells, edit = np.repeat(np.arange(band, dtype=cell)[:, None], len(windows), axis=1), cell(band)
+        for row, wanted in enumerate(self._symbols.take(windows + np.arange(self._width)[:, None], mode="clip")):
+            following = cells + edit * (text[row : row + band] != wanted)
+            np.minimum(following[:-1], cells[1:] + edit, out=following[:-1])
+            for left, right in pairwise(following):
+                np.minimum(right, left + edit, out=right)
+            np.copyto(cells, following, where=row < lengths)
+        edits, first_column = np.divmod(cells.min(axis=0).astype(np.int32), band)
+        found = Matches(passages, origins + first_column, origins + cells.argmin(axis=0) + lengths, edits)
+        return Matches(*(values[edits <= self._budgets[passages]] for values in found))
+
+
+class _Grams:
+    """The q-grams that start at the given ``places`` of some symbols, by their hashes."""
+
+    def __init__(self, symbols: np.ndarray, places: np.ndarray, q: int) -> None:
+        self._q = q
+        hashes = gram_hashes(symbols, q)[places]
         order = hashes.argsort()
         self._places, self._bounds = places[order].astype(np.int32), group_bounds(hashes[order])
         self._hashes = hashes[order[self._bounds[:-1]]]
         # Most q-grams of a text are in no passage, which one look at this table shows.
-        slot_bits = (16 * len(self._hashes)).bit_length()
+        slot_bits = (16 * len(self._hashes) + 1).bit_length()
         self._slot_shift, self._occupied = np.uint64(64 - slot_bits), np.zeros(2**slot_bits, bool)
         self._occupied[self._hashes >> self._slot_shift] = True
 
-    def search(self, symbols: np.ndarray) -> Iterator[Matches]:
-        """The best match in every band that holds one. Texts must be parted by a gap of over ``max_edits``."""
-        for passages, diagonals in self._promising_bands(symbols):
-            for first in range(0, len(passages), _BANDS_AT_ONCE):
-                chosen = slice(first, first + _BANDS_AT_ONCE)
-                yield self._align(symbols, passages[chosen], diagonals[chosen])
+    def hits(self, symbols: np.ndarray, overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The position in ``symbols`` and the place of every shared q-gram, in parts that overlap by some positions."""
+        positions, grams = map(np.concatenate, zip(*self._shared(symbols)))
+        firsts, counts = self._bounds[grams], self._bounds[grams + 1] - self._bounds[grams]
+        for low, high in pairwise(group_bounds(np.cumsum(counts) // _HITS_AT_ONCE)):
+            part = slice(low, np.searchsorted(positions, positions[high - 1] + overlap, "right"))
+            yield np.repeat(positions[part], counts[part]), self._places[ranges(firsts[part], counts[part])]
 
-    def _shared_grams(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _shared(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for first in range(0, len(symbols), _SYMBOLS_AT_ONCE):
             hashes = gram_hashes(symbols[first : first + _SYMBOLS_AT_ONCE + self._q - 1], self._q)
             positions = np.flatnonzero(self._occupied.take((hashes >> self._slot_shift).view(np.int64)))
@@ -108,35 +165,15 @@ class PassageIndex:
             known = self._hashes.take(grams, mode="clip") == hashes[positions]
             yield first + positions[known], grams[known]
 
-    def _promising_bands(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and the lowest diagonal of each band with enough hits. Each band overlaps half of the next."""
-        positions, grams = map(np.concatenate, zip(*self._shared_grams(symbols)))
-        firsts, counts = self._bounds[grams], self._bounds[grams + 1] - self._bounds[grams]
-        half_band = self.max_edits + 1
-        for low, high in pairwise(group_bounds(np.cumsum(counts) // _HITS_AT_ONCE)):
-            # Looking ahead by one passage keeps all hits of a match together.
-            part = slice(low, np.searchsorted(positions, positions[high - 1] + self._width + half_band))
-            passages, offsets = np.divmod(self._places[ranges(firsts[part], counts[part])], self._width)
-            halves = (np.repeat(positions[part], counts[part]) - offsets + self._width) // half_band
-            keys = passages.astype(np.int64) << 32 | halves
-            bands, hits = np.unique(np.concatenate([keys, keys + 1]), return_counts=True)
-            passages, upper_halves = np.divmod(bands[hits >= self._least_hits[bands >> 32]], 2**32)
-            yield passages, (upper_halves - 1) * half_band - self._width
-
-    def _align(self, symbols: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> Matches:
-        """Align whole passages to any stretch of text within their bands, widened by the budget, all bands at once.
 
-        A cell holds its number of edits times the band's width, plus the column where its alignment began.
-        """
-        band, origins, lengths = 4 * self.max_edits + 2, diagonals - self.max_edits, self._lengths[passages]
-        text = symbols.take(origins + np.arange(band + self._width)[:, None], mode="clip")
-        column = np.arange(band, dtype=np.int32)[:, None]
-        cells, edit = np.repeat(column, len(passages), axis=1), np.int32(band)
-        for row, wanted in enumerate(self._symbols[passages].T):
-            following = cells + edit * (text[row : row + band] != wanted)
-            np.minimum(following[:-1], cells[1:] + edit, out=following[:-1])
-            following = np.minimum.accumulate(following - edit * column) + edit * column
-            cells = np.where(row < lengths, following, cells)
-        edits, first_column = np.divmod(cells.min(axis=0), band)
-        found = Matches(passages, origins + first_column, origins + cells.argmin(axis=0) + lengths, edits)
-        return Matches(*(values[edits <= self._budgets[passages]] for values in found))
+def _end_to_end(passages: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols of all passages, the place of each passage's first, and the passage of each symbol."""
+    sizes = np.array(list(map(len, passages)))
+    owners = np.repeat(np.arange(len(passages), dtype=np.int32), sizes)
+    return np.frombuffer("".join(passages).encode("utf-32-le"), "<u4"), np.cumsum(sizes) - sizes, owners
+
+
+def _distinct_windows(passage: str, length: int) -> np.ndarray:
+    """Where each different stretch of ``length`` characters first starts."""
+    starts = {passage[start : start + length]: start for start in range(len(passage) - length, -1, -1)}
+    return np.sort(list(starts.values()))

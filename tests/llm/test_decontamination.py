@@ -61,6 +61,38 @@ def test_the_filter_finds_exactly_what_full_alignment_finds(monkeypatch, q, erro
     assert found == expected
 
 
+@pytest.mark.parametrize("hits_at_once", [2**20, 50])
+def test_a_sliding_window_finds_exactly_what_aligning_every_window_finds(monkeypatch, hits_at_once):
+    monkeypatch.setattr("salesmill.llm.qgram_filter._HITS_AT_ONCE", hits_at_once)
+    generator = random.Random(0)
+    passages = [prose(length, 40).replace(" ", "")[:length] for length in (20, 33, 70)] + ["abc" * 20]
+    parts = (generator.choice(passages)[generator.randrange(12) :][:45] for _ in range(80))
+    texts = [misspelled(part, generator.randrange(6), generator) for part in parts]
+    index = PassageIndex(passages, 6, 0.1, window=32)
+    plain, found = Normaliser()(pa.array(texts), gap=index.max_edits + 1), {}
+    for matches in index.search(plain.symbols):
+        for row, passage, edits in zip(plain.locate(*matches[1:3])[0], matches.passages, matches.edits):
+            found[row, passage] = min(edits, found.get((row, passage), edits))
+    windows = [{passage[at : at + 32] for at in range(max(len(passage) - 31, 1))} for passage in passages]
+    expected = {
+        (row, number): edits
+        for row, text in enumerate(texts)
+        for number, passage in enumerate(passages)
+        if (edits := min(fewest_edits(window, text) for window in windows[number])) <= min(len(passage), 32) // 10
+    }
+    assert 20 < len(expected) < 80
+    assert found == expected
+
+
+def test_a_quote_with_all_its_edits_may_start_at_any_character_of_a_long_item(spark):
+    item = prose(60, 1000).replace(" ", "")
+    starts = [*range(40), *range(4000, 4120), len(item) - 80]
+    # Deliberately corrupted quotes, made up for the test: five of their 80 characters are replaced.
+    texts = {start: "".join("y" if at % 16 == 8 else item[start + at] for at in range(80)) for start in starts}
+    leaks = find_leaks(corpus(spark, texts), benchmark(spark, [(1, item)]))
+    assert sorted(leaks.collect()) == [(start, 1, 0, 80, 5) for start in starts]
+
+
 def test_quotes_are_found_among_odd_rows(spark):
     item = prose(50, 45)
     more = {
