@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmill.llm.arrays import Batches, group_bounds, slices
 from salesmill.llm.corpus import settle, texts, whole_text, without_documents
-from salesmill.llm.qgram_filter import Matches, Normaliser, PassageIndex, PlainTexts
+from salesmill.llm.qgram_filter import Matches, Normaliser, PassageIndex, PlainTexts, WordRunIndex
 
 BLOCK_PASSAGES = 25_000
 
@@ -34,25 +35,32 @@ class LeakRules:
     Any ``passage_chars`` characters in a row of an item are a passage; a shorter item is one passage, and one below
     ``min_chars`` is too common to be evidence. A document quotes a passage if it holds it with at most ``error_rate``
     edits per character. ``gram_chars`` is the q of the filter.
+
+    A shorter part of an item, such as a line that outlived the others, is a quote if it is ``run_words`` or more
+    unchanged words in a row that have ``min_chars``.
     """
 
     passage_chars: int = 80
     min_chars: int = 24
     error_rate: float = 1 / 16
     gram_chars: int = 12
+    run_words: int = 8
 
     def __post_init__(self) -> None:
-        if not 1 <= self.gram_chars <= self.min_chars <= self.passage_chars:
+        if not (1 <= self.gram_chars <= self.min_chars <= self.passage_chars and self.run_words >= 1):
             raise ValueError(f"Cannot search with {self}.")
         if not 0 <= self.error_rate * self.gram_chars < 1:
             raise ValueError("error_rate must be below 1 / gram_chars, or a quote need not share any q-gram.")
 
     def sections(self, item: str) -> set[str]:
-        """A normalised item in parts of bounded length, which overlap so that every passage lies whole in one."""
+        """A normalised item in parts of bounded length, which overlap so that every passage lies whole in one.
+
+        Each has one more character on either side, a space at the item's ends, which shows whether a word was cut.
+        """
         if len(item) < self.min_chars:
             return set()
-        starts = range(0, max(len(item) - self.passage_chars, 0) + 1, _SECTION_STARTS)
-        return {item[start : start + _SECTION_STARTS + self.passage_chars - 1] for start in starts}
+        padded, starts = f" {item} ", range(0, max(len(item) - self.passage_chars, 0) + 1, _SECTION_STARTS)
+        return {padded[start : start + _SECTION_STARTS + self.passage_chars + 1] for start in starts}
 
 
 def find_leaks(
@@ -118,11 +126,12 @@ def _search(block: pa.Table, rules: LeakRules, batches: Batches) -> Batches:
     if not len(block):
         return
     normalise, sections = Normaliser(), block["section"].to_pylist()
-    index = PassageIndex(sections, rules.gram_chars, rules.error_rate, rules.passage_chars)
+    index = PassageIndex([text[1:-1] for text in sections], rules.gram_chars, rules.error_rate, rules.passage_chars)
+    runs = WordRunIndex(sections, rules.run_words, rules.min_chars, rules.passage_chars)
     item_ids = block["item_id"].combine_chunks()
     for batch in slices(batches, _SLICE_BYTES):
         plain = normalise(batch["text"], gap=index.max_edits + 1)
-        for found in index.search(plain.symbols):
+        for found in chain(index.search(plain.symbols), runs.search(plain.symbols)):
             rows, merged = _merge(plain, found)
             ids = {"doc_id": batch["doc_id"].take(rows), "item_id": item_ids.take(merged.passages)}
             yield pa.record_batch(ids | {"start": merged.starts, "end": merged.ends, "edits": merged.edits})

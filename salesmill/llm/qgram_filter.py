@@ -135,6 +135,37 @@ class PassageIndex:
         return Matches(*(values[edits <= self._budgets[passages]] for values in found))
 
 
+class WordRunIndex:
+    """Every run of ``words`` words in normalised passages, with as many more words as it needs to have ``min_chars``.
+
+    Only words with a space on both sides count, and runs of over ``max_chars`` are left to a ``PassageIndex``.
+    """
+
+    def __init__(self, passages: Sequence[str], words: int, min_chars: int, max_chars: int) -> None:
+        self._symbols, _, self._owners = _end_to_end(passages)
+        spaces = np.flatnonzero(self._symbols == _SPACE)
+        closing = np.maximum(np.arange(len(spaces)) + words, np.searchsorted(spaces, spaces + min_chars, "right"))
+        ends = spaces[closing[closing < len(spaces)]]
+        starts = spaces[: len(ends)] + 1
+        wanted = (self._owners[starts - 1] == self._owners[ends]) & (ends - starts <= max_chars)
+        starts, ends, text = starts[wanted], ends[wanted], "".join(passages)
+        self._lengths = np.zeros(len(text), np.int32)
+        self._lengths[starts] = ends - starts
+        distinct = {(owner, text[start:end]): start for owner, start, end in zip(self._owners[starts], starts, ends)}
+        self._grams = _Grams(self._symbols, np.fromiter(distinct.values(), int), min_chars)
+
+    def search(self, symbols: np.ndarray) -> Iterator[Matches]:
+        """Every occurrence of a run as whole words and without edits. Texts must be parted by a gap."""
+        for positions, places in self._grams.hits(symbols, overlap=0):
+            lengths = self._lengths[places]
+            equal = np.isin(symbols.take([positions - 1, positions + lengths], mode="clip"), (0, _SPACE)).all(axis=0)
+            for step in range(lengths.max()):
+                offsets = np.minimum(step, lengths - 1)
+                equal &= symbols.take(positions + offsets, mode="clip") == self._symbols[places + offsets]
+            found = Matches(self._owners[places], positions, positions + lengths, np.zeros_like(lengths))
+            yield Matches(*(values[equal] for values in found))
+
+
 class _Grams:
     """The q-grams that start at the given ``places`` of some symbols, by their hashes."""
 

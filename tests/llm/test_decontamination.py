@@ -101,14 +101,23 @@ def test_quotes_are_found_among_odd_rows(spark):
         22: misspelled(item, 8, random.Random(0)),
         23: f"{prose(51, 10)} {item[70:175]} {prose(52, 10)}",
         24: f"{item[:60]} {prose(53, 30)} yes",
+        25: f"{' '.join(item.split()[:7])} {prose(53, 30)} yes",
     }
     items = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "yes"), (None, ODD_TEXTS[4])])
     rows = by_id(leak_report(odd_corpus(spark, more), items))
     assert rows.keys() == (ODD_TEXTS | more).keys()
-    assert {doc_id for doc_id, row in rows.items() if row.contaminated} == {4, 20, 21, 22, 23}
+    assert {doc_id for doc_id, row in rows.items() if row.contaminated} == {4, 20, 21, 22, 23, 24}
     assert rows[20].leaks == [(1, 10, 10 + len(item), 0)]
 
 
+def test_eight_whole_words_in_a_row_are_a_quote_unless_they_are_too_short(spark):
+    words, digits = [f"w{number}x" for number in range(900)], " ".join("3141592653589793")
+    quotes = {start: " ".join(words[start : start + 8]) for start in range(len(words) - 7)} | {-1: digits[:25]}
+    clean = {-2: " ".join(words[:7]), -3: f"a{quotes[5]}", -4: f"{quotes[5]}a", -5: digits[:23]}
+    leaks = find_leaks(corpus(spark, quotes | clean), benchmark(spark, [(1, " ".join(words)), (1, f"{digits} " * 3)]))
+    assert sorted(leaks.collect()) == [(doc_id, 1, 0, len(text), 0) for doc_id, text in sorted(quotes.items())]
+
+
 def test_every_block_of_a_large_benchmark_is_searched_for(spark):
     texts = {number: prose(number, 25) for number in range(12)}
     leaks = find_leaks(corpus(spark, texts), benchmark(spark, list(texts.items())), block_passages=20)

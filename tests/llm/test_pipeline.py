@@ -53,6 +53,16 @@ def test_a_filtering_stage_keeps_the_columns_of_odd_rows(spark, folder, stage, d
     assert {doc_id: row.text or "" for doc_id, row in by_id(kept).items()} == expected
 
 
+def test_what_line_dedup_leaves_of_a_quote_is_still_found(spark, tmp_path):
+    first, inner, last = prose(60, 9), prose(61, 25), prose(62, 4)
+    item = f"{first}\n{inner}\n{last}"
+    corpus(spark, {0: item}).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    quoting = {number: f"{prose(number, 50)} {item} {prose(number + 10, 50)}" for number in (1, 2)}
+    shortened = corpus_pipeline.deduplicate_lines(spark, corpus(spark, quoting | {3: prose(3, 50)}), str(tmp_path))
+    assert f"{first}\n{last}" in by_id(shortened)[2].text
+    assert by_id(corpus_pipeline.decontaminate(spark, shortened, str(tmp_path))).keys() == {3}
+
+
 def test_the_last_stage_packs_odd_rows(spark, folder):
     pieces = corpus_pipeline.pack(spark, odd_corpus(spark), folder).collect()
     assert {piece.doc_id for piece in pieces} == set(ODD_TEXTS)
