@@ -14,7 +14,6 @@ from pyspark.sql.streaming import DataStreamReader
 from salesmill.operators.lookup import Lookup
 
 UNCLOSED_QUOTE = "unclosed_quote"
-MAX_FIELD_LINES = 10_000
 
 # A line up to its last closing quote: an odd run of quotes that does not stand at the start of a field.
 _THROUGH_LAST_CLOSING_QUOTE = r'(?s)^.*[^,"](?:"")*+"(?!")'
@@ -30,20 +29,22 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def read_records(spark: SparkSession, path: str, max_field_lines: int = MAX_FIELD_LINES) -> DataFrame:
+def read_records(spark: SparkSession, path: str, max_field_lines: int | None = None) -> DataFrame:
     """The CSV files at ``path`` as the records of ``to_records``."""
     return to_records(read_lines(spark.read, path), max_field_lines)
 
 
-def to_records(lines: DataFrame, max_field_lines: int = MAX_FIELD_LINES) -> DataFrame:
+def to_records(lines: DataFrame, max_field_lines: int | None = None) -> DataFrame:
     """Rows of ``file_name``, ``record_no``, ``csv_text`` and ``fault`` from the unshuffled rows of ``read_lines``.
 
-    A record's number is that of its first line, so the header's is 0. A quote that is not closed within
-    ``max_field_lines`` lines or before the file ends gives its own line the fault ``UNCLOSED_QUOTE``, and the lines
-    after it are records again.
+    A record's number is that of its first line, so the header's is 0. A quote that is not closed before the file ends
+    gives its own line the fault ``UNCLOSED_QUOTE``, and the lines after it are records again. A field may have any
+    number of lines, unless the caller sets ``max_field_lines`` to have longer ones count as unclosed.
     """
     numbered = _numbered(lines)
-    is_closed = F.expr(f"nvl(last_line - line_no < {max_field_lines}, false)")
+    is_closed = F.col("last_line").isNotNull()
+    if max_field_lines is not None:
+        is_closed &= F.col("last_line") - F.col("line_no") < max_field_lines
     members = _quoted_breaks(numbered).select(
         "file_name",
         F.col("line_no").alias("record_no"),

@@ -112,6 +112,13 @@ def test_a_quote_that_is_never_closed_costs_only_its_own_line(spark, lake, tmp_p
     assert rejected.collect() == [(11, "unclosed_quote", broken)]
 
 
+def test_a_closed_field_may_have_any_number_of_lines(spark, tmp_path, set_conf):
+    texts = ["h", '1,"' + "line\n" * 25_000 + 'end",2', "last"]
+    (tmp_path / "a.csv").write_text("\n".join(texts))
+    set_conf("spark.sql.files.maxPartitionBytes", 30_000)
+    assert read_texts(spark, tmp_path) == texts
+
+
 def test_a_quote_that_is_closed_too_late_counts_as_unclosed(spark, tmp_path):
     (tmp_path / "a.csv").write_text('h\n"a\nb\nc"\n"d\ne"')
     records = csv_files.read_records(spark, str(tmp_path), max_field_lines=2).orderBy("record_no")
