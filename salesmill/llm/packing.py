@@ -1,8 +1,9 @@
 """Packing documents into training sequences by hierarchical best fit, without cutting any that fits into one.
 
 The pieces are dealt into groups of bounded size, and each group is packed by best fit, longest piece first. Bins that
-are nearly full become sequences. The underfull bins of several groups meet as the items of one group on the next
-level, and so on up a tree. Only lengths take part: the ids are written once and joined to their places at the end.
+are nearly full become sequences. The underfull bins of several groups meet as the items of a group on the next
+level, and so on until no two of them fit together. Only lengths take part: the ids are written once and joined to
+their places at the end.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ _LEVEL_SHIFT, _GROUP_SHIFT = 56, 24
 class Packer:
     """Packs into sequences of at most ``capacity`` tokens.
 
-    One task packs about ``group_items`` items at a time, and ``fan_in`` groups feed one group of the next level.
-    A bin is nearly full if at most the share ``slack`` of it is free.
+    One task packs about ``group_items`` items at a time, and a level has up to ``fan_in`` times fewer groups than the
+    one below. A bin is nearly full if at most the share ``slack`` of it is free.
     """
 
     capacity: int = SEQUENCE_TOKENS
@@ -69,18 +70,25 @@ class Packer:
         Equal lengths are taken in the order of their ids, so the result does not depend on how the input is split.
         """
         groups = max(math.ceil(pieces.count() / self.group_items), 1)
-        group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group")
-        items = pieces.select(F.col("doc_id").alias("item"), "piece", "length", group)
-        levels = [self._pack_level(items, 0)]
+        levels = [self._pack_level(pieces.selectExpr("doc_id AS item", "piece", "length"), groups, 0)]
         while groups > 1:
-            groups = math.ceil(groups / self.fan_in)
-            as_items = ("bin AS item", "0 AS piece", "residual AS length", f"`group` DIV {self.fan_in} AS `group`")
-            levels.append(self._pack_level(levels[-1].where("residual > 0").selectExpr(*as_items), len(levels)))
+            bins = self._mergeable_bins(levels[-1])
+            if (count := bins.count()) < 2:
+                break
+            groups = max(math.ceil(groups / self.fan_in), math.ceil(count / self.group_items))
+            levels.append(self._pack_level(bins, groups, len(levels)))
         places = reduce(_nest, reversed(levels))
         return places.selectExpr("item AS doc_id", "piece", "bin AS sequence_id", "offset")
 
-    def _pack_level(self, items: DataFrame, level: int) -> DataFrame:
-        pack = partial(_pack_group, level, self.capacity, self.slack, self.group_items // self.fan_in)
+    def _mergeable_bins(self, level: DataFrame) -> DataFrame:
+        """A level's underfull bins as items, except those that have no room even for the emptiest, and so for none."""
+        bins = level.where("residual > 0").selectExpr("bin AS item", "0 AS piece", "residual AS length")
+        emptiest = bins.agg(F.zeroifnull(F.min("length"))).first()[0]
+        return bins.where(F.col("length") <= self.capacity - emptiest)
+
+    def _pack_level(self, items: DataFrame, groups: int, level: int) -> DataFrame:
+        pack = partial(_pack_group, level, self.capacity, self.slack)
+        items = items.withColumn("group", F.pmod(F.xxhash64("item", "piece"), F.lit(groups)))
         return settle(items.groupBy("group").applyInArrow(lambda group: pack(group), _PLACE))
 
 
@@ -109,19 +117,13 @@ def _pieces(encoder: Callable[[], Encoder], end_id: int, capacity: int, batches:
         yield pa.record_batch(pieces | {"length": np.diff(cuts), "ids": id_bytes(ids, cuts)})
 
 
-def _pack_group(level: int, capacity: int, slack: float, most_moved: int, items: pa.Table) -> pa.Table:
-    """Place the items of one group. The first item of a bin that moves up has the bin's fill as ``residual``.
-
-    The emptiest bins move up, as many as keep the next level's groups bounded. Best fit leaves no two bins that fit
-    together and at most one half empty, so the bins that stay behind as sequences have least to gain.
-    """
+def _pack_group(level: int, capacity: int, slack: float, items: pa.Table) -> pa.Table:
+    """Place the items of one group. The first item of an underfull bin has the bin's fill as ``residual``."""
     items = items.sort_by([("length", "descending"), ("item", "ascending"), ("piece", "ascending")])
     bins, offsets, fills = _best_fit(items["length"].to_pylist(), capacity)
-    emptiest = np.argsort(fills, kind="stable")[:most_moved]
-    moving = emptiest[fills[emptiest] < capacity * (1 - slack)]
     first_bin = level << _LEVEL_SHIFT | items["group"][0].as_py() << _GROUP_SHIFT
     places = {"item": items["item"], "piece": items["piece"], "bin": first_bin + bins, "offset": offsets}
-    residual = np.where((offsets == 0) & np.isin(bins, moving), fills[bins], 0)
+    residual = np.where((offsets == 0) & (fills[bins] < capacity * (1 - slack)), fills[bins], 0)
     return pa.table(places | {"group": items["group"], "residual": residual})
 
 
