@@ -6,13 +6,13 @@ cosine. Everything is a Spark expression; no Python runs on the executors, and n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.functions.literals import literal_rows
-from salesmill.llm.corpus import one_row_per_document, settle, whole_text
+from salesmill.llm.corpus import let, one_row_per_document, settle, whole_text
 from salesmill.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from salesmill.operators.lookup import Lookup
 
@@ -23,6 +23,7 @@ _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 _LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][^.]*(\.[0-9]+)?)?(\.(txt|md|rst))?$"
 _SENTENCE_END = r"\n|(?<=[.!?]) +"
 _PARAGRAPH_END = r"\n\s*\n"
+_COMMENT_EDGE = r"/\*|\*/|<!--|-->|\"{3}|'{3}"
 _COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;).*+\n?)++"
 
 
@@ -32,8 +33,9 @@ def scan_licenses(
     """One row per file with its ``license``, the ``evidence`` for it, its ``similarity`` and its ``source_path``.
 
     ``files`` is a corpus with a ``path`` whose folders are separated by slashes, and ``templates`` are pairs of a
-    licence's name and a text. Each sentence and each block of comments in a file is compared with every template,
-    wherever it stands; so are the paragraphs and the whole text of a file called ``LICENSE``, ``COPYING`` or the like.
+    licence's name and a text. Each sentence, block of comments and paragraph in a file is compared with every template,
+    wherever it stands; so are runs of paragraphs up to twice as long as the longest template, and the whole text of a
+    file called ``LICENSE``, ``COPYING`` or the like. A paragraph also ends where a comment or docstring begins or ends.
     Of those that reach ``min_similarity``, a grant beats a bare reservation of rights, then the higher similarity wins,
     then the first name. The evidence is ``header``, ``license_file`` or ``inherited``; without any, all four are null.
     A licence file that matches nothing is ``UNRECOGNISED``, and hides those further up.
@@ -68,7 +70,8 @@ def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_si
     rows = [{"template": number, "license": name, "text": text} for number, (name, text) in enumerate(templates)]
     known = literal_rows(files.sparkSession, rows, "template int, license string, text string")
     known = settle(vectors(known, "template", "license").withColumnRenamed("weight", "template_weight"))
-    passages = _passages(files, _key_terms(known, min_similarity))
+    longest = max((len(text.split()) for _, text in templates), default=0)
+    passages = _passages(files, _key_terms(known, min_similarity), 2 * longest)
     return (
         vectors(passages, "doc_id", "passage")
         .join(F.broadcast(known), "term")
@@ -89,14 +92,50 @@ def _key_terms(known: DataFrame, min_similarity: float) -> list[str]:
     return sorted({row.term for row in needed.select("term").collect()})
 
 
-def _passages(files: DataFrame, key_terms: list[str]) -> DataFrame:
-    """The numbered passages that could match a template."""
-    has_key_term = F.exists(_terms("text"), lambda term: term.isin(key_terms))
+def _passages(files: DataFrame, key_terms: list[str], run_terms: int) -> DataFrame:
+    """The numbered passages that could match a template. A run has key terms in its first and its last paragraph."""
+
+    def has_key_term(text: Column | str) -> Column:
+        return F.exists(_terms(text), lambda term: term.isin(key_terms))
+
     anywhere = F.concat(F.split("text", _SENTENCE_END), F.regexp_extract_all("text", F.lit(_COMMENT_BLOCK), 0))
     in_license_file = F.concat(anywhere, F.split("text", _PARAGRAPH_END), F.array("text"))
-    passages = F.array_distinct(F.when(F.col("is_license_file"), in_license_file).otherwise(anywhere))
-    numbered = files.where(has_key_term).select("doc_id", F.posexplode(passages).alias("passage", "text"))
-    return numbered.where(has_key_term)
+    single = F.array_distinct(F.when(F.col("is_license_file"), in_license_file).otherwise(anywhere))
+    runs = F.transform(_longest_runs(has_key_term, run_terms), lambda run: F.split(run, _PARAGRAPH_END))
+    in_parts = F.concat(F.transform(single, lambda passage: F.array(passage)), runs)
+    return (
+        files.where(has_key_term("text"))
+        .select("doc_id", F.posexplode(in_parts).alias("run", "parts"))
+        .select("*", F.posexplode("parts").alias("last", "part"))
+        .where(has_key_term("part"))
+        .selectExpr(
+            "doc_id",
+            "shiftleft(bigint(run), 32) + last AS passage",
+            "array_join(slice(parts, 1, last + 1), ' ') AS text",
+        )
+    )
+
+
+def _longest_runs(has_key_term: Callable[[Column], Column], run_terms: int) -> Column:
+    """Each paragraph of ``text`` that has a key term, with as many of the next as keep it within ``run_terms``."""
+
+    def sized(text: Column, size: Column) -> Column:
+        return F.struct(text.alias("text"), size.alias("size"))
+
+    def extended(run: Column, paragraph: Column) -> Column:
+        size, longer = run["size"] + paragraph["size"], F.concat_ws("\n\n", run["text"], paragraph["text"])
+        return sized(F.when(size <= run_terms, longer).otherwise(run["text"]), size)
+
+    def runs(paragraphs: Column) -> Column:
+        def run_from(first: Column, index: Column) -> Column:
+            run = F.aggregate(F.slice(paragraphs, index + 2, run_terms), first, extended)
+            return F.when(has_key_term(first["text"]), run["text"])
+
+        return F.array_distinct(F.array_compact(F.transform(paragraphs, run_from)))
+
+    pieces = F.split("text", f"{_PARAGRAPH_END}|{_COMMENT_EDGE}")
+    measured = F.transform(pieces, lambda text: sized(text, F.size(_terms(text))))
+    return let(F.filter(measured, lambda paragraph: paragraph["size"] > 0), runs)
 
 
 def _inherited(own: DataFrame) -> DataFrame:
@@ -113,7 +152,7 @@ def _inherited(own: DataFrame) -> DataFrame:
     return Lookup(governing, ["folder"]).join(ancestors, "inner").groupBy("doc_id").agg(nearest)
 
 
-def _terms(column: str) -> Column:
+def _terms(column: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(column), F.lit(_TERM), 0)
 
 

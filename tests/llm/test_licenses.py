@@ -53,6 +53,16 @@ def test_a_file_has_its_own_licence_or_that_of_the_nearest_folder(spark):
     assert found == {path: case[1:] for path, case in cases.items()}
 
 
+def test_a_wrapped_notice_of_several_paragraphs_is_found_in_any_file(spark):
+    frames, code, texts = ["{}\n\n", '"""{}"""\n', "<!--\n{}\n-->\n", "/*\n{}\n*/\n"], prose(1, 600), {}
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause"):
+        paragraphs = re.split(r"(?<=[.:]) ", " ".join(WORDINGS[name].split()))
+        notice = "\n\n".join([OWNER, *map(textwrap.fill, paragraphs)])
+        texts |= {f"{name}/{number}": frame.format(notice) + code for number, frame in enumerate(frames)}
+    found = {row.path: (row.license, row.evidence) for row in scan_licenses(files(spark, texts)).collect()}
+    assert found == {path: (path.split("/")[0], "header") for path in texts}
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     template = "free to use and free to share"
     texts = {"a": "free to use", "b": "use and share it", "c": "to be and to do", "d": "free free share", "e": "to it"}
