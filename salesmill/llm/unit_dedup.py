@@ -2,7 +2,8 @@
 
 A passage that is pasted into the middle of a line makes that line unique. So by default the sentences of a unit are
 units as well, and such a passage loses its whole sentences. A line or sentence that is too short to be evidence on its
-own is hashed together with its neighbours, so it goes where it is part of a longer repeat, and stays elsewhere.
+own is hashed together with its neighbours, so it goes where it is part of a longer repeat. A short line or paragraph
+also goes wherever it stands once the corpus holds it too often for chance.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from salesmill.llm.corpus import one_row_per_document, settle, stored, texts, wh
 from salesmill.llm.spans import cut_out
 
 MIN_CHARS = 30
+MIN_COPIES = 7
 
 Unit = Literal["line", "paragraph"]
 
@@ -32,7 +34,7 @@ Unit = Literal["line", "paragraph"]
 _UNIT_ENDS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[^\S\n]*+\n)+")}
 _SENTENCE_END = re.compile(r"[.!?] +|[。！？]")
 
-_UNIT = "digest_high bigint, digest_low bigint, rank double, doc_id bigint, start bigint, end bigint"
+_UNIT = "digest_high bigint, digest_low bigint, rank double, doc_id bigint, start bigint, end bigint, short boolean"
 _DIGEST = ["digest_high", "digest_low"]
 _PLACE = ["doc_id", "start", "end"]
 _SLICE_BYTES = 2**21
@@ -44,22 +46,24 @@ def repeated_units(
     *,
     sentences: bool = True,
     min_chars: int = MIN_CHARS,
+    min_copies: int = MIN_COPIES,
     rank: Column | None = None,
 ) -> DataFrame:
     """Every unit that repeats an earlier one: its ``doc_id``, ``start`` and ``end``, and where the kept one starts.
 
     Offsets count the code points of the original text. Units are compared by a 128-bit digest, without regard to case
     or to the kind and amount of white space; those that then have fewer than ``min_chars`` are equal by chance too
-    often, and are compared only together with enough of those before or after them. Earlier means a lower ``rank`` (a
-    number computed from the document's columns, null last), then a lower ``doc_id``, then a lower offset. A unit
-    that overlaps the kept one is no repeat of it.
+    often, and are compared together with enough of those before or after them. Such a line or paragraph counts on its
+    own if the corpus has ``min_copies`` of it. Earlier means a lower ``rank`` (a number computed from the document's
+    columns, null last), then a lower ``doc_id``, then a lower offset. A unit that overlaps the kept one is no repeat.
     """
     ranks = F.coalesce((F.lit(0) if rank is None else rank).cast("double"), F.lit(float("inf"))).alias("rank")
     ranked = one_row_per_document(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), ranks))
     digest = partial(_digest_units, _UNIT_ENDS[unit], sentences, max(min_chars, 1))
     units = stored(ranked.mapInArrow(digest, _UNIT), "units")
     earliest = F.min(F.struct("rank", *_PLACE)).alias("kept")
-    repeated = units.groupBy(*_DIGEST).agg(earliest, F.count("*").alias("copies")).where("copies > 1")
+    counted = units.groupBy(*_DIGEST).agg(earliest, F.count("*").alias("copies"), F.every("short").alias("short"))
+    repeated = counted.where(F.col("copies") >= F.when(F.col("short"), min_copies).otherwise(2))
     kept = settle(repeated.selectExpr(*_DIGEST, *(f"kept.{name} AS kept_{name}" for name in _PLACE)))
     later = units.join(kept, _DIGEST).where("doc_id != kept_doc_id OR start >= kept_end")
     return settle(later.select(*_PLACE, "kept_doc_id", "kept_start"))
@@ -71,6 +75,7 @@ def remove_repeated_units(
     *,
     sentences: bool = True,
     min_chars: int = MIN_CHARS,
+    min_copies: int = MIN_COPIES,
     rank: Column | None = None,
 ) -> DataFrame:
     """Every document without its ``repeated_units``: ``length``, ``n_removed``, the ``removed`` spans and ``text``.
@@ -78,7 +83,8 @@ def remove_repeated_units(
     ``docs`` is read by the corpus rules: null and empty texts come back empty, rows without an id are left out, rows
     that share one are one document and no repeat, other columns are ignored, and an empty corpus gives no rows.
     """
-    return cut_out(texts(docs), repeated_units(docs, unit, sentences=sentences, min_chars=min_chars, rank=rank))
+    repeats = repeated_units(docs, unit, sentences=sentences, min_chars=min_chars, min_copies=min_copies, rank=rank)
+    return cut_out(texts(docs), repeats)
 
 
 def _digest_units(unit_end: re.Pattern, sentences: bool, min_chars: int, batches: Batches) -> Batches:
@@ -86,31 +92,35 @@ def _digest_units(unit_end: re.Pattern, sentences: bool, min_chars: int, batches
         places, digests = [], []
         for row, text in enumerate(batch["text"].to_pylist()):
             for start, end, plain in _units(text, unit_end, sentences, min_chars):
-                places += row, start, end
+                places += row, start, end, len(plain)
                 digests.append(xxhash.xxh3_128_digest(plain.casefold().encode()))
         high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-        rows, starts, ends = np.array(places, np.int64).reshape(-1, 3).T
+        rows, starts, ends, lengths = np.array(places, np.int64).reshape(-1, 4).T
         owners = {name: batch[name].take(rows) for name in ("rank", "doc_id")}
-        yield pa.record_batch({"digest_high": high, "digest_low": low, **owners, "start": starts, "end": ends})
+        spans = {"start": starts, "end": ends, "short": lengths < min_chars}
+        yield pa.record_batch({"digest_high": high, "digest_low": low, **owners, **spans})
 
 
 def _units(text: str, unit_end: re.Pattern, sentences: bool, min_chars: int) -> Iterator[tuple[int, int, str]]:
     outer = _pieces(text, unit_end, 0, len(text))
-    yield from _long_enough(text, outer, min_chars)
+    yield from _runs(text, outer, min_chars, short_too=True)
     for start, end in outer if sentences else ():
         whole = start, start + len(text[start:end].rstrip())
         if len(inner := _pieces(text, _SENTENCE_END, *whole)) > 1:
-            yield from (run for run in _long_enough(text, inner, min_chars) if run[:2] != whole)
+            yield from (run for run in _runs(text, inner, min_chars, short_too=False) if run[:2] != whole)
 
 
-def _long_enough(text: str, pieces: list[tuple[int, int]], min_chars: int) -> Iterator[tuple[int, int, str]]:
-    """The shortest runs of pieces with ``min_chars`` that begin or end with each piece: start, end and spaced words."""
+def _runs(text: str, pieces: list[tuple[int, int]], min_chars: int, short_too: bool) -> Iterator[tuple[int, int, str]]:
+    """The shortest runs of pieces with ``min_chars`` that begin or end with each piece: start, end and spaced words.
+
+    With ``short_too``, each shorter piece is also given on its own.
+    """
     worded = [(start, end, plain) for start, end in pieces if (plain := " ".join(text[start:end].split()))]
     short = []
     for number, piece in enumerate(worded):
-        if len(piece[2]) >= min_chars:
+        if short_too or len(piece[2]) >= min_chars:
             yield piece
-        else:
+        if len(piece[2]) < min_chars:
             short.append(number)
     if not short:
         return

@@ -116,19 +116,31 @@ def test_short_units_go_within_a_longer_repeat_and_stay_elsewhere(spark):
     assert {doc_id: row.text for doc_id, row in rows.items()} == texts | {2: "Second. Two.\nb"}
 
 
-@pytest.mark.parametrize("min_chars", [1, 6, 13])
-def test_a_line_goes_if_any_long_enough_run_of_lines_around_it_occurred_before(spark, min_chars):
+def test_a_frequent_short_line_goes_whatever_its_neighbours(spark):
+    def text(number: int, line: str) -> str:
+        return f"{prose(number, 20)}\n{line}{prose(number + 100, 20)}"
+
+    texts = {number: text(number, "Share this\n" if number < 7 else "Yes.\n") for number in range(13)}
+    rows = by_id(remove_repeated_units(corpus(spark, texts)))
+    edited = {number: text(number, "") for number in range(1, 7)}
+    assert {doc_id: row.text for doc_id, row in rows.items()} == texts | edited
+
+
+@pytest.mark.parametrize("min_chars, min_copies", [(1, 500), (6, 500), (13, 500), (13, 96)])
+def test_a_line_goes_if_any_long_enough_run_of_lines_around_it_occurred_before(spark, min_chars, min_copies):
     generator, first_ends, expected = random.Random(min_chars), {}, {}
     lines_of = {doc_id: generator.choices(["a", "bb", "c d", "e" * 6, "f" * 13], k=12) for doc_id in range(40)}
+    copies = Counter(line for lines in lines_of.values() for line in lines)
     for doc_id, lines in lines_of.items():
         repeated = set()
         for first, stop in combinations(range(len(lines) + 1), 2):
             run = " ".join(lines[first:stop])
-            if len(run) >= min_chars and first_ends.setdefault(run, (doc_id, stop)) <= (doc_id, first):
+            is_evidence = len(run) >= min_chars or copies[run] >= min_copies
+            if is_evidence and first_ends.setdefault(run, (doc_id, stop)) <= (doc_id, first):
                 repeated.update(range(first, stop))
         expected[doc_id] = "".join(f"{line}\n" for number, line in enumerate(lines) if number not in repeated)
     docs = corpus(spark, {doc_id: "\n".join([*lines, ""]) for doc_id, lines in lines_of.items()})
-    rows = by_id(remove_repeated_units(docs, min_chars=min_chars))
+    rows = by_id(remove_repeated_units(docs, min_chars=min_chars, min_copies=min_copies))
     assert {doc_id: row.text for doc_id, row in rows.items()} == expected
 
 
@@ -143,15 +155,20 @@ def test_without_repeated_passages(spark, data_dir):
     texts, rows, seen = stored_texts(data_dir), by_id(queries.without_repeated_passages(spark, data_dir)), ""
     assert rows.keys() == texts.keys()
     lines_seen = set()
+    copies = Counter(" ".join(line.casefold().split()) for text in texts.values() for line in text.split("\n"))
     for doc_id in sorted(texts):
-        text, removed, at = texts[doc_id], rows[doc_id].removed, 0
+        text, removed, at, boilerplate = texts[doc_id], rows[doc_id].removed, 0, {}
         for line in text.split("\n"):
             plain = " ".join(line.casefold().split())
-            if len(plain) >= 32 and plain in lines_seen:
+            if 0 < len(plain) < 30 and copies[plain] >= 7 and plain in lines_seen:
+                boilerplate[at] = at + len(line) + 1
+            if at in boilerplate or len(plain) >= 32 and plain in lines_seen:
                 assert any(start <= at and at + len(line) <= end for start, end in removed)
             lines_seen.add(plain)
             at += len(line) + 1
         for start, end in removed:
+            while start in boilerplate:
+                start = boilerplate[start]
             opening = " ".join(text[start:end].casefold().split())[:30]
             assert opening in seen or opening in " ".join(text[:start].casefold().split())
         seen += " ".join(text.casefold().split())
