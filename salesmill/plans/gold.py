@@ -14,6 +14,7 @@ from salesmill.operators.duplicates import settled_sales
 from salesmill.operators.parsing import as_gold, parse, to_stored_types, with_calendar
 from salesmill.plans.stage import StageResult, build_once
 from salesmill.schema import BUSINESS_COLUMNS, MARGIN_COLUMNS
+from salesmill.session import even_scans
 from salesmill.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,8 @@ def build(lake: Lake, *, refresh: bool = False) -> StageResult:
         log.info("gold: %s", gold_report(silver).first().asDict())
         lake.gold.replace(_stamped(from_silver(silver)), clustered=True)
 
-    return build_once(lake.gold, write, refresh=refresh)
+    with even_scans(lake.spark):
+        return build_once(lake.gold, write, refresh=refresh)
 
 
 def refresh_months(lake: Lake, months: Collection[int]) -> None:
@@ -45,7 +47,8 @@ def refresh_months(lake: Lake, months: Collection[int]) -> None:
     if not lake.gold.has_months():
         build(lake)
     elif months:
-        lake.gold.replace_partitions(_stamped(from_silver(lake.silver.read_months(months))), months, clustered=True)
+        with even_scans(lake.spark):
+            lake.gold.replace_partitions(_stamped(from_silver(lake.silver.read_months(months))), months, clustered=True)
 
 
 def pending_changes(lake: Lake, delivery: DataFrame) -> DataFrame:
