@@ -7,6 +7,7 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salesmill.functions.evaluation import once
 from salesmill.schema import ID_COLUMNS, STORED_TYPES
 
 # Narrower than Spark's cast, which would also read 5f, 1d, 0x1p3, inf and nan.
@@ -30,7 +31,7 @@ def drop_separators(text: Column) -> Column:
 
 def read_digits(digits: Column) -> Column:
     """The double that text without separators spells, or null; never NaN or infinity."""
-    return finite(F.when(digits.rlike(_NUMBER), digits).cast("double"))
+    return finite(once(F.when(digits.rlike(_NUMBER), digits).cast("double")))
 
 
 def parse_number(text: Column) -> Column:
