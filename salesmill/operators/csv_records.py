@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.functions.csv_fields import split_record, unquote
+from salesmill.functions.evaluation import once
 from salesmill.functions.literals import literal
 from salesmill.operators.lookup import Lookup
 from salesmill.operators.parsing import clean, where_parsed
@@ -91,4 +92,4 @@ def _layout_steps() -> tuple[dict[str, Column], ...]:
 
 @cache
 def _unquoted() -> dict[str, Column]:
-    return {name: unquote(F.col(name)) for name in BUSINESS_COLUMNS}
+    return {name: once(unquote(F.col(name))) for name in BUSINESS_COLUMNS}
