@@ -22,7 +22,7 @@ from salesmill.session import checkpoint
 HASHED_KEY = ("key_hash", *BUSINESS_KEY)
 
 # A month is cut into buckets of about this many rows. A key with as many rows is hot.
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 100_000
 
 _SAMPLED_ROWS_PER_BUCKET = 100
 _MERGED_COLUMNS = (*DETAIL_COLUMNS, *MARGIN_COLUMNS)
@@ -160,7 +160,8 @@ def _plan_buckets(dated: DataFrame) -> tuple[Column, list[int]]:
     """The number of buckets of each row's month, and the hashes of the hot keys. The sample shapes only the plan."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_BUCKET / ROWS_PER_BUCKET)
     load = F.count("*") / (fraction * ROWS_PER_BUCKET)
-    keys = dated.sample(fraction, seed=0).groupBy(F.zeroifnull("period_key").alias("month"), "key_hash")
+    # Unlike ``sample``, a filter is applied before the parsing, so only the drawn rows are parsed.
+    keys = dated.where(F.rand(0) < fraction).groupBy(F.zeroifnull("period_key").alias("month"), "key_hash")
     hot = F.collect_list(F.when(F.col("load") >= 1, F.col("key_hash")))
     months = keys.agg(load.alias("load")).groupBy("month").agg(F.sum("load").alias("load"), hot.alias("hot")).collect()
     counts = [{"month": row.month, "buckets": math.ceil(row.load)} for row in months]
